@@ -12,14 +12,20 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Ship this module's code with the UDFs, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @F.pandas_udf(T.StringType())
 def nfkc(values: pd.Series) -> pd.Series:
     """Unicode NFKC normal form of each text value; nulls stay null."""

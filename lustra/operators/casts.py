@@ -190,7 +190,7 @@ def _json_leaf_paths(df: DataFrame, column: str, max_depth: int = 16):
 
 
 def _leaf_type(types: list[str]) -> T.DataType:
-    kinds = {t for t in types if t != "NULL"}
+    kinds = {t for t in types if t not in ("NULL", "VOID")}
     if not kinds:
         return T.StringType()
     if kinds == {"BOOLEAN"}:

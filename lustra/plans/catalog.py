@@ -438,7 +438,7 @@ def incremental_merge(spark, folder):
 
 def _stream_of(spark, folder, name):
     source = f"{folder.rstrip('/')}/{name}.parquet"
-    return streams.landed_stream(spark, source, spark.read.parquet(source).schema)
+    return streams.landed_stream(spark, streams.file_glob(source), spark.read.parquet(source).schema)
 
 
 def stream_bronze(spark, folder):

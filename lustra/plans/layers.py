@@ -101,4 +101,12 @@ def extended_silver(df: DataFrame, value_maps, range_rules, json_columns=("profi
     valid, rejected = rows.validate_and_quarantine_rows(df)
     valid = numeric.clip_outliers(valid, None, 3.0)
     valid = numeric.impute_missing(valid, "median")
-    return valid, rejected
+    return _data_then_metadata(valid), rejected
+
+
+def _data_then_metadata(df: DataFrame) -> DataFrame:
+    """Data columns, then metadata columns ('_' prefix), then missingness flags."""
+    flags = [c for c in df.columns if c.endswith("_was_missing")]
+    meta = [c for c in df.columns if c.startswith("_") and c not in flags]
+    data = [c for c in df.columns if c not in flags and c not in meta]
+    return df.select(*[f"`{c}`" for c in data + meta + flags])

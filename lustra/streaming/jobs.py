@@ -32,6 +32,13 @@ def landed_stream(spark: SparkSession, path: str, schema: T.StructType, files_pe
     return reader.parquet(path)
 
 
+def file_glob(path: str) -> str:
+    """A glob matching exactly the file ``path``: the file stream source
+    watches folders or globs, not single files."""
+    path = path.rstrip("/")
+    return path[:-1] + "[" + path[-1] + "]"
+
+
 def _run(query: StreamingQuery, once: bool) -> StreamingQuery:
     if once:
         query.awaitTermination()
@@ -109,12 +116,13 @@ def daily_from_orders(orders: DataFrame) -> DataFrame:
 
 
 class DayVersionedState:
-    """Order states partitioned by order day, written as deltas.
+    """Order states keyed by order day, written as deltas.
 
-    Version ``k`` holds only the days micro-batch ``k`` touched
-    (``<path>/version=k/day=<d>``); the current state of a day is its newest
-    committed version. Every touched day gets a marker row (null order_id),
-    so a day whose last order moved away is still rewritten, as empty."""
+    Version ``k`` holds only the days micro-batch ``k`` touched, as one folder
+    ``<path>/data/version=k`` with a ``day`` column; the current state of a day
+    is its newest committed version. Every touched day gets a marker row (null
+    order_id), so a day whose last order moved away is still rewritten, as
+    empty. Versions are few files each, so listing stays cheap."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -125,13 +133,13 @@ class DayVersionedState:
         versions = [v for v, _ in self.log.committed() if v < before]
         if not versions:
             return None
-        data = self.spark.read.parquet(self.path + "/data").where(F.col("version").isin(versions))
+        data = self.spark.read.parquet(*[f"{self.path}/data/version={v}" for v in versions])
+        data = data.withColumn("version", F.regexp_extract(F.input_file_name(), r"version=(\d+)", 1).cast("bigint"))
         newest = data.groupBy("day").agg(F.max("version").alias("version"))
         return data.join(newest, ["day", "version"]).drop("version")
 
     def commit(self, version: int, rows: DataFrame) -> None:
-        target = f"{self.path}/data/version={version}"
-        rows.write.mode("overwrite").partitionBy("day").parquet(target)
+        rows.write.mode("overwrite").parquet(f"{self.path}/data/version={version}")
         self.log.commit(version, self.spark.createDataFrame([(version,)], "v bigint"), "")
 
 
