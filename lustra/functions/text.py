@@ -21,9 +21,10 @@ CONTROL_CLASS = r"[\u0000-\u0008\u000b-\u001f\u007f]"
 # Text values that spell a missing value, compared stripped and lower-cased.
 NULL_TOKENS = ("", "na", "n/a", "null", "none", "nan")
 
-# A well-formed email: word characters, '.', '+' or '-'; '@'; word characters or '-';
-# '.'; two or more ASCII letters. (?U) makes \w Unicode-aware.
-EMAIL_PATTERN = r"(?U)^[\w.+-]+@[\w-]+\.[a-zA-Z]{2,}$"
+# A well-formed email, matched against the whole text: word characters (Unicode
+# letters, digits, '_'), '.', '+' or '-'; '@'; word characters or '-'; '.'; two or
+# more ASCII letters.
+EMAIL_PATTERN = r"^[\p{L}\p{N}_.+-]+@[\p{L}\p{N}_-]+\.[a-zA-Z]{2,}\z"
 
 
 def col_of(c: str | Column) -> Column:
