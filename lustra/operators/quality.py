@@ -69,9 +69,10 @@ def email_findings(df: DataFrame, column: str = "email", order_by=None, examples
     if column not in df.columns:
         return 0, []
     order = order_by if order_by is not None else [c for c in LANDING_ORDER if c in df.columns]
+    keys = [F.col(quote(c)) for c in order] or [F.monotonically_increasing_id()]
     bad = df.where(F.col(quote(column)).isNotNull() & ~F.col(quote(column)).rlike(EMAIL_PATTERN))
     count = bad.count()
-    first = bad.orderBy(*[F.col(quote(c)) for c in order]).select(quote(column)).limit(examples).collect() if count else []
+    first = bad.orderBy(*keys).select(quote(column)).limit(examples).collect() if count else []
     return count, [r[0] for r in first]
 
 
