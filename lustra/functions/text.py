@@ -12,11 +12,16 @@ WHITESPACE_CLASS = (
     r"[\t\n\u000b\u000c\r\u001c-\u001f \u0085\u00a0\u1680\u2000-\u200a"
     r"\u2028\u2029\u202f\u205f\u3000]"
 )
-_STRIP_PATTERN = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z"
+# The same characters as a plain string, for Spark's native btrim.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 _INNER_SPACE_RUN = rf"{WHITESPACE_CLASS}+"
 
 # Control characters replaced by a space: C0 controls except tab and line feed, and DEL.
-CONTROL_CLASS = r"[\u0000-\u0008\u000b-\u001f\u007f]"
+CONTROL_CHARS = "".join(chr(c) for c in [*range(0x00, 0x09), *range(0x0B, 0x20), 0x7F])
 
 # Text values that spell a missing value, compared stripped and lower-cased.
 NULL_TOKENS = ("", "na", "n/a", "null", "none", "nan")
@@ -41,7 +46,7 @@ def quote(name: str) -> str:
 
 def strip(c: str | Column) -> Column:
     """Remove Unicode white space (and U+001C-U+001F) from both ends."""
-    return F.regexp_replace(col_of(c), _STRIP_PATTERN, "")
+    return F.btrim(col_of(c), F.lit(WHITESPACE_CHARS))
 
 
 def collapse_spaces(c: str | Column) -> Column:
@@ -50,7 +55,8 @@ def collapse_spaces(c: str | Column) -> Column:
 
 
 def replace_control_characters(c: str | Column) -> Column:
-    return F.regexp_replace(col_of(c), CONTROL_CLASS, " ")
+    """Each control character becomes one space (a one-to-one translation)."""
+    return F.translate(col_of(c), CONTROL_CHARS, " " * len(CONTROL_CHARS))
 
 
 def nan_to_null(c: str | Column) -> Column:

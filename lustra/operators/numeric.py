@@ -142,14 +142,16 @@ def impute_numeric(df: DataFrame, strategy: str = "median", fill_value=None, col
     if not cols:
         return df
     row = df.agg(
-        *[F.count_if(is_missing(quote(c), types[c])).alias(f"n{i}") for i, c in enumerate(cols)]
+        *[F.count_if(is_missing(quote(c), types[c])).alias(f"n{i}") for i, c in enumerate(cols)],
+        F.count(F.lit(1)).alias("rows"),
     ).first()
     missing = [c for i, c in enumerate(cols) if row[f"n{i}"] > 0]
     if not missing:
         return df
+    present = {c: row["rows"] - row[f"n{cols.index(c)}"] for c in missing}
     fills: dict[str, float | None] = {}
     if strategy == "median":
-        q = exact_quantiles(df, missing, [0.5])
+        q = exact_quantiles(df, missing, [0.5], counts=present)
         fills = {c: q[c][0] for c in missing}
     elif strategy == "mean":
         m = moments(df, missing)

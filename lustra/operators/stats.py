@@ -34,14 +34,20 @@ def _interpolate(lo: float, hi: float, frac: float) -> float:
     return lo + (hi - lo) * frac if frac else lo
 
 
-def exact_quantiles(df: DataFrame, columns: list[str], qs: list[float]) -> dict[str, list]:
+def exact_quantiles(df: DataFrame, columns: list[str], qs: list[float], counts: dict | None = None) -> dict[str, list]:
     """Linearly interpolated quantiles (position q*(n-1)) of each column's
-    non-null, non-NaN values; None for a column without values."""
+    non-null, non-NaN values; None for a column without values.
+
+    ``counts`` ({column: value count}) saves the counting pass when known."""
     if not columns:
         return {}
     types = {f.name: f.dataType for f in df.schema.fields}
     vals = {c: clean_values(c, types[c]) for c in columns}
-    counts = df.agg(*[F.count(vals[c]).alias(f"n{i}") for i, c in enumerate(columns)]).first()
+    if counts is None:
+        row = df.agg(*[F.count(vals[c]).alias(f"n{i}") for i, c in enumerate(columns)]).first()
+        counts = {f"n{i}": row[f"n{i}"] for i in range(len(columns))}
+    else:
+        counts = {f"n{i}": counts[c] for i, c in enumerate(columns)}
     small = [c for i, c in enumerate(columns) if counts[f"n{i}"] <= EXACT_BUFFER_LIMIT]
     large = [c for c in columns if c not in small]
     result: dict[str, list] = {}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lustra.operators import casts, columns, features, identity, lineage, numeric, orders, quality, rows, text
 from lustra.plans import jobs, layers
-from lustra.plans.steps import AS_OF
+from lustra.plans.steps import AS_OF, checkpointed
 from lustra.session import work_path
 from lustra.sources import files
 from lustra.streaming import jobs as streams
@@ -255,7 +255,9 @@ def high_value_by_country_age(spark, folder):
     """Customers and high-value customers per country and age band, after cleaning."""
     df = columns.normalize_column_names(customers(spark, folder))
     df = text.strip_string_columns(df)
-    df = rows.drop_duplicates(df)
+    # Later steps each take statistics of the table; they read the deduplicated
+    # table from the checkpoint instead of recomputing the deduplication.
+    df = checkpointed(rows.drop_duplicates(df))
     df = casts.cast_column_types(df)
     df = numeric.clip_outliers(df, None, 3.0)
     df = numeric.impute_numeric(df, "median")
