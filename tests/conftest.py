@@ -69,3 +69,14 @@ def close(a, b) -> bool:
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
     return a == b
+
+
+def assert_same_rows(got: list, want: list) -> None:
+    assert len(got) == len(want)
+    bad = [(g, w) for g, w in zip(got, want) if not close(g, w)]
+    assert not bad, bad[:2]
+
+
+def local_dir() -> str:
+    """A fresh local folder for files a test builds by hand."""
+    return tempfile.mkdtemp(prefix="lustra-test-input-")
