@@ -82,23 +82,30 @@ def _null_counts(df: DataFrame) -> dict[str, int]:
     return counts
 
 
-def drop_empty_columns(df: DataFrame) -> DataFrame:
-    """Drop columns with no non-null (and non-NaN) value."""
-    counts = _null_counts(df)
+def null_counts(df: DataFrame) -> dict:
+    """Nulls (NaN included) per column, with the row count under key None."""
+    return _null_counts(df)
+
+
+def drop_empty_columns(df: DataFrame, counts: dict | None = None) -> DataFrame:
+    """Drop columns with no non-null (and non-NaN) value.
+
+    ``counts`` (from ``null_counts``) saves the counting pass when known."""
+    counts = dict(_null_counts(df) if counts is None else counts)
     rows = counts.pop(None)
     empty = [c for c, n in counts.items() if n == rows]
     return df.select(*[quote(c) for c in df.columns if c not in empty])
 
 
-def drop_high_missing_columns(df: DataFrame, threshold: float = 0.5) -> DataFrame:
+def drop_high_missing_columns(df: DataFrame, threshold: float = 0.5, counts: dict | None = None) -> DataFrame:
     """Drop columns whose missing share is strictly above ``threshold``."""
     if threshold is None or threshold <= 0:
         raise ValueError("threshold must be positive")
-    counts = _null_counts(df)
+    counts = dict(_null_counts(df) if counts is None else counts)
     rows = counts.pop(None)
     if rows == 0:
         return df
-    sparse = [c for c, n in counts.items() if n / rows > threshold]
+    sparse = [c for c, n in counts.items() if c in df.columns and n / rows > threshold]
     return df.select(*[quote(c) for c in df.columns if c not in sparse])
 
 

@@ -13,6 +13,7 @@ from lustra.functions.parse import to_number
 from lustra.functions.text import is_missing, quote
 from lustra.operators.stats import exact_quantiles, moments
 from lustra.operators.text import _rewrite
+from lustra.session import run_concurrently
 
 IMPUTE_STRATEGIES = ("median", "mean", "constant", "mode")
 
@@ -130,46 +131,84 @@ def add_missingness_flags(df: DataFrame, columns=None) -> DataFrame:
     return df.select(*[F.col(quote(c)) for c in df.columns], *flags)
 
 
-def impute_numeric(df: DataFrame, strategy: str = "median", fill_value=None, columns=None) -> DataFrame:
-    """Fill nulls and NaN in numeric columns by median, mean, constant or mode.
-
-    Columns with nothing missing are untouched. A filled integer column comes
-    back as double. A column with no values stays as is under median and mean."""
-    if strategy not in IMPUTE_STRATEGIES:
-        raise ValueError(f"unknown strategy {strategy!r}; use one of {IMPUTE_STRATEGIES}")
+def _missing_counts(df: DataFrame, cols: list[str]) -> dict:
+    """Missing cells (null, NaN) per column and the row count (key None), in one pass."""
     types = {f.name: f.dataType for f in df.schema.fields}
-    cols = numeric_columns(df) if columns is None else [c for c in columns if c in df.columns]
-    if not cols:
-        return df
     row = df.agg(
         *[F.count_if(is_missing(quote(c), types[c])).alias(f"n{i}") for i, c in enumerate(cols)],
         F.count(F.lit(1)).alias("rows"),
     ).first()
-    missing = [c for i, c in enumerate(cols) if row[f"n{i}"] > 0]
+    out = {c: row[f"n{i}"] for i, c in enumerate(cols)}
+    out[None] = row["rows"]
+    return out
+
+
+def numeric_fills(df: DataFrame, strategy: str = "median", fill_value=None, columns=None, counts: dict | None = None) -> dict:
+    """Fill value per numeric column holding a missing value (None: leave as is)."""
+    if strategy not in IMPUTE_STRATEGIES:
+        raise ValueError(f"unknown strategy {strategy!r}; use one of {IMPUTE_STRATEGIES}")
+    cols = numeric_columns(df) if columns is None else [c for c in columns if c in df.columns]
+    if not cols:
+        return {}
+    counts = _missing_counts(df, cols) if counts is None else counts
+    missing = [c for c in cols if counts[c] > 0]
     if not missing:
-        return df
-    present = {c: row["rows"] - row[f"n{cols.index(c)}"] for c in missing}
-    fills: dict[str, float | None] = {}
+        return {}
     if strategy == "median":
+        present = {c: counts[None] - counts[c] for c in missing}
         q = exact_quantiles(df, missing, [0.5], counts=present)
-        fills = {c: q[c][0] for c in missing}
-    elif strategy == "mean":
+        return {c: q[c][0] for c in missing}
+    if strategy == "mean":
         m = moments(df, missing)
-        fills = {c: m[c]["mean"] for c in missing}
-    elif strategy == "constant":
-        fills = {c: 0.0 if fill_value is None else float(fill_value) for c in missing}
-    else:
-        fills = numeric_modes(df, missing)
+        return {c: m[c]["mean"] for c in missing}
+    if strategy == "constant":
+        return {c: 0.0 if fill_value is None else float(fill_value) for c in missing}
+    return numeric_modes(df, missing)
+
+
+def text_columns_to_fill(df: DataFrame, exclude=("customer_id", "email"), columns=None) -> list[str]:
+    strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    cols = strings if columns is None else [c for c in columns if c in strings]
+    return [c for c in cols if not c.startswith("_") and c not in set(exclude or ())]
+
+
+def text_fills(df: DataFrame, fill_value: str | None = None, exclude=("customer_id", "email"), columns=None, counts: dict | None = None) -> dict:
+    """Fill value per text column holding a null: ``fill_value``, else the
+    mode (smallest on a tie), else 'unknown' for a column with no value."""
+    cols = text_columns_to_fill(df, exclude, columns)
+    if not cols:
+        return {}
+    counts = _missing_counts(df, cols) if counts is None else counts
+    missing = [c for c in cols if counts[c] > 0]
+    if not missing:
+        return {}
+    if fill_value is not None:
+        return {c: fill_value for c in missing}
+    modes = text_modes(df, missing)
+    return {c: modes[c] if modes[c] is not None else "unknown" for c in missing}
+
+
+def _apply_fills(df: DataFrame, numbers: dict, texts: dict) -> DataFrame:
+    types = {f.name: f.dataType for f in df.schema.fields}
     rewrites = {}
-    for c in missing:
-        value = fills[c]
+    for c, value in numbers.items():
         if value is None:
             continue
         x = F.col(quote(c)).cast("double")
         rewrites[c] = F.when(is_missing(quote(c), types[c]), F.lit(float(value))).otherwise(x)
+    for c, value in texts.items():
+        rewrites[c] = F.coalesce(F.col(quote(c)), F.lit(value))
     return _rewrite(df, rewrites)
 
 
+def impute_numeric(df: DataFrame, strategy: str = "median", fill_value=None, columns=None, counts: dict | None = None) -> DataFrame:
+    """Fill nulls and NaN in numeric columns by median, mean, constant or mode.
+
+    Columns with nothing missing are untouched. A filled integer column comes
+    back as double. A column with no values stays as is under median and mean."""
+    return _apply_fills(df, numeric_fills(df, strategy, fill_value, columns, counts), {})
+
+
 def numeric_modes(df: DataFrame, columns: list[str]) -> dict:
     """Most frequent non-missing value per column (smallest on a tie), 0 if none."""
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -207,27 +246,20 @@ def text_modes(df: DataFrame, columns: list[str]) -> dict[str, str | None]:
     return {c: found.get(c) for c in columns}
 
 
-def impute_categorical(df: DataFrame, fill_value: str | None = None, exclude=("customer_id", "email"), columns=None) -> DataFrame:
+def impute_categorical(df: DataFrame, fill_value: str | None = None, exclude=("customer_id", "email"), columns=None, counts: dict | None = None) -> DataFrame:
     """Fill nulls in text columns with ``fill_value``, else the column's mode,
     else 'unknown'. Skips columns starting with '_' and ``exclude``."""
-    strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    cols = strings if columns is None else [c for c in columns if c in strings]
-    cols = [c for c in cols if not c.startswith("_") and c not in set(exclude or ())]
-    if not cols:
-        return df
-    row = df.agg(*[F.count_if(F.col(quote(c)).isNull()).alias(f"n{i}") for i, c in enumerate(cols)]).first()
-    missing = [c for i, c in enumerate(cols) if row[f"n{i}"] > 0]
-    if not missing:
-        return df
-    if fill_value is not None:
-        fills = {c: fill_value for c in missing}
-    else:
-        modes = text_modes(df, missing)
-        fills = {c: modes[c] if modes[c] is not None else "unknown" for c in missing}
-    return _rewrite(df, {c: F.coalesce(F.col(quote(c)), F.lit(fills[c])) for c in missing})
+    return _apply_fills(df, {}, text_fills(df, fill_value, exclude, columns, counts))
 
 
 def impute_missing(df: DataFrame, strategy: str = "median", fill_value=None, exclude=("customer_id", "email")) -> DataFrame:
-    """Numeric then categorical imputation, as one step."""
-    df = impute_numeric(df, strategy=strategy, fill_value=fill_value if strategy == "constant" else None)
-    return impute_categorical(df, fill_value=fill_value, exclude=exclude)
+    """Numeric then categorical imputation, as one step. Filling numbers does
+    not touch text, so both statistics come from the same table: one pass for
+    the missing counts, then the median and mode jobs side by side."""
+    cols = numeric_columns(df) + text_columns_to_fill(df, exclude)
+    counts = _missing_counts(df, cols) if cols else {None: 0}
+    numbers, texts = run_concurrently(
+        lambda: numeric_fills(df, strategy, fill_value if strategy == "constant" else None, counts=counts),
+        lambda: text_fills(df, fill_value, exclude, counts=counts),
+    )
+    return _apply_fills(df, numbers, texts)

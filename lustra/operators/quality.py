@@ -15,6 +15,7 @@ from lustra.functions.text import EMAIL_PATTERN, is_missing, quote
 from lustra.operators.columns import _null_counts
 from lustra.operators.numeric import numeric_columns, outlier_counts
 from lustra.operators.stats import exact_quantiles
+from lustra.session import run_concurrently
 
 REQUIRED_COLUMNS = ("customer_id", "email", "signup_date", "country")
 
@@ -92,34 +93,72 @@ def check_outliers(df: DataFrame, n_std: float = 3.0, include_metadata: bool = T
     )
 
 
+def validation_findings(df: DataFrame, required=REQUIRED_COLUMNS, missing_threshold: float = 0.5, n_std: float = 3.0):
+    """Findings as (check, severity, column_name, count, rate) tuples, and the row count.
+
+    Three passes whatever the column count: one aggregate for rows, nulls,
+    malformed emails and moments; a distinct count; an outlier count."""
+    findings = []
+    cols = len(df.columns)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    numeric = numeric_columns(df, include_metadata=True)
+    exprs = [F.count(F.lit(1)).alias("__rows")]
+    exprs += [F.count_if(is_missing(quote(c), types[c])).alias(f"n{i}") for i, c in enumerate(df.columns)]
+    if "email" in df.columns:
+        e = F.col("email")
+        exprs.append(F.count_if(e.isNotNull() & ~e.rlike(EMAIL_PATTERN)).alias("__bad_email"))
+    for i, c in enumerate(numeric):
+        x = F.col(quote(c)).cast("double")
+        if isinstance(types[c], (T.FloatType, T.DoubleType)):
+            x = F.when(~F.isnan(x), x)
+        exprs += [F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}")]
+    if not cols:
+        findings.append(("not_empty", "error", None, 0, None))
+        return findings, 0
+    stats, distinct = run_concurrently(lambda: df.agg(*exprs).first(), lambda: df.distinct().count())
+    rows = stats["__rows"]
+    if rows == 0:
+        findings.append(("not_empty", "error", None, rows, None))
+        return findings, rows
+    absent = check_required_columns(df, required)
+    if absent:
+        findings.append(("required_columns", "error", ", ".join(absent), len(absent), None))
+    dups = rows - distinct
+    if dups:
+        findings.append(("duplicate_rows", "warning", None, dups, dups / rows))
+    for i, c in enumerate(df.columns):
+        n = stats[f"n{i}"]
+        if n / rows > missing_threshold:
+            findings.append(("missing_rate", "warning", c, n, n / rows))
+    bad = stats["__bad_email"] if "email" in df.columns else 0
+    if bad:
+        findings.append(("email_format", "warning", "email", bad, bad / rows))
+    usable = [(i, c) for i, c in enumerate(numeric) if stats[f"s{i}"] not in (None, 0) and stats[f"s{i}"] == stats[f"s{i}"]]
+    if usable:
+        counts = df.agg(
+            *[
+                F.count_if(
+                    ~F.isnan(F.col(quote(c)).cast("double"))
+                    & (F.abs(F.col(quote(c)).cast("double") - F.lit(stats[f"m{i}"])) > F.lit(n_std * stats[f"s{i}"]))
+                ).alias(f"o{i}")
+                for i, c in usable
+            ]
+        ).first()
+        for i, c in usable:
+            if counts[f"o{i}"] > 0:
+                findings.append(("outliers", "warning", c, counts[f"o{i}"], counts[f"o{i}"] / rows))
+    return findings, rows
+
+
 def validation_report(df: DataFrame, required=REQUIRED_COLUMNS, missing_threshold: float = 0.5, n_std: float = 3.0) -> DataFrame:
     """One row per finding: check, severity, column_name, count, rate, passed.
 
     not_empty failing stops the run there; required columns are the other
     error; duplicates, missing rates, email format and outliers warn."""
-    spark = df.sparkSession
-    findings = []
-    rows, cols = shape(df)
-    if rows == 0 or cols == 0:
-        findings.append(("not_empty", "error", None, rows, None))
-    else:
-        absent = check_required_columns(df, required)
-        if absent:
-            findings.append(("required_columns", "error", ", ".join(absent), len(absent), None))
-        _, dups = duplicate_row_count(df)
-        if dups:
-            findings.append(("duplicate_rows", "warning", None, dups, dups / rows))
-        for c, n, rate in missing_rates(df, missing_threshold):
-            findings.append(("missing_rate", "warning", c, n, rate))
-        bad, _ = email_findings(df)
-        if bad:
-            findings.append(("email_format", "warning", "email", bad, bad / rows))
-        for c, (o, _, _) in outlier_counts(df, numeric_columns(df, include_metadata=True), n_std).items():
-            if o > 0:
-                findings.append(("outliers", "warning", c, o, o / rows))
+    findings, _ = validation_findings(df, required, missing_threshold, n_std)
     passed = not any(f[1] == "error" for f in findings)
     schema = FINDINGS_SCHEMA + ", passed boolean"
-    return spark.createDataFrame([(*f, passed) for f in findings], schema)
+    return df.sparkSession.createDataFrame([(*f, passed) for f in findings], schema)
 
 
 def report_passed(report: DataFrame) -> bool:

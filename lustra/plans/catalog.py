@@ -331,7 +331,7 @@ def audit(spark, folder):
 
 
 def clean_purchases(spark, folder):
-    out, _, _ = jobs.clean_table(purchases(spark, folder), skip_validation=True, as_of=AS_OF)
+    out, _, _ = jobs.clean_table(purchases(spark, folder), skip_validation=True, as_of=AS_OF, measure=False)
     return out
 
 
@@ -364,7 +364,9 @@ def custom_steps(spark, folder):
         ("add_missingness_flags", numeric.add_missingness_flags),
         ("normalise_country_code", text.normalise_country_code),
     ]
-    out, _, _ = jobs.clean_table(customers(spark, folder), cleaning=cleaning, enrichment=enrichment, as_of=AS_OF)
+    out, _, _ = jobs.clean_table(
+        customers(spark, folder), cleaning=cleaning, enrichment=enrichment, as_of=AS_OF, measure=False
+    )
     return out
 
 

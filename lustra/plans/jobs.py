@@ -14,7 +14,7 @@ from pyspark.sql.utils import AnalysisException
 from lustra import LANDING_ORDER
 from lustra.functions.text import norm_customer_id, quote
 from lustra.operators import casts, text
-from lustra.operators.quality import report_passed, validation_report
+from lustra.operators.quality import validation_findings
 from lustra.plans.layers import bronze_layer, gold_steps, parse_level, silver_steps
 from lustra.plans.steps import (
     AS_OF,
@@ -34,29 +34,34 @@ def clean_table(
     cleaning=None,
     enrichment=None,
     as_of: datetime = AS_OF,
+    measure: bool = True,
 ):
     """Validate the raw table, then clean and enrich it.
 
     Returns (table or None, RunResult, validation report or None). A
     validation error stops the run before any step: no table is returned.
     ``cleaning`` and ``enrichment`` replace the default step lists with
-    caller-supplied (name, function) pairs; a failing step aborts the run."""
+    caller-supplied (name, function) pairs; a failing step aborts the run.
+    With ``measure`` the output shape is counted for the audit (one more pass)."""
     result = RunResult()
-    result.rows_in, result.cols_in = df.count(), len(df.columns)
+    result.cols_in = len(df.columns)
     report = None
     if not skip_validation:
-        report = validation_report(df).persist()
-        result.validation_passed = report_passed(report)
-        if not result.validation_passed:
-            result.errors += [
-                f"{r['check']}: {r['column_name'] or r['count']}"
-                for r in report.where(F.col("severity") == "error").collect()
-            ]
+        findings, result.rows_in = validation_findings(df)
+        report = findings
+        errors = [f for f in findings if f[1] == "error"]
+        result.validation_passed = not errors
+        if errors:
+            result.errors += [f"{f[0]}: {f[2] if f[2] is not None else f[3]}" for f in errors]
             return None, result, report
+    elif measure:
+        result.rows_in = df.count()
     steps = list(cleaning_steps(as_of) if cleaning is None else cleaning)
     steps += list(enrichment_steps(as_of) if enrichment is None else enrichment)
     out = run_steps(df, steps, result)
-    result.rows_out, result.cols_out = out.count(), len(out.columns)
+    result.cols_out = len(out.columns)
+    if measure:
+        result.rows_out = out.count()
     return out, result, report
 
 
@@ -64,7 +69,7 @@ def default_clean_table(df: DataFrame, skip_validation: bool = False, as_of: dat
     """The default cleaning and enrichment of a raw customer table; an empty
     table (same schema as a successful run would not be known) when
     validation fails."""
-    out, _, _ = clean_table(df, skip_validation=skip_validation, as_of=as_of)
+    out, _, _ = clean_table(df, skip_validation=skip_validation, as_of=as_of, measure=False)
     if out is None:
         return df.sparkSession.createDataFrame([], "_validation_failed boolean")
     return out

@@ -26,8 +26,9 @@ def bronze_layer(df: DataFrame) -> DataFrame:
 
 
 def silver_steps(df: DataFrame) -> DataFrame:
-    df = columns.drop_empty_columns(df)
-    df = columns.drop_high_missing_columns(df, 0.5)
+    counts = columns.null_counts(df)
+    df = columns.drop_empty_columns(df, counts=counts)
+    df = columns.drop_high_missing_columns(df, 0.5, counts=counts)
     df = checkpointed(rows.drop_duplicates(df))
     df = text.normalise_email(df)
     df = columns.remove_pii_columns(df)
@@ -86,8 +87,9 @@ def extended_silver(df: DataFrame, value_maps, range_rules, json_columns=("profi
     df = text.normalize_currency_values(df, list(spend_columns))
     df = text.normalize_phone_numbers(df, list(phone_columns))
     df = text.standardize_categorical_values(df, value_maps)
-    df = columns.drop_empty_columns(df)
-    df = columns.drop_high_missing_columns(df, 0.5)
+    counts = columns.null_counts(df)
+    df = columns.drop_empty_columns(df, counts=counts)
+    df = columns.drop_high_missing_columns(df, 0.5, counts=counts)
     df = checkpointed(rows.drop_duplicates(df))
     df = text.normalise_email(df)
     df = rows.resolve_fuzzy_duplicates(df)

@@ -52,3 +52,28 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh path for tables written by one run, under the shared folder."""
     base = checkpoint_dir(spark)
     return "/".join([base, "lustra-work", uuid.uuid4().hex, *parts])
+
+
+def materialized(df):
+    """Write ``df`` as a Parquet table under the shared folder and read it back.
+
+    This cuts the lineage (later jobs start from the table, and a lost
+    executor does not send them back through the steps before) and, unlike
+    an RDD checkpoint, is computed once and read back column-pruned."""
+    path = work_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def run_concurrently(*jobs):
+    """Run independent actions (zero-argument callables) at the same time.
+
+    Spark schedules jobs from several threads side by side, so small
+    statistics jobs share the cluster instead of queueing."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(jobs) <= 1:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = [pool.submit(job) for job in jobs]
+        return [f.result() for f in futures]
