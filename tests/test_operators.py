@@ -77,13 +77,13 @@ def test_quarantine_reasons(spark):
 
 
 def test_text_repairs(spark):
-    df = spark.createDataFrame([("Ａ", "ﬁ", "é", "a\rb\tc\nd\x00")], "a string, b string, c string, d string")
+    df = spark.createDataFrame([("\uff21", "\ufb01", "e\u0301", "a\rb\tc\nd\x00")], "a string, b string, c string, d string")
     out = text.clean_control_characters(text.normalize_unicode_text(df)).first()
-    assert (out.a, out.b, out.c, out.d) == ("A", "fi", "é", "a b\tc\nd ")
+    assert (out.a, out.b, out.c, out.d) == ("A", "fi", "\u00e9", "a b\tc\nd ")
 
 
 def test_strip_is_unicode_aware(spark):
-    df = spark.createDataFrame([("  Alice　\n",), ("   ",), (None,), ("\x00x\x00",)], "name string")
+    df = spark.createDataFrame([("  Alice\u3000\n",), ("   ",), (None,), ("\x00x\x00",)], "name string")
     assert col(text.strip_string_columns(df), "name") == ["Alice", "", None, "\x00x\x00"]
 
 
