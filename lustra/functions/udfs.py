@@ -93,33 +93,50 @@ def _kind(data_type: T.DataType) -> str:
     return "text"
 
 
+def _text_fragments(values: pd.Series) -> pd.Series:
+    escaped = values.str.replace("\\", "\\\\", regex=False).str.replace('"', '\\"', regex=False)
+    escaped = escaped.str.replace(_CONTROL, lambda m: "\\u%04x" % ord(m.group()), regex=True)
+    return ('"' + escaped + '"').where(values.notna(), "null")
+
+
+def _fragments(values: pd.Series, kind: str) -> pd.Series:
+    """Each value of one column as JSON text ('null' for missing)."""
+    if kind == "double":
+        numbers = pd.to_numeric(values, errors="coerce")
+        text = numbers.map(lambda v: "null" if v != v else _json_double(v))
+        return text.astype(object)
+    if kind == "boolean":
+        return values.map(lambda v: "null" if v is None or v != v else ("true" if v else "false")).astype(object)
+    if kind == "integer":
+        return values.where(values.notna(), "null").astype(object)
+    return _text_fragments(values.astype(object).where(values.notna(), None))
+
+
 def row_hash(schema: T.StructType, columns: list[str]) -> Column:
     """Lower-case hex SHA-256 of the canonical JSON of the given columns.
 
     Integers travel as their exact decimal text (pandas would turn an integer
-    column holding nulls into floats); other types keep their own kind."""
+    column holding nulls into floats). Inside each Arrow batch the JSON text
+    is built column by column with vectorised string operations; only the
+    digest is taken per row."""
     from lustra.functions.text import quote
 
     kinds = {c: _kind(schema[c].dataType) for c in columns}
+    ordered = sorted(columns)
     fields = []
-    for c in columns:
+    for c in ordered:
         x = F.col(quote(c))
         if kinds[c] in ("integer", "text") and not isinstance(schema[c].dataType, T.StringType):
             x = x.cast("string")
         fields.append(x.alias(c))
-    names = list(columns)
+    keys = {c: _json_text(c) + ":" for c in ordered}
 
     @F.pandas_udf(T.StringType())
     def sha256_of_rows(rows: pd.DataFrame) -> pd.Series:
-        out = []
-        for row in rows.itertuples(index=False, name=None):
-            record = {}
-            for name, value in zip(names, row):
-                if value is not None and not isinstance(value, str) and pd.isna(value):
-                    value = None
-                record[name] = value
-            payload = canonical_json(record, kinds)
-            out.append(hashlib.sha256(payload.encode("utf-8")).hexdigest())
-        return pd.Series(out, index=rows.index)
+        payload = pd.Series("{", index=rows.index, dtype=object)
+        for i, c in enumerate(ordered):
+            payload = payload + ("," if i else "") + keys[c] + _fragments(rows[c], kinds[c])
+        payload = payload + "}"
+        return pd.Series([hashlib.sha256(p.encode("utf-8")).hexdigest() for p in payload], index=rows.index)
 
     return sha256_of_rows(F.struct(*fields))

@@ -144,7 +144,6 @@ def _json_leaf_paths(df: DataFrame, column: str, max_depth: int = 16):
         "__text",
     )
     leaves = []
-    previous = None
     for _ in range(max_depth):
         pairs = level.select(
             "__row",
@@ -162,27 +161,21 @@ def _json_leaf_paths(df: DataFrame, column: str, max_depth: int = 16):
             F.concat("__path", F.array(F.col("__e.k"))).alias("__path"),
             F.concat("__pos", F.array(F.col("__p"))).alias("__pos"),
             F.col("__e.t").alias("__text"),
+            F.expr("schema_of_variant(__e.v)").startswith("OBJECT").alias("__object"),
             F.expr("schema_of_variant(__e.v)").alias("__type"),
-        ).persist()
-        if previous is not None:
-            previous.unpersist()
-        previous = pairs
-        is_object = F.col("__type").startswith("OBJECT")
-        leaves.append(
-            pairs.where(~is_object)
-            .groupBy("__path")
-            .agg(
-                F.min(F.struct("__row", "__pos")).alias("__first"),
-                F.collect_set("__type").alias("__types"),
-            )
+        )
+        # One job per nesting level: the leaf paths found at this level, and
+        # whether any value here is an object to descend into.
+        summary = (
+            pairs.groupBy("__path", "__object")
+            .agg(F.min(F.struct("__row", "__pos")).alias("__first"), F.collect_set("__type").alias("__types"))
             .limit(MAX_JSON_PATHS + 1)
             .collect()
         )
-        level = pairs.where(is_object).select("__row", "__path", "__pos", "__text")
-        if level.isEmpty():
+        leaves.append([r for r in summary if not r["__object"]])
+        if not any(r["__object"] for r in summary):
             break
-    if previous is not None:
-        previous.unpersist()
+        level = pairs.where("__object").select("__row", "__path", "__pos", "__text")
     found = [r for rows in leaves for r in rows]
     if len(found) > MAX_JSON_PATHS:
         raise ValueError(f"{column} holds more than {MAX_JSON_PATHS} distinct JSON paths")

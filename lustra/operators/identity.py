@@ -3,7 +3,7 @@
 Connected components over the bipartite graph rows <-> keys, computed with
 iterative minimum-label propagation entirely in DataFrames. Each round is two
 grouped ``min`` aggregates and two joins; labels are checkpointed every round
-so lineage stays short. A key shared by a large share of the rows is reduced
+(written to the shared folder) so lineage stays short. A key shared by a large share of the rows is reduced
 map-side by the aggregate, and the adaptive planner splits it in joins."""
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lustra import LANDING_ORDER
 from lustra.functions.text import is_valid_email, norm_customer_id, strip
-from lustra.session import checkpoint_dir
+from lustra.session import checkpoint_dir, materialized
 
 MAX_ROUNDS = 100
 
@@ -36,9 +36,9 @@ def identity_clusters(df: DataFrame, order_by=LANDING_ORDER, max_rounds: int = M
         .unionByName(rows.select("node", F.concat(F.lit("e:"), "email_key").alias("key")))
         .where(F.col("key").isNotNull())
         .distinct()
-        .checkpoint(eager=True)
     )
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
+    edges = materialized(edges)
+    labels = materialized(edges.select("node").distinct().withColumn("label", F.col("node")))
     for _ in range(max_rounds):
         key_labels = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
         proposed = (
@@ -50,7 +50,8 @@ def identity_clusters(df: DataFrame, order_by=LANDING_ORDER, max_rounds: int = M
             "node",
             F.least(F.col("label"), F.coalesce(F.col("new_label"), F.col("label"))).alias("label"),
             (F.coalesce(F.col("new_label"), F.col("label")) < F.col("label")).alias("changed"),
-        ).checkpoint(eager=True)
+        )
+        updated = materialized(updated)
         changed = updated.where("changed").limit(1).count()
         labels = updated.drop("changed")
         if changed == 0:
