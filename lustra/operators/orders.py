@@ -27,10 +27,18 @@ SEGMENT_RULES = (
 )
 
 
-def latest_orders(purchases: DataFrame, drop_cancelled: bool = True) -> DataFrame:
+# Order columns the analytics read; selecting them first lets the scan read no others.
+ORDER_COLUMNS = ("order_id", "customer_id", "order_ts", "loaded_at", "amount", "status")
+
+
+def latest_orders(purchases: DataFrame, drop_cancelled: bool = True, columns=ORDER_COLUMNS) -> DataFrame:
     """One row per order_id: the event with the latest loaded_at (ties: the
-    larger status text), with a normalised ``customer_key``; cancelled orders
-    (status stripped and lower-cased) dropped."""
+    larger status text, then the larger remaining values), with a normalised
+    ``customer_key``; cancelled orders (status stripped and lower-cased) dropped.
+
+    Only ``columns`` are carried (None: all)."""
+    if columns is not None:
+        purchases = purchases.select(*[c for c in columns if c in purchases.columns])
     cols = purchases.columns
     rest = [c for c in cols if c not in ("order_id", "loaded_at", "status")]
     latest = purchases.groupBy("order_id").agg(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lustra.functions.text import quote
+from lustra.session import run_concurrently
 
 # Columns with at most this many values use Spark's exact percentile directly.
 EXACT_BUFFER_LIMIT = 2_000_000
@@ -58,44 +59,72 @@ def exact_quantiles(df: DataFrame, columns: list[str], qs: list[float], counts:
         for i, c in enumerate(small):
             got = row[f"p{i}"]
             result[c] = list(got) if got is not None else [None] * len(qs)
-    for c in large:
-        n = counts[f"n{columns.index(c)}"]
-        result[c] = [_bracketed_quantile(df.select(vals[c].alias("v")).where("v is not null"), n, q) for q in qs]
+    if large:
+        sizes = {c: counts[f"n{columns.index(c)}"] for c in large}
+        result.update(_bracketed_quantiles(df, {c: vals[c] for c in large}, sizes, qs))
     return result
 
 
-def _kth_values(values: DataFrame, n: int, rank: int) -> tuple[float, float]:
-    """Values at 0-based ranks ``rank`` and ``rank + 1`` (clamped) of ``values``,
-    without holding the column in one buffer."""
+def _bracketed_quantiles(df: DataFrame, vals: dict, counts: dict, qs: list[float]) -> dict[str, list]:
+    """Exact interpolated quantiles of large columns in a bounded number of jobs.
+
+    1. One aggregate takes sketch quantiles just below and above every wanted
+       rank, for all columns at once (relative rank error 1/SKETCH_ACCURACY).
+    2. One aggregate counts, per column and quantile, the values below the
+       bracket and inside it.
+    3. Only values inside a bracket (about 8n/SKETCH_ACCURACY of them) are
+       sorted to read the two values around the exact rank; these small jobs
+       run side by side.
+    If a bracket misses its rank (the sketch bound failed), that quantile
+    falls back to ranking the whole column."""
     eps = 4.0 / SKETCH_ACCURACY
-    q = rank / max(n - 1, 1)
-    lo_q, hi_q = max(0.0, q - eps), min(1.0, q + eps)
-    bounds = values.agg(
-        F.percentile_approx("v", F.lit([lo_q, hi_q]), SKETCH_ACCURACY).alias("b")
-    ).first()["b"]
-    lo, hi = bounds
-    stats = values.agg(
-        F.count_if(F.col("v") < lo).alias("below"),
-        F.count_if((F.col("v") >= lo) & (F.col("v") <= hi)).alias("inside"),
+    plan = {}
+    for c, n in counts.items():
+        for q in qs:
+            if n == 0:
+                continue
+            pos = q * (n - 1)
+            rank = int(math.floor(pos))
+            target = rank / max(n - 1, 1)
+            plan[(c, q)] = (n, pos, rank, max(0.0, target - eps), min(1.0, target + eps))
+    if not plan:
+        return {c: [None] * len(qs) for c in counts}
+    keys = list(plan)
+    sketch = df.agg(
+        *[
+            F.percentile_approx(vals[c], F.lit([plan[(c, q)][3], plan[(c, q)][4]]), SKETCH_ACCURACY).alias(f"b{i}")
+            for i, (c, q) in enumerate(keys)
+        ]
     ).first()
-    below, inside = stats["below"], stats["inside"]
-    last = min(rank + 1, n - 1)
-    if below <= rank and last < below + inside:
-        window = values.where((F.col("v") >= lo) & (F.col("v") <= hi))
-        offset = rank - below
-    else:
-        window, offset = values, rank
-    got = [r["v"] for r in window.orderBy("v").offset(offset).limit(last - rank + 1).collect()]
-    return got[0], got[-1]
-
-
-def _bracketed_quantile(values: DataFrame, n: int, q: float):
-    if n == 0:
-        return None
-    pos = q * (n - 1)
-    rank = int(math.floor(pos))
-    a, b = _kth_values(values, n, rank)
-    return _interpolate(a, b, pos - rank)
+    bounds = {k: sketch[f"b{i}"] for i, k in enumerate(keys)}
+    sizes = df.agg(
+        *[
+            e
+            for i, k in enumerate(keys)
+            for e in (
+                F.count_if(vals[k[0]] < F.lit(bounds[k][0])).alias(f"below{i}"),
+                F.count_if((vals[k[0]] >= F.lit(bounds[k][0])) & (vals[k[0]] <= F.lit(bounds[k][1]))).alias(f"inside{i}"),
+            )
+        ]
+    ).first()
+
+    def read(i, key):
+        n, pos, rank, _, _ = plan[key]
+        lo, hi = bounds[key]
+        below, inside = sizes[f"below{i}"], sizes[f"inside{i}"]
+        last = min(rank + 1, n - 1)
+        values = df.select(vals[key[0]].alias("v")).where("v is not null")
+        if below <= rank and last < below + inside:
+            values = values.where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
+            offset = rank - below
+        else:
+            offset = rank
+        got = [r["v"] for r in values.orderBy("v").offset(offset).limit(last - rank + 1).collect()]
+        return _interpolate(got[0], got[-1], pos - rank)
+
+    values = run_concurrently(*[(lambda i=i, k=k: read(i, k)) for i, k in enumerate(keys)])
+    found = dict(zip(keys, values))
+    return {c: [found.get((c, q)) for q in qs] for c in counts}
 
 
 def moments(df: DataFrame, columns: list[str]) -> dict[str, dict]:

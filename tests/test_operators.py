@@ -247,3 +247,19 @@ def test_validation_report(spark):
         SCHEMA,
     )
     assert ("outliers", "revenue") in findings(validation_report(many))
+
+
+def test_bracketed_quantiles_are_exact(spark, monkeypatch):
+    import numpy as np
+
+    from lustra.operators import stats
+
+    monkeypatch.setattr(stats, "EXACT_BUFFER_LIMIT", 10)
+    rng = np.random.default_rng(7)
+    values = [float(v) for v in rng.lognormal(3, 2, 5001)] + [None, float("nan"), 5.0, 5.0]
+    df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "x double, y bigint")
+    qs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
+    got = stats.exact_quantiles(df, ["x", "y"], qs)
+    clean = np.array([v for v in values if v is not None and v == v])
+    assert np.allclose(got["x"], np.quantile(clean, qs), rtol=0, atol=1e-12)
+    assert np.allclose(got["y"], np.quantile(np.arange(len(values)), qs))
