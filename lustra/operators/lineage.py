@@ -30,7 +30,10 @@ def dense_row_numbers(df: DataFrame, order_by, name: str = "_row_number") -> Dat
     offset plus its position inside the partition."""
     checkpoint_dir(df.sparkSession)
     order = [F.col(quote(c)) for c in order_by]
-    ordered = df.orderBy(*order).withColumn("__pid", F.spark_partition_id()).checkpoint(eager=True)
+    # Kept in memory while checkpointing, so the sort runs once, not twice.
+    tagged = df.orderBy(*order).withColumn("__pid", F.spark_partition_id()).persist()
+    ordered = tagged.checkpoint(eager=True)
+    tagged.unpersist()
     sizes = sorted((r["__pid"], r["count"]) for r in ordered.groupBy("__pid").count().collect())
     offsets, total = {}, 0
     for pid, count in sizes:

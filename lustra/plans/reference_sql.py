@@ -276,3 +276,28 @@ QUALIFY row_number() OVER (
     satisfaction_score, last_login, profile, ssn, credit_card, ip_address, notes, fax, legacy_code
   ORDER BY _batch_id, _source_file, _line) = 1
 """
+
+SEGMENT_MONTHLY_REVENUE = f"""
+WITH {_LATEST_ORDERS},
+seg AS (SELECT customer_id AS ckey, segment FROM ({CUSTOMER_SEGMENTS}))
+SELECT s.segment, date_trunc('month', o.order_ts)::TIMESTAMP AS period_start, sum(o.amount) AS revenue,
+       count(*)::BIGINT AS order_count
+FROM orders o JOIN seg s USING (ckey) WHERE o.order_ts IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def _outliers_of(column: str) -> str:
+    value = f"CASE WHEN isnan({column}::DOUBLE) THEN NULL ELSE {column}::DOUBLE END"
+    return f"""
+SELECT '{column}' AS column_name,
+       count(*) FILTER (WHERE abs(v - m) > 3 * s)::BIGINT AS outlier_count, any_value(m) AS mean, any_value(s) AS stddev
+FROM (SELECT {value} AS v, avg({value}) OVER () AS m, stddev_samp({value}) OVER () AS s FROM customer_records)
+WHERE s IS NOT NULL AND s > 0
+HAVING count(*) FILTER (WHERE abs(v - m) > 3 * s) > 0
+"""
+
+
+OUTLIERS = "\nUNION ALL\n".join(
+    _outliers_of(c) for c in ("revenue", "purchase_count", "referral_count", "satisfaction_score", "_batch_id", "_line")
+)

@@ -35,6 +35,8 @@ CASES = {
     "flag_high_value": (catalog.high_value, sql.FLAG_HIGH_VALUE),
     "null_out_of_range": (catalog.in_range, sql.NULL_OUT_OF_RANGE),
     "drop_duplicate_rows": (catalog.distinct_rows, sql.DROP_DUPLICATE_ROWS),
+    "segment_monthly_revenue": (catalog.segment_revenue, sql.SEGMENT_MONTHLY_REVENUE),
+    "outliers": (catalog.outliers, sql.OUTLIERS),
 }
 
 
