@@ -27,14 +27,17 @@ AGE_BANDS = (
 
 
 def as_of_literal(as_of: datetime | str | None) -> Column:
-    """A fixed reference time as a TIMESTAMP_NTZ literal in UTC wall-clock terms."""
+    """A fixed reference time as a TIMESTAMP_NTZ literal in UTC wall-clock terms.
+
+    Built from text, so neither the session's nor the Python process's time
+    zone shifts it."""
     if as_of is None:
         as_of = datetime.now(timezone.utc)
     if isinstance(as_of, str):
         as_of = datetime.fromisoformat(as_of)
     if as_of.tzinfo is not None:
         as_of = as_of.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(as_of).cast("timestamp_ntz")
+    return F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def floor_days_between(start: Column, end: Column) -> Column:
