@@ -245,3 +245,31 @@ def data_quality_by_batch(df: DataFrame, batch_col: str = "_batch_id", required=
         )
         .withColumn("rejected_rate", (F.col("rejected_count") / F.col("row_count")).cast("double"))
     )
+
+
+def data_quality_by_file(df: DataFrame, file_col: str = "_source_file", batch_col: str = "_batch_id", required=REQUIRED_COLUMNS) -> DataFrame:
+    """Per landed file: its batch, whether it is a re-delivery ('_resend' in the
+    name), rows, rows repeating another row of the same file exactly (double
+    loads), rows missing a required field, and the mean share of data columns
+    holding a value.
+
+    One grouping over whole rows (partial aggregation) feeds a grouping by file."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    data_cols = [c for c in df.columns if not c.startswith("_")]
+    present = sum((~is_missing(quote(c), types[c])).cast("int") for c in data_cols) if data_cols else F.lit(0)
+    rejected = F.lit(False)
+    for c in [c for c in required if c in df.columns]:
+        rejected = rejected | F.col(quote(c)).isNull()
+    per_row = df.groupBy(*[F.col(quote(c)) for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
+    return (
+        per_row.groupBy(quote(file_col))
+        .agg(
+            F.min(quote(batch_col)).alias(batch_col),
+            F.sum("__n").cast("bigint").alias("row_count"),
+            F.sum(F.col("__n") - 1).cast("bigint").alias("repeated_count"),
+            F.sum(F.when(rejected, F.col("__n")).otherwise(0)).cast("bigint").alias("rejected_count"),
+            (F.sum(present * F.col("__n")) / F.sum("__n") / F.lit(max(len(data_cols), 1))).alias("mean_completeness"),
+        )
+        .withColumn("is_resend", F.col(quote(file_col)).contains("_resend"))
+        .select(quote(file_col), batch_col, "is_resend", "row_count", "repeated_count", "rejected_count", "mean_completeness")
+    )

@@ -81,6 +81,10 @@ def quality_by_batch(spark, folder):
     return quality.data_quality_by_batch(customers(spark, folder))
 
 
+def quality_by_file(spark, folder):
+    return quality.data_quality_by_file(customers(spark, folder))
+
+
 # --- column steps ------------------------------------------------------------
 
 def snake_case_names(spark, folder):

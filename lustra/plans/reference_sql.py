@@ -301,3 +301,23 @@ HAVING count(*) FILTER (WHERE abs(v - m) > 3 * s) > 0
 OUTLIERS = "\nUNION ALL\n".join(
     _outliers_of(c) for c in ("revenue", "purchase_count", "referral_count", "satisfaction_score", "_batch_id", "_line")
 )
+
+QUALITY_BY_FILE = f"""
+WITH per_row AS (
+  SELECT *, count(*) AS n FROM customer_records GROUP BY ALL
+)
+SELECT _source_file, min(_batch_id) AS _batch_id, contains(_source_file, '_resend') AS is_resend,
+  sum(n)::BIGINT AS row_count, sum(n - 1)::BIGINT AS repeated_count,
+  sum(CASE WHEN customer_id IS NULL OR email IS NULL OR signup_date IS NULL OR country IS NULL THEN n ELSE 0 END)::BIGINT
+    AS rejected_count,
+  sum(n * ((customer_id IS NOT NULL)::INT + (email IS NOT NULL)::INT + (signup_date IS NOT NULL)::INT
+     + (country IS NOT NULL)::INT + (age IS NOT NULL)::INT + (revenue IS NOT NULL AND NOT isnan(revenue))::INT
+     + (is_active IS NOT NULL)::INT + (first_name IS NOT NULL)::INT + (last_name IS NOT NULL)::INT
+     + (phone_number IS NOT NULL)::INT + (annual_spend IS NOT NULL)::INT + (market_segment IS NOT NULL)::INT
+     + (loyalty_tier IS NOT NULL)::INT + (purchase_count IS NOT NULL)::INT + (referral_count IS NOT NULL)::INT
+     + (satisfaction_score IS NOT NULL AND NOT isnan(satisfaction_score))::INT + (last_login IS NOT NULL)::INT
+     + (profile IS NOT NULL)::INT + (ssn IS NOT NULL)::INT + (credit_card IS NOT NULL)::INT
+     + (ip_address IS NOT NULL)::INT + (notes IS NOT NULL)::INT + (fax IS NOT NULL)::INT
+     + (legacy_code IS NOT NULL)::INT)) / sum(n) / 24.0 AS mean_completeness
+FROM per_row GROUP BY _source_file
+"""

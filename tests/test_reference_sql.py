@@ -37,6 +37,7 @@ CASES = {
     "drop_duplicate_rows": (catalog.distinct_rows, sql.DROP_DUPLICATE_ROWS),
     "segment_monthly_revenue": (catalog.segment_revenue, sql.SEGMENT_MONTHLY_REVENUE),
     "outliers": (catalog.outliers, sql.OUTLIERS),
+    "quality_by_file": (catalog.quality_by_file, sql.QUALITY_BY_FILE),
 }
 
 
