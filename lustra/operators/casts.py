@@ -135,8 +135,9 @@ def _json_leaf_paths(df: DataFrame, column: str, max_depth: int = 16):
     (key, value) pairs, and one aggregate per level reduces them to paths."""
     order = F.monotonically_increasing_id()
     text = strip(column)
+    # Malformed text and non-objects parse to a null map and explode to nothing.
     level = df.select(order.alias("__row"), text.alias("__text")).where(
-        F.col("__text").startswith("{") & F.try_parse_json(F.col("__text")).isNotNull()
+        F.col("__text").startswith("{")
     ).select(
         "__row",
         F.array().cast("array<string>").alias("__path"),
