@@ -203,6 +203,12 @@ def _leaf_type(types: list[str]) -> T.DataType:
     return T.StringType()
 
 
+def _is_mixed(types: list[str]) -> bool:
+    """True when a leaf holds values of more than one JSON kind."""
+    kinds = {t for t in types if t not in ("NULL", "VOID")}
+    return isinstance(_leaf_type(types), T.StringType) and bool(kinds) and kinds != {"STRING"}
+
+
 def _order_leaves(found):
     """Order paths as a flattening reader would create them: sibling keys that
     normalise to one name sit together, groups in order of first appearance,
@@ -276,9 +282,11 @@ def parse_nested_json_columns(df: DataFrame, columns=None, schema: dict | None =
     for column in columns:
         if schema and column in schema:
             leaves = [(list(p), t) for p, t in schema[column]]
+            mixed = [False] * len(leaves)
         else:
             ordered = _order_leaves(_json_leaf_paths(out, column))
             leaves = [(path, _leaf_type(types)) for path, _, types in ordered]
+            mixed = [_is_mixed(types) for _, _, types in ordered]
         if not leaves:
             continue
         struct = _schema_for([p for p, _ in leaves], [t for _, t in leaves])
@@ -305,13 +313,32 @@ def parse_nested_json_columns(df: DataFrame, columns=None, schema: dict | None =
         parsed = F.when(text.startswith("{"), F.from_json(text, struct).cast(renamed))
         tmp = "__json_" + str(abs(hash(column)))
         out = out.withColumn(tmp, parsed)
+        # Leaves holding several kinds of value give each value's JSON text:
+        # strings JSON-quoted (from a variant parse), other values as written.
+        tmp_var = tmp + "_v"
+        if any(mixed):
+            var_struct = _schema_for(
+                [p for (p, _), m in zip(leaves, mixed) if m], [T.VariantType() for m in mixed if m]
+            )
+            var_renamed, var_mapping = _renamed(var_struct, [0])
+            out = out.withColumn(tmp_var, F.when(text.startswith("{"), F.from_json(text, var_struct).cast(var_renamed)))
         new_cols = []
-        for (path, _), name in zip(leaves, final):
+        for (path, _), name, is_mixed in zip(leaves, final, mixed):
             ref = F.col(tmp)
             node = mapping
             for part in path:
                 field, node = node[part]
                 ref = ref.getField(field)
+            if is_mixed:
+                var = F.col(tmp_var)
+                node = var_mapping
+                for part in path:
+                    field, node = node[part]
+                    var = var.getField(field)
+                is_text = F.schema_of_variant(var) == "STRING"
+                ref = F.when(var.isNull() | F.is_variant_null(var), F.lit(None).cast("string")).when(
+                    is_text, F.to_json(var)
+                ).otherwise(ref)
             new_cols.append(ref.alias(name))
-        out = out.select(*[F.col(quote(c)) for c in out.columns if c != tmp], *new_cols)
+        out = out.select(*[F.col(quote(c)) for c in out.columns if c not in (tmp, tmp_var)], *new_cols)
     return out
