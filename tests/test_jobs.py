@@ -345,3 +345,51 @@ def test_flattened_profile_columns(spark):
             doc = None
         want = doc.get("Address", {}).get("City") if isinstance(doc, dict) and isinstance(doc.get("Address"), dict) else None
         assert city == want
+
+
+def _land_in_parts(spark, df, parts: int) -> str:
+    """Split a table into ``parts`` landed files by landing batch, oldest first."""
+    folder = local_dir()
+    batches = sorted(r[0] for r in df.select("_batch_id").distinct().collect())
+    step = max(1, len(batches) // parts)
+    for i in range(0, len(batches), step):
+        chunk = batches[i : i + step]
+        df.where(F.col("_batch_id").isin(chunk)).coalesce(1).write.parquet(f"{folder}/part={i:05d}")
+    return folder
+
+
+def test_streams_resume_after_stop(spark):
+    import os
+    import shutil
+
+    from lustra.plans import layers
+    from lustra.plans.jobs import merge_landing_batches
+    from lustra.plans.versions import VersionedTable
+    from lustra.streaming import jobs as streams
+
+    raw = catalog.customers(spark, data_dir(SF))
+    landed = _land_in_parts(spark, raw, 4)
+    names = sorted(os.listdir(landed))
+    schema = raw.schema
+    inbox = local_dir()
+    for name in names[:2]:
+        shutil.copytree(f"{landed}/{name}", f"{inbox}/{name}")
+
+    def stream():
+        return streams.landed_stream(spark, inbox, schema, files_per_trigger=1)
+
+    bronze, ck_bronze = work_path(spark, "bronze"), work_path(spark, "ck_bronze")
+    customers_table, ck_upsert = work_path(spark, "customers"), work_path(spark, "ck_upsert")
+    # First run: only the files landed so far, one file per micro-batch.
+    streams.stream_bronze_ingest(stream(), bronze, ck_bronze)
+    streams.stream_customer_upsert(stream(), customers_table, ck_upsert)
+    # More files land; the restarted streams take only the new ones.
+    for name in names[2:]:
+        shutil.copytree(f"{landed}/{name}", f"{inbox}/{name}")
+    streams.stream_bronze_ingest(stream(), bronze, ck_bronze)
+    streams.stream_customer_upsert(stream(), customers_table, ck_upsert)
+
+    assert_same_rows(rows_of(spark.read.parquet(bronze).select(*raw.columns)), rows_of(layers.bronze_layer(raw)))
+    got = VersionedTable(spark, customers_table).read()
+    want = merge_landing_batches(spark, raw, work_path(spark, "merge"))
+    assert_same_rows(rows_of(got.select(*want.columns)), rows_of(want))
