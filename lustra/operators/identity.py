@@ -2,9 +2,11 @@
 
 Connected components over the bipartite graph rows <-> keys, computed with
 iterative minimum-label propagation entirely in DataFrames. Each round is two
-grouped ``min`` aggregates and two joins; labels are checkpointed every round
-(written to the shared folder) so lineage stays short. A key shared by a large share of the rows is reduced
-map-side by the aggregate, and the adaptive planner splits it in joins."""
+grouped ``min`` aggregates and two joins, then a shortcut: every row takes
+the label of its label (pointer jumping), so long chains collapse in a
+logarithmic number of rounds. Labels are written to the shared folder every
+round so lineage stays short. A key shared by a large share of the rows is
+reduced map-side by the aggregate, and the adaptive planner splits it in joins."""
 
 from __future__ import annotations
 
@@ -46,10 +48,18 @@ def identity_clusters(df: DataFrame, order_by=LANDING_ORDER, max_rounds: int = M
             .groupBy("node")
             .agg(F.min("klabel").alias("new_label"))
         )
-        updated = labels.join(proposed, "node", "left").select(
+        stepped = labels.join(proposed, "node", "left").select(
             "node",
+            F.col("label").alias("old"),
             F.least(F.col("label"), F.coalesce(F.col("new_label"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("new_label"), F.col("label")) < F.col("label")).alias("changed"),
+        )
+        # Shortcut: a row's label is a row of the same group, whose own label is
+        # at least as small.
+        hops = labels.select(F.col("node").alias("label"), F.col("label").alias("hop"))
+        updated = stepped.join(hops, "label", "left").select(
+            "node",
+            F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"),
+            (F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))) < F.col("old")).alias("changed"),
         )
         updated = materialized(updated)
         changed = updated.where("changed").limit(1).count()

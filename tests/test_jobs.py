@@ -393,3 +393,22 @@ def test_streams_resume_after_stop(spark):
     got = VersionedTable(spark, customers_table).read()
     want = merge_landing_batches(spark, raw, work_path(spark, "merge"))
     assert_same_rows(rows_of(got.select(*want.columns)), rows_of(want))
+
+
+def test_identity_clusters_follow_long_chains(spark):
+    from lustra.operators.identity import identity_clusters
+
+    # Made-up rows: C000..C039 form one chain, linked pairwise through
+    # shared emails in files g and h; X0..X2 stand alone.
+    n = 40
+    rows = [(f"X{i}", f"k{i}@chain.example", 1, "f", 100 + i) for i in range(3)] + [
+        (f"C{i:03d}", None, 1, "f", n - i) for i in range(n)
+    ]
+    links = [(f"C{i:03d}", f"m{i}@chain.example", 1, "g", i) for i in range(n - 1)] + [
+        (f"C{i + 1:03d}", f"m{i}@chain.example", 1, "h", i) for i in range(n - 1)
+    ]
+    df = spark.createDataFrame(rows + links, "customer_id string, email string, _batch_id bigint, _source_file string, _line bigint")
+    out = identity_clusters(df).collect()
+    chain = {r.cluster_id for r in out if r.customer_id.startswith("C")}
+    assert chain == {"f:1"}
+    assert {r.cluster_id for r in out if r.customer_id.startswith("X")} == {"f:100", "f:101", "f:102"}
