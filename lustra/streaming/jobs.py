@@ -122,7 +122,10 @@ class DayVersionedState:
     ``<path>/data/version=k`` with a ``day`` column; the current state of a day
     is its newest committed version. Every touched day gets a marker row (null
     order_id), so a day whose last order moved away is still rewritten, as
-    empty. Versions are few files each, so listing stays cheap."""
+    empty. Versions are few files each, so listing stays cheap.
+
+    Every so often a micro-batch writes a full snapshot instead of a delta;
+    readers start from the newest snapshot, so the versions read stay few."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -130,17 +133,30 @@ class DayVersionedState:
         self.log = VersionedTable(spark, self.path + "/log")
 
     def view(self, before: int) -> DataFrame | None:
-        versions = [v for v, _ in self.log.committed() if v < before]
-        if not versions:
+        committed = [(v, note) for v, note in self.log.committed() if v < before]
+        if not committed:
             return None
+        snapshots = [v for v, note in committed if note == "full"]
+        start = max(snapshots) if snapshots else 0
+        versions = [v for v, _ in committed if v >= start]
         data = self.spark.read.parquet(*[f"{self.path}/data/version={v}" for v in versions])
         data = data.withColumn("version", F.regexp_extract(F.input_file_name(), r"version=(\d+)", 1).cast("bigint"))
         newest = data.groupBy("day").agg(F.max("version").alias("version"))
         return data.join(newest, ["day", "version"]).drop("version")
 
-    def commit(self, version: int, rows: DataFrame) -> None:
+    def commit(self, version: int, rows: DataFrame, touched: DataFrame | None = None, full: bool = False) -> None:
+        """Write ``rows`` (the new state of the ``touched`` days) as ``version``;
+        with ``full``, the untouched days of the current state are written too."""
+        if full:
+            current = self.view(before=version)
+            if current is not None:
+                rows = current.join(touched, "day", "left_anti").select(*rows.columns).unionByName(rows)
         rows.write.mode("overwrite").parquet(f"{self.path}/data/version={version}")
-        self.log.commit(version, self.spark.createDataFrame([(version,)], "v bigint"), "")
+        self.log.commit(version, self.spark.createDataFrame([(version,)], "v bigint"), "full" if full else "")
+
+
+# A micro-batch writes a full snapshot of the state once in this many.
+SNAPSHOT_EVERY = 16
 
 
 def stream_daily_revenue(stream: DataFrame, target: str, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -176,7 +192,8 @@ def stream_daily_revenue(stream: DataFrame, target: str, checkpoint: str, once:
             *[F.lit(None).cast(batch.schema[c].dataType).alias(c) for c in ORDER_STATE_COLUMNS], "day"
         )
         state = kept.select(*ORDER_STATE_COLUMNS, "day").unionByName(merged).unionByName(markers)
-        orders.commit(version, state)
+        snapshot = epoch % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1
+        orders.commit(version, state, touched, full=snapshot)
         fresh = orders.view(before=version + 1).join(touched, "day", "left_semi")
         per_day = daily_from_orders(fresh).withColumn(
             "day", F.concat(F.lit("d"), F.date_format("period_start", "yyyyMMdd"))
@@ -188,7 +205,7 @@ def stream_daily_revenue(stream: DataFrame, target: str, checkpoint: str, once:
             F.lit(0).cast("bigint").alias("customer_count"),
             "day",
         )
-        daily.commit(version, per_day.unionByName(day_markers))
+        daily.commit(version, per_day.unionByName(day_markers), touched, full=snapshot)
         incoming.unpersist()
         touched.unpersist()
 

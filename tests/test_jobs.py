@@ -162,12 +162,14 @@ def test_stream_daily_revenue_equals_day_aggregates(spark):
     assert len(got) == len(want) and all(close(g, w) for g, w in zip(got, want))
 
 
-def test_stream_daily_revenue_handles_late_and_moved_orders(spark):
+@pytest.mark.parametrize("snapshot_every", [16, 2])
+def test_stream_daily_revenue_handles_late_and_moved_orders(spark, monkeypatch, snapshot_every):
     from datetime import datetime as dt
 
     from lustra.operators.orders import period_aggregates
     from lustra.streaming import jobs as streams
 
+    monkeypatch.setattr(streams, "SNAPSHOT_EVERY", snapshot_every)
     schema = "order_id bigint, customer_id string, order_ts timestamp_ntz, loaded_at timestamp_ntz, amount double, status string"
     folder = work_path(spark, "events")
     batches = [
