@@ -11,7 +11,6 @@ from pyspark.sql import types as T
 
 from lustra.functions.parse import parse_boolean, parse_date, parse_instant, to_number
 from lustra.functions.text import nan_to_null, quote, strip
-from lustra.operators.columns import unique_names
 from lustra.operators.text import _rewrite, string_columns
 
 # The declared customer schema: column -> kind.

@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from lustra.functions.udfs import canonical_json
-from lustra.operators import lineage
 from lustra.plans import catalog
 from lustra.session import work_path
 from lustra.sources import files
