@@ -69,11 +69,14 @@ def run_concurrently(*jobs):
     """Run independent actions (zero-argument callables) at the same time.
 
     Spark schedules jobs from several threads side by side, so small
-    statistics jobs share the cluster instead of queueing."""
+    statistics jobs share the cluster instead of queueing. The threads carry
+    the caller's job group and scheduler properties."""
     from concurrent.futures import ThreadPoolExecutor
 
+    from pyspark import inheritable_thread_target
+
     if len(jobs) <= 1:
         return [job() for job in jobs]
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        futures = [pool.submit(job) for job in jobs]
+        futures = [pool.submit(inheritable_thread_target(job)) for job in jobs]
         return [f.result() for f in futures]
