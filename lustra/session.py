@@ -77,6 +77,8 @@ def run_concurrently(*jobs):
 
     if len(jobs) <= 1:
         return [job() for job in jobs]
+    active = SparkSession.getActiveSession()
+    wrap = inheritable_thread_target(active) if active is not None else inheritable_thread_target
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        futures = [pool.submit(inheritable_thread_target(job)) for job in jobs]
+        futures = [pool.submit(wrap(job)) for job in jobs]
         return [f.result() for f in futures]
