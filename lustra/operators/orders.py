@@ -188,8 +188,12 @@ def cohort_activity(customers: DataFrame, purchases: DataFrame) -> DataFrame:
 
 
 def orphan_purchases(customers: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Latest orders whose non-empty customer id matches no customer record."""
+    """Latest orders whose non-empty customer id matches no customer record.
+
+    The orphan ids are found among distinct order ids first (a customer with
+    very many orders is one row there), then the orders are semi-joined with
+    that set; when it is small the adaptive planner broadcasts it at run time,
+    so the order table is never shuffled by customer."""
     orders = latest_orders(purchases).where(F.col("customer_key").isNotNull())
-    return orders.join(known_customers(customers), "customer_key", "left_anti").select(
-        "order_id", "customer_id", "order_ts", "amount"
-    )
+    orphan_keys = orders.select("customer_key").distinct().join(known_customers(customers), "customer_key", "left_anti")
+    return orders.join(orphan_keys, "customer_key", "left_semi").select("order_id", "customer_id", "order_ts", "amount")

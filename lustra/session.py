@@ -17,6 +17,19 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for large clusters (hundreds of executors, tens of TB): many initial
+# shuffle partitions that adaptive execution coalesces to ~256 MB each, larger
+# file splits, and skew-join splitting of partitions far above the median.
+LARGE_SCALE_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "lustra", **conf) -> SparkSession:
     """A session with the settings the steps assume (UTC, adaptive execution)."""
     builder = SparkSession.builder.appName(app_name)
