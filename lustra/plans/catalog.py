@@ -413,29 +413,43 @@ def extended_silver(spark, folder):
 
 
 def extended_gold(spark, folder):
-    """Gold fields on the extended silver table, joined per customer with
-    lifetime value, RFM scores and segment, cohort features and the row's
-    quality score."""
+    """The extended gold layer, written as gold tables under one folder:
+
+    * ``customers``: gold fields on the extended silver table, with surrogate
+      keys of the row's dimension values, a quality score (share of data
+      columns present before imputation), and per-customer lifetime value, RFM
+      scores and segment, and cohort features;
+    * ``period_aggregates``: monthly revenue, orders and customers;
+    * ``dimension_keys``: the key of every dimension value.
+
+    Returns the customers table read back."""
     silver_table = extended_silver(spark, folder)
     gold_table = layers.gold_steps(silver_table, AS_OF)
     raw = customers(spark, folder)
     buys = purchases(spark, folder)
-    key = F.col("customer_id")
     ltv = orders.customer_lifetime_value(raw, buys).withColumnRenamed("customer_id", "__key")
     seg = orders.customer_segments(orders.rfm_metrics(raw, buys, AS_OF)).withColumnRenamed("customer_id", "__key")
     coh = features.cohort_features(raw, AS_OF).withColumnRenamed("customer_id", "__key")
-    score = F.lit(1.0) - sum(
-        F.col(c).cast("double") for c in gold_table.columns if c.endswith("_was_missing")
-    ) / F.lit(max(1, len([c for c in gold_table.columns if c.endswith("_was_missing")])))
-    out = (
-        gold_table.withColumn("__key", F.upper(key))
-        .withColumn("data_quality_score", score)
-        .join(ltv, "__key", "left")
-        .join(seg, "__key", "left")
-        .join(coh, "__key", "left")
-        .drop("__key")
+    flags = [c for c in gold_table.columns if c.endswith("_was_missing")]
+    score = F.lit(1.0) - sum(F.col(c).cast("double") for c in flags) / F.lit(max(1, len(flags)))
+    keys = [
+        F.sha2(F.concat_ws("|", F.lit(d), F.upper(F.trim(F.col(d)))), 256).alias(f"{d}_key")
+        for d in features.TEXT_DIMENSIONS
+        if d in gold_table.columns
+    ]
+    keyed = gold_table.select(
+        "*",
+        *keys,
+        F.date_format("signup_date", "yyyyMMdd").alias("signup_date_key"),
+        score.alias("data_quality_score"),
+        F.upper(F.col("customer_id")).alias("__key"),
     )
-    return out
+    out = keyed.join(ltv, "__key", "left").join(seg, "__key", "left").join(coh, "__key", "left").drop("__key")
+    target = work_path(spark, "gold")
+    out.write.parquet(f"{target}/customers")
+    orders.period_aggregates(buys, "month").write.parquet(f"{target}/period_aggregates")
+    features.dimension_keys(raw).write.parquet(f"{target}/dimension_keys")
+    return spark.read.parquet(f"{target}/customers")
 
 
 # --- incremental and streaming -------------------------------------------------------
