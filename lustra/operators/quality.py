@@ -93,9 +93,12 @@ def check_outliers(df: DataFrame, n_std: float = 3.0, include_metadata: bool = T
     )
 
 
-def validation_findings(df: DataFrame, required=REQUIRED_COLUMNS, missing_threshold: float = 0.5, n_std: float = 3.0):
+def validation_findings(df: DataFrame, required=REQUIRED_COLUMNS, missing_threshold: float = 0.5, n_std: float = 3.0, null_counts: dict | None = None):
     """Findings as (check, severity, column_name, count, rate) tuples, and the row count.
 
+    When ``null_counts`` (a dict) is given it is filled with the nulls per
+    column and the row count (key None), for later steps to reuse.
+
     Three passes whatever the column count: one aggregate for rows, nulls,
     malformed emails and moments; a distinct count; an outlier count."""
     findings = []
@@ -117,6 +120,9 @@ def validation_findings(df: DataFrame, required=REQUIRED_COLUMNS, missing_thresh
         return findings, 0
     stats, distinct = run_concurrently(lambda: df.agg(*exprs).first(), lambda: df.distinct().count())
     rows = stats["__rows"]
+    if null_counts is not None:
+        null_counts.update({c: stats[f"n{i}"] for i, c in enumerate(df.columns)})
+        null_counts[None] = rows
     if rows == 0:
         findings.append(("not_empty", "error", None, rows, None))
         return findings, rows

@@ -46,8 +46,9 @@ def clean_table(
     result = RunResult()
     result.cols_in = len(df.columns)
     report = None
+    raw_nulls: dict = {}
     if not skip_validation:
-        findings, result.rows_in = validation_findings(df)
+        findings, result.rows_in = validation_findings(df, null_counts=raw_nulls)
         report = findings
         errors = [f for f in findings if f[1] == "error"]
         result.validation_passed = not errors
@@ -56,7 +57,7 @@ def clean_table(
             return None, result, report
     elif measure:
         result.rows_in = df.count()
-    steps = list(cleaning_steps(as_of) if cleaning is None else cleaning)
+    steps = list(cleaning_steps(as_of, raw_nulls) if cleaning is None else cleaning)
     steps += list(enrichment_steps(as_of) if enrichment is None else enrichment)
     out = run_steps(df, steps, result)
     result.cols_out = len(out.columns)
