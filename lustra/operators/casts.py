@@ -48,26 +48,44 @@ def normalize_dates_and_timezones(df: DataFrame, columns=("last_login",), timezo
     return _rewrite(df, rewrites)
 
 
-def _integer_rewrite(df: DataFrame, columns: list[str]):
-    """Integer targets become bigint, or double if any value has a fraction
-    (decided by one aggregate over all such columns; never truncated)."""
+# Whole numbers at or beyond this size do not fit a bigint; such columns stay double.
+BIGINT_LIMIT = 9.2e18
+
+
+def needs_double(number):
+    """True for a value an integer column cannot hold exactly: a fraction, or too large."""
+    return (number != F.floor(number)) | (F.abs(number) >= F.lit(BIGINT_LIMIT))
+
+
+def _integer_rewrite(df: DataFrame, columns: list[str], as_double=None):
+    """Integer targets become bigint, or double if any value has a fraction or
+    is too large for a bigint (never truncated). The decision takes one
+    aggregate over all such columns, unless ``as_double`` gives it."""
     if not columns:
         return {}
     numbers = {c: to_number(c) for c in columns}
-    flags = df.agg(
-        *[F.max((numbers[c] != F.floor(numbers[c])).cast("int")).alias(f"f{i}") for i, c in enumerate(columns)]
-    ).first()
-    out = {}
-    for i, c in enumerate(columns):
-        if flags[f"f{i}"] == 1:
-            out[c] = numbers[c]
-        else:
-            out[c] = numbers[c].try_cast("bigint")
-    return out
+    if as_double is None:
+        flags = df.agg(
+            *[F.max(needs_double(numbers[c]).cast("int")).alias(f"f{i}") for i, c in enumerate(columns)]
+        ).first()
+        as_double = {c for i, c in enumerate(columns) if flags[f"f{i}"] == 1}
+    return {c: numbers[c] if c in as_double else numbers[c].try_cast("bigint") for c in columns}
+
+
+def integer_targets(df: DataFrame, declared: dict | None = None) -> list[str]:
+    """Declared integer columns that are not integers yet (so need a decision)."""
+    declared = DECLARED_TYPES if declared is None else declared
+    return [
+        c for c, kind in declared.items()
+        if kind == "integer" and c in df.columns and not isinstance(df.schema[c].dataType, T.IntegralType)
+    ]
+
 
+def cast_column_types(df: DataFrame, declared: dict | None = None, as_double=None) -> DataFrame:
+    """Cast the declared columns; bad cells become null, rows are kept.
 
-def cast_column_types(df: DataFrame, declared: dict | None = None) -> DataFrame:
-    """Cast the declared columns; bad cells become null, rows are kept."""
+    ``as_double`` (a set of integer targets to keep as double) skips the
+    aggregate that otherwise decides it."""
     declared = DECLARED_TYPES if declared is None else declared
     rewrites = {}
     integer_columns = []
@@ -98,7 +116,7 @@ def cast_column_types(df: DataFrame, declared: dict | None = None) -> DataFrame:
         else:
             rewrites[c] = F.col(quote(c)).try_cast(kind)
     floating = [c for c in integer_columns if isinstance(df.schema[c].dataType, (T.FloatType, T.DoubleType))]
-    rewrites.update(_integer_rewrite(df, integer_columns))
+    rewrites.update(_integer_rewrite(df, integer_columns, as_double))
     for c in floating:
         rewrites[c] = nan_to_null(rewrites[c])
     return _rewrite(df, rewrites)

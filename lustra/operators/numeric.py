@@ -64,17 +64,21 @@ def validate_numeric_ranges(df: DataFrame, ranges) -> DataFrame:
     return _rewrite(df, rewrites)
 
 
-def clip_outliers(df: DataFrame, columns=None, n_std: float = 3.0) -> DataFrame:
+def clip_outliers(df: DataFrame, columns=None, n_std: float = 3.0, stats: dict | None = None) -> DataFrame:
     """Clamp to mean +- n_std sample deviations, one round.
 
     Columns with no values, or a zero or undefined deviation, are unchanged.
     Nulls and NaN stay. An integer column becomes double only when a value is
-    actually clipped (the bounds are fractional)."""
+    actually clipped (the bounds are fractional).
+
+    ``stats`` ({column: moments} as from ``stats.moments``) skips the pass
+    that otherwise computes them."""
     if n_std is None or n_std <= 0:
         raise ValueError("n_std must be positive")
     columns = numeric_columns(df) if columns is None else [c for c in columns if c in df.columns]
     columns = [c for c in columns if isinstance(df.schema[c].dataType, T.NumericType)]
-    stats = moments(df, columns)
+    if stats is None or any(c not in stats for c in columns):
+        stats = moments(df, columns)
     rewrites = {}
     for c in columns:
         s = stats[c]
@@ -150,7 +154,8 @@ def numeric_fills(df: DataFrame, strategy: str = "median", fill_value=None, colu
     cols = numeric_columns(df) if columns is None else [c for c in columns if c in df.columns]
     if not cols:
         return {}
-    counts = _missing_counts(df, cols) if counts is None else counts
+    if counts is None or any(c not in counts for c in cols):
+        counts = _missing_counts(df, cols)
     missing = [c for c in cols if counts[c] > 0]
     if not missing:
         return {}
@@ -178,7 +183,8 @@ def text_fills(df: DataFrame, fill_value: str | None = None, exclude=("customer_
     cols = text_columns_to_fill(df, exclude, columns)
     if not cols:
         return {}
-    counts = _missing_counts(df, cols) if counts is None else counts
+    if counts is None or any(c not in counts for c in cols):
+        counts = _missing_counts(df, cols)
     missing = [c for c in cols if counts[c] > 0]
     if not missing:
         return {}
@@ -204,6 +210,8 @@ def _apply_fills(df: DataFrame, numbers: dict, texts: dict) -> DataFrame:
 def impute_numeric(df: DataFrame, strategy: str = "median", fill_value=None, columns=None, counts: dict | None = None) -> DataFrame:
     """Fill nulls and NaN in numeric columns by median, mean, constant or mode.
 
+    ``counts`` ({column: missing cells, None: rows}) skips the counting pass.
+
     Columns with nothing missing are untouched. A filled integer column comes
     back as double. A column with no values stays as is under median and mean."""
     return _apply_fills(df, numeric_fills(df, strategy, fill_value, columns, counts), {})
@@ -252,12 +260,13 @@ def impute_categorical(df: DataFrame, fill_value: str | None = None, exclude=("c
     return _apply_fills(df, {}, text_fills(df, fill_value, exclude, columns, counts))
 
 
-def impute_missing(df: DataFrame, strategy: str = "median", fill_value=None, exclude=("customer_id", "email")) -> DataFrame:
+def impute_missing(df: DataFrame, strategy: str = "median", fill_value=None, exclude=("customer_id", "email"), counts: dict | None = None) -> DataFrame:
     """Numeric then categorical imputation, as one step. Filling numbers does
     not touch text, so both statistics come from the same table: one pass for
     the missing counts, then the median and mode jobs side by side."""
     cols = numeric_columns(df) + text_columns_to_fill(df, exclude)
-    counts = _missing_counts(df, cols) if cols else {None: 0}
+    if counts is None or any(c not in counts for c in cols):
+        counts = _missing_counts(df, cols) if cols else {None: 0}
     numbers, texts = run_concurrently(
         lambda: numeric_fills(df, strategy, fill_value if strategy == "constant" else None, counts=counts),
         lambda: text_fills(df, fill_value, exclude, counts=counts),

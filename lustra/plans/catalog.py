@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lustra.operators import casts, columns, features, identity, lineage, numeric, orders, quality, rows, text
 from lustra.plans import jobs, layers
-from lustra.plans.steps import AS_OF, checkpointed
+from lustra.plans.steps import AS_OF, cast_with_statistics, checkpointed, filled_value_count
 from lustra.session import work_path
 from lustra.sources import files
 from lustra.streaming import jobs as streams
@@ -262,12 +262,13 @@ def high_value_by_country_age(spark, folder):
     # Later steps each take statistics of the table; they read the deduplicated
     # table from the checkpoint instead of recomputing the deduplication.
     df = checkpointed(rows.drop_duplicates(df))
-    df = casts.cast_column_types(df)
-    df = numeric.clip_outliers(df, None, 3.0)
-    df = numeric.impute_numeric(df, "median")
+    # One pass gathers the cast decision, clipping moments and missing counts.
+    df, statistics = cast_with_statistics(df)
+    df = numeric.clip_outliers(df, None, 3.0, stats=statistics["moments"])
+    df = numeric.impute_numeric(df, "median", counts=statistics["missing"])
     df = text.normalise_country_code(df)
     df = features.add_age_bucket(df)
-    df = features.flag_high_value_customers(df, "revenue", 0.9)
+    df = features.flag_high_value_customers(df, "revenue", 0.9, value_count=filled_value_count(statistics, "revenue"))
     return df.groupBy("country", "age_bucket").agg(
         F.count(F.lit(1)).cast("bigint").alias("customer_count"),
         F.count_if(F.col("is_high_value")).cast("bigint").alias("high_value_count"),

@@ -57,8 +57,9 @@ def clean_table(
             return None, result, report
     elif measure:
         result.rows_in = df.count()
-    steps = list(cleaning_steps(as_of, raw_nulls) if cleaning is None else cleaning)
-    steps += list(enrichment_steps(as_of) if enrichment is None else enrichment)
+    shared: dict = {}
+    steps = list(cleaning_steps(as_of, raw_nulls, shared) if cleaning is None else cleaning)
+    steps += list(enrichment_steps(as_of, shared) if enrichment is None else enrichment)
     out = run_steps(df, steps, result)
     result.cols_out = len(out.columns)
     if measure:

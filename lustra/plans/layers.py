@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from lustra.operators import casts, columns, lineage, numeric, rows, text
 from lustra.operators.features import add_age_bucket, add_customer_tenure_days, flag_high_value_customers
-from lustra.plans.steps import AS_OF, checkpointed
+from lustra.plans.steps import AS_OF, cast_with_statistics, checkpointed
 
 LEVELS = ("bronze", "silver", "gold")
 
@@ -32,9 +32,9 @@ def silver_steps(df: DataFrame) -> DataFrame:
     df = checkpointed(rows.drop_duplicates(df))
     df = text.normalise_email(df)
     df = columns.remove_pii_columns(df)
-    df = casts.cast_column_types(df)
-    df = numeric.clip_outliers(df, None, 3.0)
-    return numeric.impute_missing(df, "median")
+    df, statistics = cast_with_statistics(df)
+    df = numeric.clip_outliers(df, None, 3.0, stats=statistics["moments"])
+    return numeric.impute_missing(df, "median", counts=statistics["missing"])
 
 
 def gold_steps(df: DataFrame, as_of: datetime = AS_OF) -> DataFrame:

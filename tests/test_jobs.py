@@ -413,3 +413,30 @@ def test_identity_clusters_follow_long_chains(spark):
     chain = {r.cluster_id for r in out if r.customer_id.startswith("C")}
     assert chain == {"f:1"}
     assert {r.cluster_id for r in out if r.customer_id.startswith("X")} == {"f:100", "f:101", "f:102"}
+
+
+@pytest.mark.parametrize("scale", [SF, "odd"])
+def test_default_chain_equals_plain_composition(spark, scale):
+    """Shared statistics between steps give the same table as each step alone."""
+    from datetime import datetime as dt
+
+    from lustra.operators import casts, columns, features, numeric, rows, text
+
+    folder = data_dir(scale)
+    df = columns.normalize_column_names(catalog.customers(spark, folder))
+    df = columns.drop_high_missing_columns(columns.drop_empty_columns(df), 0.5)
+    df = text.normalise_email(text.strip_string_columns(rows.drop_duplicates(df)))
+    df = casts.cast_column_types(columns.remove_pii_columns(df))
+    df = numeric.impute_missing(numeric.clip_outliers(df, None, 3.0), "median")
+    df = features.add_customer_tenure_days(text.normalise_country_code(df), dt(2025, 1, 1))
+    df = features.flag_high_value_customers(features.add_age_bucket(df))
+    fused = catalog.default_clean(spark, folder)
+    assert fused.dtypes == df.dtypes
+    assert_same_rows(rows_of(fused), rows_of(df))
+    assert_same_rows(rows_of(catalog.gold(spark, folder)), rows_of(
+        features.flag_high_value_customers(features.add_age_bucket(features.add_customer_tenure_days(
+            text.normalise_country_code(numeric.impute_missing(numeric.clip_outliers(casts.cast_column_types(
+                columns.remove_pii_columns(text.normalise_email(rows.drop_duplicates(columns.drop_high_missing_columns(
+                    columns.drop_empty_columns(text.strip_string_columns(columns.normalize_column_names(
+                        catalog.customers(spark, folder)))), 0.5))))), None, 3.0), "median")), dt(2025, 1, 1))))
+    ))
