@@ -197,3 +197,20 @@ def orphan_purchases(customers: DataFrame, purchases: DataFrame) -> DataFrame:
     orders = latest_orders(purchases).where(F.col("customer_key").isNotNull())
     orphan_keys = orders.select("customer_key").distinct().join(known_customers(customers), "customer_key", "left_anti")
     return orders.join(orphan_keys, "customer_key", "left_semi").select("order_id", "customer_id", "order_ts", "amount")
+
+
+def late_arrivals_by_day(purchases: DataFrame, late_after_hours: float = 24.0) -> DataFrame:
+    """Per order day: orders and revenue (latest event per order, cancelled and
+    undated orders left out), and the part of them whose latest event landed
+    more than ``late_after_hours`` after the order was placed, with the longest
+    delay in days. Shows which days were restated by late data."""
+    orders = latest_orders(purchases).where(F.col("order_ts").isNotNull())
+    delay_hours = F.timestamp_diff("MICROSECOND", F.col("order_ts"), F.col("loaded_at")) / F.lit(3.6e9)
+    late = delay_hours > F.lit(late_after_hours)
+    return orders.groupBy(F.date_trunc("day", F.col("order_ts")).cast("timestamp_ntz").alias("period_start")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("order_count"),
+        F.sum("amount").cast("double").alias("revenue"),
+        F.count_if(late).cast("bigint").alias("late_order_count"),
+        F.coalesce(F.sum(F.when(late, F.col("amount"))), F.lit(0.0)).cast("double").alias("late_revenue"),
+        (F.max(delay_hours) / F.lit(24.0)).cast("double").alias("max_delay_days"),
+    )

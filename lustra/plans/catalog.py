@@ -297,6 +297,10 @@ def approx_monthly_customers(spark, folder):
     return orders.period_aggregates(purchases(spark, folder), "month", approximate_customers=True)
 
 
+def late_arrivals(spark, folder):
+    return orders.late_arrivals_by_day(purchases(spark, folder))
+
+
 def segment_revenue(spark, folder):
     return orders.segment_period_revenue(customers(spark, folder), purchases(spark, folder), AS_OF, "month")
 

@@ -321,3 +321,13 @@ SELECT _source_file, min(_batch_id) AS _batch_id, contains(_source_file, '_resen
      + (legacy_code IS NOT NULL)::INT)) / sum(n) / 24.0 AS mean_completeness
 FROM per_row GROUP BY _source_file
 """
+
+LATE_ARRIVALS = f"""
+WITH {_LATEST_ORDERS.replace("SELECT order_id, customer_id, order_ts, amount, status FROM purchases",
+                             "SELECT order_id, customer_id, order_ts, amount, status, loaded_at FROM purchases")}
+SELECT date_trunc('day', order_ts)::TIMESTAMP AS period_start, count(*)::BIGINT AS order_count, sum(amount) AS revenue,
+  count(*) FILTER (WHERE date_diff('microsecond', order_ts, loaded_at) / 3600000000.0 > 24)::BIGINT AS late_order_count,
+  coalesce(sum(amount) FILTER (WHERE date_diff('microsecond', order_ts, loaded_at) / 3600000000.0 > 24), 0.0) AS late_revenue,
+  max(date_diff('microsecond', order_ts, loaded_at) / 3600000000.0) / 24.0 AS max_delay_days
+FROM orders WHERE order_ts IS NOT NULL GROUP BY 1
+"""

@@ -38,6 +38,7 @@ CASES = {
     "segment_monthly_revenue": (catalog.segment_revenue, sql.SEGMENT_MONTHLY_REVENUE),
     "outliers": (catalog.outliers, sql.OUTLIERS),
     "quality_by_file": (catalog.quality_by_file, sql.QUALITY_BY_FILE),
+    "late_arrivals": (catalog.late_arrivals, sql.LATE_ARRIVALS),
 }
 
 
