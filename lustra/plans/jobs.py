@@ -25,7 +25,7 @@ from lustra.plans.steps import (
     run_steps,
 )
 from lustra.plans.versions import VersionedTable
-from lustra.sources.files import read_file, write_file
+from lustra.sources.files import read_csv_as, read_file, write_file
 
 
 def clean_table(
@@ -108,7 +108,10 @@ def clean_file(
     if out is None:
         return None, audit_frame(spark, result)
     write_file(out, output_path)
-    written = read_file(spark, output_path) if output_path.lower().endswith(".csv") else spark.read.parquet(output_path)
+    if output_path.rstrip("/").lower().endswith(".csv"):
+        written = read_csv_as(spark, output_path, out.schema)
+    else:
+        written = spark.read.parquet(output_path)
     return written, audit_frame(spark, result)
 
 

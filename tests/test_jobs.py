@@ -440,3 +440,19 @@ def test_default_chain_equals_plain_composition(spark, scale):
                     columns.drop_empty_columns(text.strip_string_columns(columns.normalize_column_names(
                         catalog.customers(spark, folder)))), 0.5))))), None, 3.0), "median")), dt(2025, 1, 1))))
     ))
+
+
+def test_clean_file_dispatches_on_suffix(spark):
+    from lustra.plans import jobs
+
+    folder = data_dir(SF)
+    base = local_dir()
+    source = f"{base}/customers.csv"
+    files.write_csv(catalog.customers(spark, folder), source)
+    written, audit = jobs.clean_file(spark, source, output_dir=f"{base}/out")
+    assert audit.first().validation_passed
+    want, _, _ = jobs.clean_table(files.read_csv(spark, source))
+    assert written.columns == want.columns
+    assert_same_rows(rows_of(written), rows_of(want))
+    with pytest.raises(ValueError):
+        files.read_file(spark, f"{base}/customers.xlsx")
