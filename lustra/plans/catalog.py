@@ -38,22 +38,27 @@ def purchases(spark, folder):
 # --- checks and profiles -------------------------------------------------------
 
 def duplicate_rows(spark, folder):
+    """Rows, rows repeating an earlier one (all columns), and their percentage."""
     return quality.check_duplicate_rows(customers(spark, folder))
 
 
 def missing_rate(spark, folder):
+    """Columns whose null share (NaN counted) is above one half."""
     return quality.check_missing_rate(customers(spark, folder), 0.5)
 
 
 def email_format(spark, folder):
+    """Count of malformed emails as landed, and the first three in landing order."""
     return quality.check_email_format(customers(spark, folder))
 
 
 def outliers(spark, folder):
+    """Numeric columns with values beyond three sample deviations, with mean and deviation."""
     return quality.check_outliers(customers(spark, folder), 3.0)
 
 
 def not_empty(spark, folder):
+    """Shape of the customer and order tables, and whether each is non-empty."""
     found = []
     for name in ("customer_records", "purchases"):
         r = quality.check_not_empty(table(spark, folder, name))
@@ -62,53 +67,65 @@ def not_empty(spark, folder):
 
 
 def profile(spark, folder):
+    """Per column: type, rows, non-null count; moments, extremes and exact quartiles of numbers."""
     return quality.profile_table(customers(spark, folder))
 
 
 def approx_profile(spark, folder):
+    """The profile with sketch-based quartiles."""
     return quality.profile_table(customers(spark, folder), approximate=True)
 
 
 def report(spark, folder):
+    """Validation findings: blocking errors and warnings, with the overall verdict."""
     return quality.validation_report(customers(spark, folder))
 
 
 def quality_scores(spark, folder):
+    """Per landed row, the share of data columns holding a value."""
     return features.data_quality_scores(customers(spark, folder))
 
 
 def quality_by_batch(spark, folder):
+    """Per landing batch: rows, duplicates, incomplete rows, malformed emails."""
     return quality.data_quality_by_batch(customers(spark, folder))
 
 
 def quality_by_file(spark, folder):
+    """Per landed file: batch, re-delivery flag, rows, repeats, incomplete rows, completeness."""
     return quality.data_quality_by_file(customers(spark, folder))
 
 
 # --- column steps ------------------------------------------------------------
 
 def snake_case_names(spark, folder):
+    """Customer rows with snake-case column names."""
     return columns.normalize_column_names(customers(spark, folder))
 
 
 def canonical_names(spark, folder):
+    """Customer rows with columns renamed by the alias table."""
     aliases = table(spark, folder, "column_aliases")
     return columns.apply_column_aliases(columns.normalize_column_names(customers(spark, folder)), aliases)
 
 
 def without_empty_columns(spark, folder):
+    """Customer rows without columns that hold no value."""
     return columns.drop_empty_columns(customers(spark, folder))
 
 
 def without_sparse_columns(spark, folder):
+    """Customer rows without columns more than half empty."""
     return columns.drop_high_missing_columns(customers(spark, folder), 0.5)
 
 
 def without_pii(spark, folder):
+    """Customer rows without personal-identifier columns."""
     return columns.remove_pii_columns(customers(spark, folder))
 
 
 def json_columns(spark, folder):
+    """Names of text columns holding JSON objects."""
     found = casts.detect_json_columns(customers(spark, folder))
     return spark.createDataFrame([(c,) for c in found], "column_name string")
 
@@ -116,97 +133,120 @@ def json_columns(spark, folder):
 # --- text and type steps -------------------------------------------------------
 
 def stripped(spark, folder):
+    """Customer rows with white space stripped from every text value."""
     return text.strip_string_columns(customers(spark, folder))
 
 
 def nfkc_text(spark, folder):
+    """Customer rows with every text value in Unicode NFKC form."""
     return text.normalize_unicode_text(customers(spark, folder))
 
 
 def without_control_characters(spark, folder):
+    """Customer rows with control characters replaced by spaces."""
     return text.clean_control_characters(customers(spark, folder))
 
 
 def null_tokens(spark, folder):
+    """Customer rows with text spelling a missing value turned into null."""
     return text.standardize_null_values(customers(spark, folder))
 
 
 def emails(spark, folder):
+    """Customer rows with lower-cased, stripped emails."""
     return text.normalise_email(customers(spark, folder))
 
 
 def countries(spark, folder):
+    """Customer rows with upper-cased, stripped country codes."""
     return text.normalise_country_code(customers(spark, folder))
 
 
 def mapped_labels(spark, folder):
+    """Customer rows with categorical labels replaced from the label-map table."""
     maps = table(spark, folder, "value_maps")
     return text.standardize_categorical_values(columns.normalize_column_names(customers(spark, folder)), maps)
 
 
 def phones(spark, folder):
+    """Customer rows with phone numbers in one digits-only form."""
     return text.normalize_phone_numbers(customers(spark, folder), ["phone_number"])
 
 
 def money(spark, folder):
+    """Customer rows with typed money parsed to numbers."""
     return text.normalize_currency_values(customers(spark, folder), ["annual_spend"])
 
 
 def declared_types(spark, folder):
+    """Customer rows with the declared columns cast to their types."""
     return casts.cast_column_types(customers(spark, folder))
 
 
 def signup_dates(spark, folder):
+    """Customer rows with mixed-format signup dates parsed."""
     return casts.parse_dates(customers(spark, folder), ["signup_date"])
 
 
 def active_flags(spark, folder):
+    """Customer rows with yes/no text parsed to booleans."""
     return casts.parse_booleans(customers(spark, folder), ["is_active"])
 
 
 def login_instants(spark, folder):
+    """Customer rows with login date-times parsed to UTC instants."""
     return casts.normalize_dates_and_timezones(customers(spark, folder), ["last_login"], "UTC")
 
 
 def flattened_profiles(spark, folder):
+    """Customer rows with the JSON profile flattened to one column per leaf path."""
     return casts.parse_nested_json_columns(customers(spark, folder), ["profile"])
 
 
 # --- numeric steps and rows --------------------------------------------------------
 
 def in_range(spark, folder):
+    """Customer rows with numbers outside the rule table's ranges nulled."""
     return numeric.validate_numeric_ranges(customers(spark, folder), table(spark, folder, "range_rules"))
 
 
 def clipped(spark, folder):
+    """Customer rows with numbers clamped to three sample deviations of the mean."""
     return numeric.clip_outliers(customers(spark, folder), None, 3.0)
 
 
 def missingness_flags(spark, folder):
+    """Customer rows with a was-missing flag per column holding a null."""
     return numeric.add_missingness_flags(columns.normalize_column_names(customers(spark, folder)))
 
 
 def median_filled(spark, folder):
+    """Customer rows with missing numbers filled by column medians."""
     return numeric.impute_numeric(customers(spark, folder), "median")
 
 
 def mode_filled(spark, folder):
+    """Customer rows with missing text filled by column modes."""
     return numeric.impute_categorical(customers(spark, folder))
 
 
 def distinct_rows(spark, folder):
+    """Customer rows without repeats of the data columns (first landed kept)."""
     return rows.drop_duplicates(customers(spark, folder))
 
 
 def resolved_duplicates(spark, folder):
+    """Most complete customer row per normalised id, then per normalised email."""
     return rows.resolve_fuzzy_duplicates(customers(spark, folder))
 
 
 def quarantined(spark, folder):
+    """Customer rows with the reason each incomplete row is rejected."""
     return rows.with_quarantine_reason(customers(spark, folder))
 
 
 def quarantine_summary(spark, folder):
+    """Rejected customer rows counted per reason."""
     tagged = rows.with_quarantine_reason(customers(spark, folder))
     return (
         tagged.where(F.col("_quarantine_reason").isNotNull())
@@ -218,28 +258,34 @@ def quarantine_summary(spark, folder):
 # --- lineage ------------------------------------------------------------------
 
 def ingestion_metadata(spark, folder):
+    """Customer rows stamped with source, system, load time, row number and hash."""
     return lineage.add_ingestion_metadata(customers(spark, folder), source_system="crm", as_of=AS_OF_UTC)
 
 
 def hashed_rows(spark, folder):
+    """Customer rows with a SHA-256 fingerprint of their content."""
     return lineage.add_row_hashes(customers(spark, folder))
 
 
 # --- enrichment ---------------------------------------------------------------
 
 def tenure(spark, folder):
+    """Customer rows with whole days from signup to the reference time."""
     return features.add_customer_tenure_days(customers(spark, folder), AS_OF)
 
 
 def age_bands(spark, folder):
+    """Customer rows with an age band."""
     return features.add_age_bucket(customers(spark, folder))
 
 
 def high_value(spark, folder):
+    """Customer rows flagged when revenue reaches the 90th percentile."""
     return features.flag_high_value_customers(customers(spark, folder), "revenue", 0.9)
 
 
 def approx_high_value(spark, folder, accuracy: int = 10_000):
+    """Sketch estimate of the 90th-percentile revenue and rows at or above it."""
     df = customers(spark, folder)
     x = F.when(~F.isnan("revenue"), F.col("revenue"))
     threshold = df.agg(F.percentile_approx(x, 0.9, accuracy).alias("t")).first()["t"]
@@ -248,10 +294,12 @@ def approx_high_value(spark, folder, accuracy: int = 10_000):
 
 
 def cohorts(spark, folder):
+    """Per customer: signup cohort month, whole months since signup, cohort size."""
     return features.cohort_features(customers(spark, folder), AS_OF)
 
 
 def dimension_keys(spark, folder):
+    """Surrogate keys for dimension values, yyyyMMdd keys for signup dates."""
     return features.dimension_keys(customers(spark, folder))
 
 
@@ -278,73 +326,90 @@ def high_value_by_country_age(spark, folder):
 # --- order analytics ------------------------------------------------------------
 
 def lifetime_value(spark, folder):
+    """Per customer: orders, total spend and mean order value."""
     return orders.customer_lifetime_value(customers(spark, folder), purchases(spark, folder))
 
 
 def rfm(spark, folder):
+    """Per customer with orders: recency, frequency, monetary value and quintile scores."""
     return orders.rfm_metrics(customers(spark, folder), purchases(spark, folder), AS_OF)
 
 
 def segments(spark, folder):
+    """Per customer with orders: RFM scores and segment."""
     return orders.customer_segments(rfm(spark, folder))
 
 
 def monthly_aggregates(spark, folder):
+    """Per month: revenue, orders and distinct customers."""
     return orders.period_aggregates(purchases(spark, folder), "month")
 
 
 def approx_monthly_customers(spark, folder):
+    """Per month: revenue, orders and a sketch estimate of distinct customers."""
     return orders.period_aggregates(purchases(spark, folder), "month", approximate_customers=True)
 
 
 def late_arrivals(spark, folder):
+    """Per order day: orders and revenue, and the part that landed over a day late."""
     return orders.late_arrivals_by_day(purchases(spark, folder))
 
 
 def segment_revenue(spark, folder):
+    """Per RFM segment and month: revenue and orders."""
     return orders.segment_period_revenue(customers(spark, folder), purchases(spark, folder), AS_OF, "month")
 
 
 def cohort_activity(spark, folder):
+    """Per signup cohort and months since it: active customers and cohort size."""
     return orders.cohort_activity(customers(spark, folder), purchases(spark, folder))
 
 
 def orphans(spark, folder):
+    """Orders whose customer id matches no customer record."""
     return orders.orphan_purchases(customers(spark, folder), purchases(spark, folder))
 
 
 def identity_clusters(spark, folder):
+    """Per customer row: the group of rows linked through shared ids or emails."""
     return identity.identity_clusters(customers(spark, folder))
 
 
 # --- layers and jobs --------------------------------------------------------------
 
 def bronze(spark, folder):
+    """Bronze layer: snake-case names and stripped text."""
     return layers.bronze_layer(customers(spark, folder))
 
 
 def silver(spark, folder):
+    """Silver layer: bronze, pruned, deduplicated, cast, clipped and imputed."""
     return layers.silver_layer(customers(spark, folder))
 
 
 def gold(spark, folder):
+    """Gold layer: silver with country codes, tenure, age bands and the high-value flag."""
     return layers.gold_layer(customers(spark, folder), AS_OF)
 
 
 def default_clean(spark, folder):
+    """The default validate-then-clean-and-enrich run (no rows if validation fails)."""
     return jobs.default_clean_table(customers(spark, folder), as_of=AS_OF)
 
 
 def audit(spark, folder):
+    """One-row audit of the default run: shapes, steps, verdict and errors."""
     return jobs.run_audit(customers(spark, folder), as_of=AS_OF)
 
 
 def clean_purchases(spark, folder):
+    """The default cleaning steps on the order table, validation skipped."""
     out, _, _ = jobs.clean_table(purchases(spark, folder), skip_validation=True, as_of=AS_OF, measure=False)
     return out
 
 
 def clean_customer_file(spark, folder):
+    """The customer file read by suffix, cleaned, written and read back."""
     source = f"{folder.rstrip('/')}/customer_records.parquet"
     written, _ = jobs.clean_file(spark, source, output_dir=work_path(spark, "clean"), as_of=AS_OF)
     if written is None:
@@ -353,6 +418,7 @@ def clean_customer_file(spark, folder):
 
 
 def refreshed_layers(spark, folder):
+    """Bronze, silver and gold written as tables (resumable); the gold table."""
     target = work_path(spark, "layers")
     paths = jobs.layered_refresh(spark, customers(spark, folder), target, "gold", signature=folder, as_of=AS_OF)
     return spark.read.parquet(paths["gold"])
@@ -380,6 +446,7 @@ def custom_steps(spark, folder):
 
 
 def write_parquet_roundtrip(spark, folder):
+    """Customer rows written twice to one Parquet folder and read back."""
     target = work_path(spark, "parquet_out")
     files.write_parquet(customers(spark, folder), target)
     files.write_parquet(customers(spark, folder), target)
@@ -387,6 +454,7 @@ def write_parquet_roundtrip(spark, folder):
 
 
 def write_csv_roundtrip(spark, folder):
+    """Customer rows written as a header CSV folder and read back."""
     df = files.nan_as_null(customers(spark, folder))
     target = work_path(spark, "csv_out")
     files.write_csv(df, target)
@@ -394,12 +462,14 @@ def write_csv_roundtrip(spark, folder):
 
 
 def read_parquet_table(spark, folder):
+    """Customer rows read from Parquet, NaN turned into null."""
     return files.read_parquet(spark, f"{folder.rstrip('/')}/customer_records.parquet")
 
 
 # --- extended layers ------------------------------------------------------------
 
 def extended_bronze(spark, folder):
+    """Extended bronze table: canonical names, text repair, null tokens, lineage."""
     out = layers.extended_bronze(customers(spark, folder), table(spark, folder, "column_aliases"), "crm", AS_OF_UTC)
     target = work_path(spark, "bronze")
     out.write.mode("overwrite").parquet(target)
@@ -407,6 +477,7 @@ def extended_bronze(spark, folder):
 
 
 def extended_silver(spark, folder):
+    """Extended silver table (rejected rows written beside it)."""
     bronze_table = extended_bronze(spark, folder)
     valid, rejected = layers.extended_silver(
         bronze_table, table(spark, folder, "value_maps"), table(spark, folder, "range_rules")
@@ -460,6 +531,7 @@ def extended_gold(spark, folder):
 # --- incremental and streaming -------------------------------------------------------
 
 def incremental_merge(spark, folder):
+    """Customer table after upserting the landing batches in order."""
     return jobs.merge_landing_batches(spark, customers(spark, folder), work_path(spark, "customers"))
 
 
@@ -469,12 +541,14 @@ def _stream_of(spark, folder, name):
 
 
 def stream_bronze(spark, folder):
+    """Bronze table kept by a stream over the landed rows."""
     target, checkpoint = work_path(spark, "bronze"), work_path(spark, "bronze_checkpoint")
     streams.stream_bronze_ingest(_stream_of(spark, folder, "customer_records"), target, checkpoint)
     return spark.read.parquet(target)
 
 
 def stream_quarantine(spark, folder):
+    """Valid and rejected rows (with reasons) from a stream of landed rows."""
     clean, rejects, checkpoint = (work_path(spark, n) for n in ("clean", "rejects", "checkpoint"))
     streams.stream_quarantine(_stream_of(spark, folder, "customer_records"), clean, rejects, checkpoint)
     valid = spark.read.parquet(clean)
@@ -482,6 +556,7 @@ def stream_quarantine(spark, folder):
 
 
 def stream_upsert(spark, folder):
+    """Customer table kept current by a stream of landed rows."""
     target, checkpoint = work_path(spark, "customers"), work_path(spark, "checkpoint")
     streams.stream_customer_upsert(_stream_of(spark, folder, "customer_records"), target, checkpoint)
     from lustra.plans.versions import VersionedTable
@@ -490,6 +565,7 @@ def stream_upsert(spark, folder):
 
 
 def stream_daily(spark, folder):
+    """Daily revenue, orders and customers kept by a stream of order events."""
     target, checkpoint = work_path(spark, "daily"), work_path(spark, "checkpoint")
     streams.stream_daily_revenue(_stream_of(spark, folder, "purchases"), target, checkpoint)
     return streams.daily_revenue_table(spark, target)
