@@ -279,3 +279,30 @@ def data_quality_by_file(df: DataFrame, file_col: str = "_source_file", batch_co
         .withColumn("is_resend", F.col(quote(file_col)).contains("_resend"))
         .select(quote(file_col), batch_col, "is_resend", "row_count", "repeated_count", "rejected_count", "mean_completeness")
     )
+
+
+def redelivery_report(df: DataFrame, file_col: str = "_source_file", batch_col: str = "_batch_id") -> DataFrame:
+    """Per landed file: its batch, rows, and rows whose data columns (names not
+    starting with '_') equal a row first landed in an earlier file, files
+    ordered by (batch, file). Re-sent files and cross-file repeats show up
+    here; repeats inside the first file do not.
+
+    Rows are first counted per (content, file), so a content repeated many
+    times in a file is one row; the first file per content is a grouped
+    ``min``; the two meet in a null-safe join, which the adaptive planner
+    splits if one content spans very many files."""
+    data = [c for c in df.columns if not c.startswith("_")]
+    landing = F.struct(F.col(quote(batch_col)).alias("b"), F.col(quote(file_col)).alias("f"))
+    per_file = df.groupBy(*[F.col(quote(c)) for c in data], landing.alias("__landing")).agg(
+        F.count(F.lit(1)).alias("__n")
+    )
+    first = per_file.groupBy(*[F.col(quote(c)) for c in data]).agg(F.min("__landing").alias("__first"))
+    renamed = first.select(*[F.col(quote(c)).alias(f"__d{i}") for i, c in enumerate(data)], "__first")
+    condition = [per_file[quote(c)].eqNullSafe(renamed[f"__d{i}"]) for i, c in enumerate(data)]
+    joined = per_file.join(renamed, condition)
+    later = F.col("__landing") != F.col("__first")
+    return joined.groupBy(F.col("__landing.f").alias(file_col)).agg(
+        F.min("__landing.b").alias(batch_col),
+        F.sum("__n").cast("bigint").alias("row_count"),
+        F.sum(F.when(later, F.col("__n")).otherwise(0)).cast("bigint").alias("redelivered_count"),
+    )

@@ -98,6 +98,11 @@ def quality_by_file(spark, folder):
 
 # --- column steps ------------------------------------------------------------
 
+def redeliveries(spark, folder):
+    """Per landed file: rows repeating content first delivered in an earlier file."""
+    return quality.redelivery_report(customers(spark, folder))
+
+
 def snake_case_names(spark, folder):
     """Customer rows with snake-case column names."""
     return columns.normalize_column_names(customers(spark, folder))

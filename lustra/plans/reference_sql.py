@@ -331,3 +331,21 @@ SELECT date_trunc('day', order_ts)::TIMESTAMP AS period_start, count(*)::BIGINT
   max(date_diff('microsecond', order_ts, loaded_at) / 3600000000.0) / 24.0 AS max_delay_days
 FROM orders WHERE order_ts IS NOT NULL GROUP BY 1
 """
+
+_DATA_COLUMNS = (
+    "customer_id, email, signup_date, country, age, revenue, is_active, first_name, last_name, phone_number, "
+    "annual_spend, market_segment, loyalty_tier, purchase_count, referral_count, satisfaction_score, last_login, "
+    "profile, ssn, credit_card, ip_address, notes, fax, legacy_code"
+)
+
+REDELIVERY_REPORT = f"""
+WITH per_file AS (
+  SELECT {_DATA_COLUMNS}, _batch_id, _source_file, count(*) AS n FROM customer_records GROUP BY ALL
+), firsts AS (
+  SELECT {_DATA_COLUMNS}, min({{'b': _batch_id, 'f': _source_file}}) AS first FROM per_file GROUP BY ALL
+)
+SELECT p._source_file, min(p._batch_id) AS _batch_id, sum(p.n)::BIGINT AS row_count,
+       sum(CASE WHEN {{'b': p._batch_id, 'f': p._source_file}} <> f.first THEN p.n ELSE 0 END)::BIGINT AS redelivered_count
+FROM per_file p JOIN firsts f ON {" AND ".join(f"p.{c} IS NOT DISTINCT FROM f.{c}" for c in _DATA_COLUMNS.split(", "))}
+GROUP BY p._source_file
+"""

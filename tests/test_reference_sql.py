@@ -39,6 +39,7 @@ CASES = {
     "outliers": (catalog.outliers, sql.OUTLIERS),
     "quality_by_file": (catalog.quality_by_file, sql.QUALITY_BY_FILE),
     "late_arrivals": (catalog.late_arrivals, sql.LATE_ARRIVALS),
+    "redeliveries": (catalog.redeliveries, sql.REDELIVERY_REPORT),
 }
 
 
