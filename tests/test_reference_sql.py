@@ -51,7 +51,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, name, scale):
     folder = data_dir(scale)
