@@ -456,3 +456,17 @@ def test_clean_file_dispatches_on_suffix(spark):
     assert_same_rows(rows_of(written), rows_of(want))
     with pytest.raises(ValueError):
         files.read_file(spark, f"{base}/customers.xlsx")
+
+
+def test_layered_refresh_recovers_from_a_half_written_level(spark):
+    from lustra.plans import jobs, layers
+
+    raw = catalog.customers(spark, data_dir(SF))
+    target = work_path(spark, "layers")
+    jobs.layered_refresh(spark, raw, target, "bronze", signature="t")
+    # A stop while writing silver: a partial folder and no manifest.
+    spark.createDataFrame([(1,)], "x int").write.parquet(f"{target}/silver")
+    paths = jobs.layered_refresh(spark, raw, target, "gold", signature="t")
+    assert_same_rows(rows_of(spark.read.parquet(paths["silver"])), rows_of(layers.silver_layer(raw)))
+    assert_same_rows(rows_of(spark.read.parquet(paths["gold"])), rows_of(layers.gold_layer(raw)))
+    assert_same_rows(rows_of(spark.read.parquet(paths["bronze"])), rows_of(layers.bronze_layer(raw)))
