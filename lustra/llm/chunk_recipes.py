@@ -42,9 +42,10 @@ def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             lambda x: F.struct(F.xxhash64(x).alias("quick"), F.unhex(F.sha2(x, 256)).alias("proof")),
         ).alias("chunks"),
     )
-    read = materialized(read)
-    recipes = _recipes(read)
+    recipes = materialized(_recipes(materialized(read)))
     groups = recipes.groupBy("recipe").agg(F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("group_size"))
+    # As a table of its own it lets the join split a recipe that very many rows have.
+    groups = materialized(groups)
     return recipes.join(groups, "recipe").select(
         "doc_id",
         F.col("keep.doc_id").alias("keep_id"),

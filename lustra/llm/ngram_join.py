@@ -225,19 +225,17 @@ def _region_edges(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect what is linked, fewer than all pairs."""
     regions = materialized(sets.select("doc_id", "pivots").mapInArrow(_windows, "pivot long, doc_id long"))
     shared = sets.select("doc_id", "n_shingles", "shingles")
-    links = None
-    for turn in range(2):
-        centre = F.min_by("doc_id", F.xxhash64("doc_id", F.lit(turn))).alias("centre")
-        centres = regions.groupBy("pivot").agg(centre, F.count("*").alias("n")).where("n > 1")
-        spokes = regions.join(centres, "pivot").where("doc_id != centre").select("doc_id", "centre").distinct()
-        measured = (
-            spokes.join(shared, "doc_id")
-            .join(shared.select(F.col("doc_id").alias("centre"), F.col("n_shingles").alias("n"), F.col("shingles").alias("others")), "centre")
-            .mapInArrow(lambda batches: _linked(batches, percent), "a long, b long")
-        )
-        links = materialized(measured if links is None else links.unionByName(measured))
-        regions = _open_regions(regions, links, centres)
-    return links.unionByName(_joined_regions(regions, shared, percent))
+    centres = regions.groupBy("pivot").agg(F.min("doc_id").alias("centre"), F.count("*").alias("n")).where("n > 1")
+    centres = materialized(centres.select("pivot", "centre"))
+    regions = regions.join(centres, "pivot").where("doc_id != centre")
+    measured = (
+        regions.select("doc_id", "centre")
+        .distinct()
+        .join(shared, "doc_id")
+        .join(shared.select(F.col("doc_id").alias("centre"), F.col("n_shingles").alias("n"), F.col("shingles").alias("others")), "centre")
+    )
+    links = materialized(measured.mapInArrow(lambda batches: _linked(batches, percent), "a long, b long"))
+    return links.unionByName(_joined_regions(_open_regions(regions, links), shared, percent))
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -257,41 +255,39 @@ def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
         yield from _table(found, "a long, b long").to_batches()
 
 
-def _open_regions(regions: DataFrame, links: DataFrame, centres: DataFrame) -> DataFrame:
-    """The regions, without their centres, that still hold several components.
-    Of regions with the same documents one is enough."""
+def _open_regions(regions: DataFrame, links: DataFrame) -> DataFrame:
+    """The regions, without their centres, that still hold several components."""
     found = connected_components(links).withColumnRenamed("id", "doc_id")
-    rest = (
-        regions.drop("component")
-        .join(centres.select("pivot", "centre"), "pivot")
-        .where("doc_id != centre")
-        .join(found, "doc_id", "left")
-        .select("pivot", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    )
+    rest = regions.join(found, "doc_id", "left").select("pivot", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     rest = materialized(rest)
-    same = [F.count("*"), F.min("doc_id"), F.max("doc_id"), F.bit_xor(F.xxhash64("doc_id")), F.sum(F.xxhash64("doc_id") % 2**31)]
-    unsettled = (
-        rest.groupBy("pivot")
-        .agg(*(x.alias(f"same{i}") for i, x in enumerate(same)), F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low < high")
-        .groupBy(*(f"same{i}" for i in range(len(same))))
-        .agg(F.min("pivot").alias("pivot"))
-    )
-    return materialized(rest.join(unsettled.select("pivot"), "pivot", "left_semi"))
+    several = rest.groupBy("pivot").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("doc_id").alias("first")).where("low < high")
+    return materialized(rest.join(several.select("pivot", "first"), "pivot"))
 
 
 def _joined_regions(regions: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
-    """Joins each open region; one of more than BLOCK documents as pairs of blocks."""
-    blocks = regions.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    """Joins the open regions. Those that overlap are joined as one, so that a
+    document isn't sent to each of them, unless that makes more than BLOCK
+    documents. A region of more than BLOCK documents is joined as pairs of blocks."""
+    areas = connected_components(regions.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+    areas = materialized(areas.select(F.col("id").alias("doc_id"), F.col("component").alias("area")))
+    small = areas.groupBy("area").agg(F.count("*").alias("n")).select("area", (F.col("n") <= BLOCK).alias("small"))
+    regions = (
+        regions.join(areas, "doc_id")
+        .join(small, "area")
+        .select("area", F.when(~F.col("small"), F.col("pivot")).alias("pivot"), "doc_id", "component")
+        .distinct()
+    )
+    regions = materialized(regions)
+    blocks = regions.groupBy("area", "pivot").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).select(F.col("area").alias("in"), F.col("pivot").alias("at"), "blocks")
     mine = F.pmod(F.xxhash64("doc_id"), "blocks")
     dealt = (
-        regions.join(blocks, "pivot")
+        regions.join(blocks, (F.col("area") == F.col("in")) & F.col("pivot").eqNullSafe(F.col("at")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select("pivot", "doc_id", "component", F.least(mine, "other").alias("left"), F.greatest(mine, "other").alias("right"))
+        .select("area", "pivot", "doc_id", "component", F.least(mine, "other").alias("left"), F.greatest(mine, "other").alias("right"))
     )
     return (
         dealt.join(shared, "doc_id")
-        .groupBy("pivot", "left", "right")
+        .groupBy("area", "pivot", "left", "right")
         .applyInArrow(lambda table: _join_region(table, percent), "a long, b long")
     )
 

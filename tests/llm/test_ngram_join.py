@@ -2,8 +2,10 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from lustra.llm import ngram_join
 from lustra.llm.components import connected_components
 from lustra.llm.ngram_join import document_components, jaccard_components
 from tests.conftest import data_dir
@@ -51,7 +53,9 @@ def test_landed_documents_match_all_pairs(spark):
     assert len({c for _, c in want.values()}) < len(want)
 
 
-def test_large_groups_of_near_copies_and_a_passage_that_most_documents_share(spark):
+@pytest.mark.parametrize("block", [3000, 20])
+def test_large_groups_of_near_copies_and_a_passage_that_most_documents_share(spark, block, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK", block)
     rng = random.Random(5)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
     base, passage = [word() for _ in range(120)], " ".join(word() for _ in range(60))
