@@ -32,7 +32,10 @@ CLASSES = 1 + WORDS + ENDINGS
 #: Words whose counts every task knows; the counts of others are joined.
 COUNTED = 65_536
 SIZE = 24
-NOISE = 10
+#: Noise words that a step of training compares its tokens with.
+NOISE = 256
+#: Tokens of a step.
+STEP = 256
 ROUNDS = 3
 #: One in so many tokens is trained on, in every text.
 EVERY = 12
@@ -98,38 +101,37 @@ def fresh(shares: np.ndarray, seed: int = 11) -> dict[str, np.ndarray]:
     return {"first": vectors[0], "second": vectors[1], "next": vectors[2], "bias": np.log(shares).astype(np.float32)}
 
 
-def improve(model: dict, before: np.ndarray, last: np.ndarray, now: np.ndarray, shares: np.ndarray, rate: float, seed: int) -> dict:
-    """Noise-contrastive steps over tokens (``now``) with their contexts."""
+def _add(total: np.ndarray, squares: np.ndarray, rows: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+    """A step along the summed gradient of each row, shorter the more it has moved (Adagrad by row)."""
+    order = np.argsort(rows, kind="stable")
+    starts = np.flatnonzero(np.diff(rows[order], prepend=-1))
+    places, summed = rows[order][starts], np.add.reduceat(gradient[order], starts)
+    squares[places] += (summed**2).mean(1)
+    total[places] -= rate / np.sqrt(squares[places])[:, None] * summed
+
+
+def improve(model: dict, contexts: np.ndarray, shares: np.ndarray, rate: float, seed: int) -> dict:
+    """Noise-contrastive steps over rows of two context classes and the next one.
+    The rows of a step share its noise, so that all scores are one matrix product."""
     rng = np.random.default_rng(seed)
-    model = {k: v.copy() for k, v in model.items()}
-    squares = {k: np.full(len(v), 1e-2, np.float32) for k, v in model.items()}
-    edges = np.cumsum(shares)
-    order = rng.permutation(len(now))
-    for some in np.array_split(order, max(len(order) // 512, 1)):
+    first, second, after = (model[k].copy() for k in ("first", "second", "next"))
+    # The bias goes along as one more dimension, which is 1 in every context.
+    after = np.column_stack([after, model["bias"]])
+    squares = np.full((3, CLASSES), 1e-2, np.float32)
+    edges, log_noise = np.cumsum(shares), np.log(NOISE * shares).astype(np.float32)
+    for some in np.array_split(contexts[rng.permutation(len(contexts))], len(contexts) // STEP + 1):
         if not len(some):
             continue
-        noise = np.minimum(np.searchsorted(edges, rng.random((len(some), NOISE))), CLASSES - 1)
-        told = np.column_stack([now[some], noise])
-        context = model["first"][before[some]] + model["second"][last[some]]
-        vectors = model["next"][told]
-        margin = np.einsum("bd,bkd->bk", context, vectors) + model["bias"][told] - np.log(NOISE * shares[told])
-        wrong = 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
-        wrong[:, 0] -= 1
-        wrong = wrong.astype(np.float32)
-        for_context = np.einsum("bk,bkd->bd", wrong, vectors)
-        for key, rows, gradient in (
-            ("next", told.ravel(), (wrong[:, :, None] * context[:, None]).reshape(-1, SIZE)),
-            ("bias", told.ravel(), wrong.ravel()),
-            ("first", before[some], for_context),
-            ("second", last[some], for_context),
-        ):
-            places, at = np.unique(rows, return_inverse=True)
-            total = np.zeros((len(places), *gradient.shape[1:]), np.float32)
-            np.add.at(total, at, gradient)
-            squares[key][places] += (total**2).reshape(len(places), -1).mean(1)
-            scale = rate / np.sqrt(squares[key][places])
-            model[key][places] -= total * (scale[:, None] if total.ndim > 1 else scale)
-    return model
+        before, last, now = some.T
+        noise = np.minimum(np.searchsorted(edges, rng.random(NOISE)), CLASSES - 1)
+        context = np.column_stack([first[before] + second[last], np.ones(len(some), np.float32)])
+        real = 1 / (1 + np.exp(np.clip((context * after[now]).sum(1) - log_noise[now], -30, 30)))
+        false = 1 / (1 + np.exp(-np.clip(context @ after[noise].T - log_noise[noise], -30, 30)))
+        for_context = (false @ after[noise] - real[:, None] * after[now])[:, :-1]
+        _add(after, squares[2], np.concatenate([now, noise]), np.concatenate([-real[:, None] * context, false.T @ context]), rate)
+        _add(first, squares[0], before, for_context, rate)
+        _add(second, squares[1], last, for_context, rate)
+    return {"first": first, "second": second, "next": after[:, :-1], "bias": after[:, -1]}
 
 
 @lru_cache(maxsize=1)
@@ -157,24 +159,32 @@ def log_chances(model: bytes, sequence: np.ndarray) -> np.ndarray:
 
 def _trained(train: DataFrame, vocabulary, shares: np.ndarray) -> dict:
     """Rounds of training in all tasks, each round from the average of the last."""
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = vocabulary.value
+        for batch in texts.chunks(batches):
+            found: list[list[np.ndarray]] = [[] for _ in range(ROUNDS)]
+            for i, text in enumerate(batch["text"].to_pylist()):
+                words, keys = _words(text)
+                sequence = np.concatenate([[0, 0], known.sequence(words, known.find(keys)[2])])
+                places = np.lib.stride_tricks.sliding_window_view(sequence, 3)
+                for turn, mine in enumerate(found):
+                    mine.append(places[(i * 5 + turn) % EVERY :: EVERY].astype(np.int16))
+            rows = [np.concatenate(x).tobytes() for x in found]
+            yield pa.record_batch({"turn": np.arange(ROUNDS), "contexts": pa.array(rows, pa.binary())})
+
+    samples = materialized(train.mapInArrow(sample, "turn long, contexts binary"))
     model = fresh(shares)
     for turn in range(ROUNDS):
         start = train.sparkSession.sparkContext.broadcast(model)
 
         def learn(batches: Iterator[pa.RecordBatch], turn=turn, start=start) -> Iterator[pa.RecordBatch]:
-            now, known, seen = start.value, vocabulary.value, 0
-            for batch in texts.chunks(batches):
-                before, last, after = [], [], []
-                for i, text in enumerate(batch["text"].to_pylist()):
-                    words, keys = _words(text)
-                    sequence = np.concatenate([[0, 0], known.sequence(words, known.find(keys)[2])])
-                    at = np.arange((i * 5 + turn) % EVERY, len(sequence) - 2, EVERY)
-                    before.append(sequence[at])
-                    last.append(sequence[at + 1])
-                    after.append(sequence[at + 2])
-                before, last, after = map(np.concatenate, (before, last, after))
-                now = improve(now, before, last, after, shares, 0.1 / (1 + turn), turn)
-                seen += len(after)
+            now, seen = start.value, 0
+            for batch in batches:
+                for x in batch["contexts"].to_pylist():
+                    contexts = np.frombuffer(x, np.int16).reshape(-1, 3).astype(np.int64)
+                    now = improve(now, contexts, shares, 0.1 / (1 + turn), turn)
+                    seen += len(contexts)
             rows = np.frombuffer(packed(now), np.float32).reshape(CLASSES, -1)
             yield pa.record_batch({
                 "class": np.arange(CLASSES),
@@ -183,7 +193,8 @@ def _trained(train: DataFrame, vocabulary, shares: np.ndarray) -> dict:
             })
 
         means = (
-            train.mapInArrow(learn, "class long, seen double, weights binary")
+            samples.where(F.col("turn") == turn)
+            .mapInArrow(learn, "class long, seen double, weights binary")
             .withColumn("part", F.col("class") % 32)
             .groupBy("part")
             .applyInArrow(_mean, "class long, weights binary")
@@ -194,6 +205,21 @@ def _trained(train: DataFrame, vocabulary, shares: np.ndarray) -> dict:
     return model
 
 
+def _common(counts: DataFrame) -> list[tuple[int, int]]:
+    """The most frequent words, COUNTED at most, with their counts. The least count is read
+    from how many words have counts of each size (16 steps for each doubling)."""
+    size = F.floor(16 * F.log2("n"))
+    least, so_far = None, 0
+    for r in sorted(counts.groupBy(size.alias("level")).count().collect(), key=lambda r: -r.level):
+        so_far += r["count"]
+        if so_far > COUNTED:
+            break
+        least = r.level
+    if least is None:
+        return []
+    return sorted(((r.word, r.n) for r in counts.where(size >= least).select("word", "n").collect()), key=lambda x: (-x[1], x[0]))
+
+
 def _mean(table: pa.Table) -> pa.Table:
     classes, seen = table["class"].to_numpy(), table["seen"].to_numpy() + 1e-9
     weights = np.array([np.frombuffer(x, np.float32) for x in table["weights"].to_pylist()])
@@ -215,7 +241,7 @@ def scored(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     train = read.where("not held_out").select("text")
     counts = train.mapInArrow(_counts, "word long, ending long, n long").groupBy("word", "ending").agg(F.sum("n").alias("n"))
     counts = materialized(counts)
-    common = [tuple(r) for r in counts.select("word", "n").orderBy(F.desc("n"), "word").limit(COUNTED).collect()]
+    common = _common(counts)
     vocabulary = Vocabulary(common)
     ends = train.count()
     # Words and tokens of each class, the frequent words aside.
