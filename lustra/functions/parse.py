@@ -90,7 +90,7 @@ def parse_currency(c: str | Column) -> Column:
     digits, '.' and '-' is deleted and the rest read as a decimal number."""
     text = F.lower(strip(col_of(c)))
     negative = text.startswith("(") & text.endswith(")")
-    body = F.regexp_replace(text, r"^[()]+|[()]+$", "")
+    body = F.when(negative, text.substr(F.lit(2), F.length(text) - 2)).otherwise(text)
     suffix = F.regexp_extract(body, r"(?<!\p{L})([kmb])$", 1)
     multiplier = (
         F.when(suffix == "k", F.lit(1e3))

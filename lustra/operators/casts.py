@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from lustra.functions.parse import parse_boolean, parse_date, parse_instant, to_number
 from lustra.functions.text import nan_to_null, quote, strip
+from lustra.operators import json_columns
 from lustra.operators.text import _rewrite, string_columns
 
 # The declared customer schema: column -> kind.
@@ -69,7 +70,9 @@ def _integer_rewrite(df: DataFrame, columns: list[str], as_double=None):
             *[F.max(needs_double(numbers[c]).cast("int")).alias(f"f{i}") for i, c in enumerate(columns)]
         ).first()
         as_double = {c for i, c in enumerate(columns) if flags[f"f{i}"] == 1}
-    return {c: numbers[c] if c in as_double else numbers[c].try_cast("bigint") for c in columns}
+    # Whole numbers in text are read as such: a double holds them exactly only up to 2^53.
+    whole = {c: strip(c).try_cast("bigint") if isinstance(df.schema[c].dataType, T.StringType) else F.lit(None) for c in columns}
+    return {c: numbers[c] if c in as_double else F.coalesce(whole[c], numbers[c].try_cast("bigint")) for c in columns}
 
 
 def integer_targets(df: DataFrame, declared: dict | None = None) -> list[str]:
@@ -135,227 +138,10 @@ def detect_json_columns(df: DataFrame) -> list[str]:
     return [c for i, c in enumerate(cols) if row[f"j{i}"] == 1]
 
 
-def _generated_name(part: str) -> str:
-    return str(part).strip().lower().replace(".", "_").replace(" ", "_")
-
-
-# Upper bound on distinct leaf paths discovered per JSON column, so the schema
-# the driver builds stays small however varied the documents are.
-MAX_JSON_PATHS = 4096
-
-
-def _json_leaf_paths(df: DataFrame, column: str, max_depth: int = 16):
-    """Distinct leaf paths of the JSON objects in ``column``, with their value
-    types and first appearance (row order, then key order in the text).
-
-    Runs as Spark jobs: each level explodes the objects of the level above into
-    (key, value) pairs, and one aggregate per level reduces them to paths."""
-    order = F.monotonically_increasing_id()
-    text = strip(column)
-    # Malformed text and non-objects parse to a null map and explode to nothing.
-    level = df.select(order.alias("__row"), text.alias("__text")).where(
-        F.col("__text").startswith("{")
-    ).select(
-        "__row",
-        F.array().cast("array<string>").alias("__path"),
-        F.array().cast("array<int>").alias("__pos"),
-        "__text",
-    )
-    leaves = []
-    for _ in range(max_depth):
-        pairs = level.select(
-            "__row",
-            "__path",
-            "__pos",
-            F.posexplode(
-                F.arrays_zip(
-                    F.map_keys(F.from_json("__text", "map<string,string>")).alias("k"),
-                    F.map_values(F.from_json("__text", "map<string,string>")).alias("t"),
-                    F.map_values(F.from_json("__text", "map<string,variant>")).alias("v"),
-                )
-            ).alias("__p", "__e"),
-        ).select(
-            "__row",
-            F.concat("__path", F.array(F.col("__e.k"))).alias("__path"),
-            F.concat("__pos", F.array(F.col("__p"))).alias("__pos"),
-            F.col("__e.t").alias("__text"),
-            F.expr("schema_of_variant(__e.v)").startswith("OBJECT").alias("__object"),
-            F.expr("schema_of_variant(__e.v)").alias("__type"),
-        )
-        # One job per nesting level: the leaf paths found at this level, and
-        # whether any value here is an object to descend into.
-        summary = (
-            pairs.groupBy("__path", "__object")
-            .agg(F.min(F.struct("__row", "__pos")).alias("__first"), F.collect_set("__type").alias("__types"))
-            .limit(MAX_JSON_PATHS + 1)
-            .collect()
-        )
-        leaves.append([r for r in summary if not r["__object"]])
-        if not any(r["__object"] for r in summary):
-            break
-        level = pairs.where("__object").select("__row", "__path", "__pos", "__text")
-    found = [r for rows in leaves for r in rows]
-    if len(found) > MAX_JSON_PATHS:
-        raise ValueError(f"{column} holds more than {MAX_JSON_PATHS} distinct JSON paths")
-    return found
-
-
-def _leaf_type(types: list[str]) -> T.DataType:
-    kinds = {t for t in types if t not in ("NULL", "VOID")}
-    if not kinds:
-        return T.StringType()
-    if kinds == {"BOOLEAN"}:
-        return T.BooleanType()
-    if kinds == {"STRING"}:
-        return T.StringType()
-    integral = {"TINYINT", "SMALLINT", "INT", "BIGINT"}
-    if kinds <= integral:
-        return T.LongType()
-    if all(k in integral or k in ("DOUBLE", "FLOAT") or k.startswith("DECIMAL") for k in kinds):
-        return T.DoubleType()
-    if all(k.startswith("ARRAY") for k in kinds):
-        elements = {k[len("ARRAY<") : -1] for k in kinds}
-        inner = _leaf_type(sorted(elements))
-        return T.ArrayType(inner if not isinstance(inner, T.StructType) else T.StringType())
-    return T.StringType()
-
-
-def _is_mixed(types: list[str]) -> bool:
-    """True when a leaf holds values of more than one JSON kind."""
-    kinds = {t for t in types if t not in ("NULL", "VOID")}
-    return isinstance(_leaf_type(types), T.StringType) and bool(kinds) and kinds != {"STRING"}
-
-
-def _order_leaves(found):
-    """Order paths as a flattening reader would create them: sibling keys that
-    normalise to one name sit together, groups in order of first appearance,
-    and inside a group by original text."""
-    entries = []
-    for r in found:
-        path = list(r["__path"])
-        first = (r["__first"]["__row"], list(r["__first"]["__pos"]))
-        entries.append((path, first, r["__types"]))
-    group_first: dict[tuple, tuple] = {}
-    for path, first, _ in entries:
-        for depth in range(1, len(path) + 1):
-            key = (tuple(path[: depth - 1]), _generated_name(path[depth - 1]))
-            mark = (first[0], first[1][:depth])
-            if key not in group_first or mark < group_first[key]:
-                group_first[key] = mark
-
-    def sort_key(entry):
-        path = entry[0]
-        return [
-            (group_first[(tuple(path[:d]), _generated_name(path[d]))], path[d]) for d in range(len(path))
-        ]
-
-    return sorted(entries, key=sort_key)
-
-
-def _schema_for(paths: list[list[str]], types: list[T.DataType]) -> T.StructType:
-    tree: dict = {}
-    for path, dtype in zip(paths, types):
-        node = tree
-        for part in path[:-1]:
-            node = node.setdefault(part, {})
-            if not isinstance(node, dict):
-                break
-        else:
-            node[path[-1]] = dtype
-
-    def build(node):
-        return T.StructType(
-            [T.StructField(k, build(v) if isinstance(v, dict) else v) for k, v in node.items()]
-        )
-
-    return build(tree)
-
-
-def _renamed(dtype: T.DataType, counter: list) -> tuple[T.DataType, dict]:
-    """Same shape with unique field names f0, f1, ... (JSON keys such as
-    'Address' and 'address' would be ambiguous to a case-insensitive resolver)."""
-    if not isinstance(dtype, T.StructType):
-        return dtype, {}
-    fields = []
-    mapping = {}
-    for f in dtype.fields:
-        name = f"f{counter[0]}"
-        counter[0] += 1
-        inner, sub = _renamed(f.dataType, counter)
-        fields.append(T.StructField(name, inner))
-        mapping[f.name] = (name, sub)
-    return T.StructType(fields), mapping
-
-
-def parse_nested_json_columns(df: DataFrame, columns=None, schema: dict | None = None) -> DataFrame:
-    """Flatten JSON objects into ``<column>_<path>`` columns.
-
-    Paths and types are discovered with Spark jobs over all rows (or given in
-    ``schema`` as {column: [(path list, DataType), ...]} to skip discovery).
-    Each row is parsed once with ``from_json``. Non-objects, malformed text and
-    nulls give nulls; arrays stay whole; the source column stays."""
+def parse_nested_json_columns(df: DataFrame, columns=None) -> DataFrame:
+    """Flatten the JSON objects of ``columns`` (by default of all columns that hold
+    any) into ``<column>_<path>`` columns."""
     columns = detect_json_columns(df) if columns is None else [c for c in columns if c in df.columns]
-    out = df
     for column in columns:
-        if schema and column in schema:
-            leaves = [(list(p), t) for p, t in schema[column]]
-            mixed = [False] * len(leaves)
-        else:
-            ordered = _order_leaves(_json_leaf_paths(out, column))
-            leaves = [(path, _leaf_type(types)) for path, _, types in ordered]
-            mixed = [_is_mixed(types) for _, _, types in ordered]
-        if not leaves:
-            continue
-        struct = _schema_for([p for p, _ in leaves], [t for _, t in leaves])
-        renamed, mapping = _renamed(struct, [0])
-        base = [_generated_name(column) + "_" + "_".join(_generated_name(p) for p in path) for path, _ in leaves]
-        # Colliding names: sorted by original path text, later ones get _2, _3.
-        order = sorted(range(len(leaves)), key=lambda i: (base[i], "\x00".join(leaves[i][0])))
-        final = [None] * len(leaves)
-        taken = set(out.columns)
-        counts: dict[str, int] = {}
-        for i in order:
-            name = base[i]
-            if name in counts or name in taken:
-                n = counts.get(name, 1) + 1
-                while f"{name}_{n}" in taken:
-                    n += 1
-                counts[name] = n
-                final[i] = f"{name}_{n}"
-            else:
-                counts[name] = 1
-                final[i] = name
-            taken.add(final[i])
-        text = strip(column)
-        parsed = F.when(text.startswith("{"), F.from_json(text, struct).cast(renamed))
-        tmp = "__json_" + str(abs(hash(column)))
-        out = out.withColumn(tmp, parsed)
-        # Leaves holding several kinds of value give each value's JSON text:
-        # strings JSON-quoted (from a variant parse), other values as written.
-        tmp_var = tmp + "_v"
-        if any(mixed):
-            var_struct = _schema_for(
-                [p for (p, _), m in zip(leaves, mixed) if m], [T.VariantType() for m in mixed if m]
-            )
-            var_renamed, var_mapping = _renamed(var_struct, [0])
-            out = out.withColumn(tmp_var, F.when(text.startswith("{"), F.from_json(text, var_struct).cast(var_renamed)))
-        new_cols = []
-        for (path, _), name, is_mixed in zip(leaves, final, mixed):
-            ref = F.col(tmp)
-            node = mapping
-            for part in path:
-                field, node = node[part]
-                ref = ref.getField(field)
-            if is_mixed:
-                var = F.col(tmp_var)
-                node = var_mapping
-                for part in path:
-                    field, node = node[part]
-                    var = var.getField(field)
-                is_text = F.schema_of_variant(var) == "STRING"
-                ref = F.when(var.isNull() | F.is_variant_null(var), F.lit(None).cast("string")).when(
-                    is_text, F.to_json(var)
-                ).otherwise(ref)
-            new_cols.append(ref.alias(name))
-        out = out.select(*[F.col(quote(c)) for c in out.columns if c not in (tmp, tmp_var)], *new_cols)
-    return out
+        df = json_columns.flatten(df, column)
+    return df

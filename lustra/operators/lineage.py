@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,16 +35,11 @@ def dense_row_numbers(df: DataFrame, order_by, name: str = "_row_number") -> Dat
     tagged = df.orderBy(*order).withColumn("__pid", F.spark_partition_id()).persist()
     ordered = tagged.checkpoint(eager=True)
     tagged.unpersist()
-    sizes = sorted((r["__pid"], r["count"]) for r in ordered.groupBy("__pid").count().collect())
-    offsets, total = {}, 0
-    for pid, count in sizes:
-        offsets[pid] = total
-        total += count
-    offset_map = F.create_map(*[F.lit(x) for kv in offsets.items() for x in kv]) if offsets else None
+    sizes = {r["__pid"]: r["count"] for r in ordered.groupBy("__pid").count().collect()}
+    before = list(accumulate((sizes.get(i, 0) for i in range(max(sizes, default=-1))), initial=0))
     position = F.monotonically_increasing_id() - (F.col("__pid").cast("long") * F.lit(1 << 33))
-    if offset_map is None:
-        return ordered.drop("__pid").withColumn(name, F.lit(None).cast("long"))
-    numbered = ordered.withColumn(name, F.element_at(offset_map, F.col("__pid")) + position + 1)
+    offset = F.array(*map(F.lit, before)).getItem(F.col("__pid")).cast("long")
+    numbered = ordered.withColumn(name, offset + position + 1)
     return numbered.drop("__pid")
 
 
@@ -54,14 +50,16 @@ def add_ingestion_metadata(
     source_file: str | None = None,
     order_by=None,
 ) -> DataFrame:
-    """Add _source_file (kept when present), _source_system, one _ingested_at per
+    """Add _source_file (kept when present, else the file read), _source_system, one _ingested_at per
     run, a dense 1-based _row_number in landing order, and _row_hash."""
     as_of = as_of or datetime.now(timezone.utc)
     if as_of.tzinfo is None:
         as_of = as_of.replace(tzinfo=timezone.utc)
     out = df
     if "_source_file" not in out.columns:
-        out = out.withColumn("_source_file", F.lit(source_file or "in_memory"))
+        read_from = F.input_file_name()
+        known = F.lit(source_file) if source_file else F.when(read_from != "", read_from).otherwise("in_memory")
+        out = out.withColumn("_source_file", known)
     out = out.withColumn("_source_system", F.lit(source_system))
     out = out.withColumn("_ingested_at", F.lit(as_of).cast("timestamp"))
     order = order_by if order_by is not None else [c for c in LANDING_ORDER if c in out.columns]

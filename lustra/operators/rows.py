@@ -47,10 +47,12 @@ def drop_duplicates(df: DataFrame, subset=None, order_by=None) -> DataFrame:
     order = _order_columns(df, order_by)
     if set(subset) == set(df.columns):
         return df.distinct()
-    rank = [F.col(quote(c)).alias(f"o{i}") for i, c in enumerate(order)]
-    keys = [F.col(quote(c)) for c in subset]
-    out = _first_per_group(df, keys, rank)
-    return out
+    # The keys come back from the grouping, so only the other columns are carried along.
+    rest = {c: f"r{i}" for i, c in enumerate(df.columns) if c not in subset}
+    rank = F.struct(*[F.col(quote(c)).alias(f"o{i}") for i, c in enumerate(order)]) if order else F.lit(0)
+    first = F.min_by(F.struct(*[F.col(quote(c)).alias(name) for c, name in rest.items()]), rank)
+    found = df.groupBy(*[F.col(quote(c)) for c in subset]).agg(first.alias("__first"))
+    return found.select(*[F.col("__first")[rest[c]].alias(c) if c in rest else F.col(quote(c)) for c in df.columns])
 
 
 def resolve_fuzzy_duplicates(df: DataFrame, key_groups=(("customer_id",), ("email",)), order_by=None) -> DataFrame:

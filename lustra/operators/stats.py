@@ -1,26 +1,20 @@
-"""Exact column statistics that stay bounded in memory at any scale.
+"""Column statistics that are exact and bounded in memory at any scale.
 
-Spark's exact ``percentile`` keeps every distinct value of a column in one
-aggregation buffer. That is safe only for a bounded number of values, so it
-is used behind a size check; larger columns take a two-step route: an
-approximate sketch brackets the wanted ranks, and only values inside the
-bracket are ranked exactly."""
+Quantiles are read from counts of equal values. The counts are sorted by range over
+all tasks, and the driver sees only how many values each part holds; the
+wanted value is then found inside the one part that has its rank. Ties are one
+row however many there are."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lustra.functions.text import quote
-from lustra.session import run_concurrently
-
-# Columns with at most this many values use Spark's exact percentile directly.
-EXACT_BUFFER_LIMIT = 2_000_000
-# Sketch accuracy for the bracketing route (relative rank error 1/accuracy).
-SKETCH_ACCURACY = 1_000_000
+from lustra.session import materialized
 
 
 def clean_values(c: str, dtype: T.DataType):
@@ -31,100 +25,42 @@ def clean_values(c: str, dtype: T.DataType):
     return x
 
 
-def _interpolate(lo: float, hi: float, frac: float) -> float:
-    return lo + (hi - lo) * frac if frac else lo
-
-
 def exact_quantiles(df: DataFrame, columns: list[str], qs: list[float], counts: dict | None = None) -> dict[str, list]:
     """Linearly interpolated quantiles (position q*(n-1)) of each column's
     non-null, non-NaN values; None for a column without values.
 
-    ``counts`` ({column: value count}) saves the counting pass when known."""
+    ``counts`` is not needed and accepted for callers that know it."""
     if not columns:
         return {}
     types = {f.name: f.dataType for f in df.schema.fields}
-    vals = {c: clean_values(c, types[c]) for c in columns}
-    if counts is None:
-        row = df.agg(*[F.count(vals[c]).alias(f"n{i}") for i, c in enumerate(columns)]).first()
-        counts = {f"n{i}": row[f"n{i}"] for i in range(len(columns))}
-    else:
-        counts = {f"n{i}": counts[c] for i, c in enumerate(columns)}
-    small = [c for i, c in enumerate(columns) if counts[f"n{i}"] <= EXACT_BUFFER_LIMIT]
-    large = [c for c in columns if c not in small]
-    result: dict[str, list] = {}
-    if small:
-        row = df.agg(
-            *[F.percentile(vals[c], F.lit(list(qs))).alias(f"p{i}") for i, c in enumerate(small)]
-        ).first()
-        for i, c in enumerate(small):
-            got = row[f"p{i}"]
-            result[c] = list(got) if got is not None else [None] * len(qs)
-    if large:
-        sizes = {c: counts[f"n{columns.index(c)}"] for c in large}
-        result.update(_bracketed_quantiles(df, {c: vals[c] for c in large}, sizes, qs))
-    return result
-
-
-def _bracketed_quantiles(df: DataFrame, vals: dict, counts: dict, qs: list[float]) -> dict[str, list]:
-    """Exact interpolated quantiles of large columns in a bounded number of jobs.
-
-    1. One aggregate takes sketch quantiles just below and above every wanted
-       rank, for all columns at once (relative rank error 1/SKETCH_ACCURACY).
-    2. One aggregate counts, per column and quantile, the values below the
-       bracket and inside it.
-    3. Only values inside a bracket (about 8n/SKETCH_ACCURACY of them) are
-       sorted to read the two values around the exact rank; these small jobs
-       run side by side.
-    If a bracket misses its rank (the sketch bound failed), that quantile
-    falls back to ranking the whole column."""
-    eps = 4.0 / SKETCH_ACCURACY
-    plan = {}
-    for c, n in counts.items():
-        for q in qs:
-            if n == 0:
-                continue
-            pos = q * (n - 1)
-            rank = int(math.floor(pos))
-            target = rank / max(n - 1, 1)
-            plan[(c, q)] = (n, pos, rank, max(0.0, target - eps), min(1.0, target + eps))
-    if not plan:
-        return {c: [None] * len(qs) for c in counts}
-    keys = list(plan)
-    sketch = df.agg(
-        *[
-            F.percentile_approx(vals[c], F.lit([plan[(c, q)][3], plan[(c, q)][4]]), SKETCH_ACCURACY).alias(f"b{i}")
-            for i, (c, q) in enumerate(keys)
-        ]
-    ).first()
-    bounds = {k: sketch[f"b{i}"] for i, k in enumerate(keys)}
-    sizes = df.agg(
-        *[
-            e
-            for i, k in enumerate(keys)
-            for e in (
-                F.count_if(vals[k[0]] < F.lit(bounds[k][0])).alias(f"below{i}"),
-                F.count_if((vals[k[0]] >= F.lit(bounds[k][0])) & (vals[k[0]] <= F.lit(bounds[k][1]))).alias(f"inside{i}"),
-            )
-        ]
-    ).first()
-
-    def read(i, key):
-        n, pos, rank, _, _ = plan[key]
-        lo, hi = bounds[key]
-        below, inside = sizes[f"below{i}"], sizes[f"inside{i}"]
-        last = min(rank + 1, n - 1)
-        values = df.select(vals[key[0]].alias("v")).where("v is not null")
-        if below <= rank and last < below + inside:
-            values = values.where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
-            offset = rank - below
-        else:
-            offset = rank
-        got = [r["v"] for r in values.orderBy("v").offset(offset).limit(last - rank + 1).collect()]
-        return _interpolate(got[0], got[-1], pos - rank)
-
-    values = run_concurrently(*[(lambda i=i, k=k: read(i, k)) for i, k in enumerate(keys)])
-    found = dict(zip(keys, values))
-    return {c: [found.get((c, q)) for q in qs] for c in counts}
+    values = F.array(*(F.struct(F.lit(i).alias("column"), clean_values(c, types[c]).alias("value")) for i, c in enumerate(columns)))
+    tallied = df.select(F.inline(values)).where("value is not null").groupBy("column", "value").count()
+    tallied = materialized(tallied.repartitionByRange("column", "value").withColumn("part", F.spark_partition_id()))
+    parts = tallied.groupBy("column", "part").agg(F.sum("count").alias("n")).orderBy("column", "part").collect()
+    wanted = []
+    sizes = [sum(r["n"] for r in parts if r["column"] == i) for i in range(len(columns))]
+    for i, n in enumerate(sizes):
+        for rank in sorted({r for q in qs if n for r in (math.floor(q * (n - 1)), math.ceil(q * (n - 1)))}):
+            before = 0
+            for r in (r for r in parts if r["column"] == i):
+                if rank < before + r["n"]:
+                    wanted.append((i, r["part"], rank, rank - before))
+                    break
+                before += r["n"]
+    if not wanted:
+        return {c: [None] * len(qs) for c in columns}
+    asked = df.sparkSession.createDataFrame(wanted, "column int, part int, rank long, inside long")
+    up_to = F.sum("count").over(Window.partitionBy("column", "part").orderBy("value"))
+    some = tallied.join(F.broadcast(asked.select("column", "part").distinct()), ["column", "part"]).withColumn("up_to", up_to)
+    rows = some.join(F.broadcast(asked), ["column", "part"]).where("up_to > inside").groupBy("column", "rank").agg(F.min("value").alias("value"))
+    found = {(r["column"], r["rank"]): r["value"] for r in rows.collect()}
+
+    def quantile(i: int, q: float) -> float | None:
+        at = q * (sizes[i] - 1)
+        low, high = found.get((i, math.floor(at))), found.get((i, math.ceil(at)))
+        return None if low is None else low if low == high else low + (high - low) * (at - math.floor(at))
+
+    return {c: [quantile(i, q) for q in qs] for i, c in enumerate(columns)}
 
 
 def moments(df: DataFrame, columns: list[str]) -> dict[str, dict]:

@@ -13,9 +13,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lustra.functions.parse import parse_date
 from lustra.operators import casts, columns, features, identity, lineage, numeric, orders, quality, rows, text
 from lustra.plans import jobs, layers
-from lustra.plans.steps import AS_OF, cast_with_statistics, checkpointed, filled_value_count
+from lustra.plans.steps import AS_OF, cast_with_statistics, checkpointed, cleaning_steps, filled_value_count
 from lustra.session import work_path
 from lustra.sources import files
 from lustra.streaming import jobs as streams
@@ -313,8 +314,8 @@ def high_value_by_country_age(spark, folder):
     df = columns.normalize_column_names(customers(spark, folder))
     df = text.strip_string_columns(df)
     # Later steps each take statistics of the table; they read the deduplicated
-    # table from the checkpoint instead of recomputing the deduplication.
-    df = checkpointed(rows.drop_duplicates(df))
+    # columns from the checkpoint instead of recomputing the deduplication.
+    df = checkpointed(rows.drop_duplicates(df).select("country", "age", "revenue"))
     # One pass gathers the cast decision, clipping moments and missing counts.
     df, statistics = cast_with_statistics(df)
     df = numeric.clip_outliers(df, None, 3.0, stats=statistics["moments"])
@@ -409,10 +410,28 @@ def audit(spark, folder):
 
 def clean_purchases(spark, folder):
     """The default cleaning steps on the order table, validation skipped."""
-    out, _, _ = jobs.clean_table(purchases(spark, folder), skip_validation=True, as_of=AS_OF, measure=False)
+    out, result, _ = jobs.clean_table(purchases(spark, folder), skip_validation=True, as_of=AS_OF, measure=False)
+    result.require_success()
     return out
 
 
+def failed_run_audit(spark, folder):
+    """Audit of a default run that also insists on readable signup dates: it
+    stops at the first cell that would be lost, and the row names step and error."""
+
+    def strict_signup_dates(df):
+        lost = df.where(F.col("signup_date").isNotNull() & parse_date("signup_date").isNull()).count()
+        if lost:
+            raise ValueError(f"{lost} signup dates can't be read")
+        return df
+
+    steps = cleaning_steps(AS_OF)
+    steps.insert([name for name, _ in steps].index("cast_column_types"), ("strict_signup_dates", strict_signup_dates))
+    _, result, _ = jobs.clean_table(customers(spark, folder), cleaning=steps, as_of=AS_OF)
+    audit = jobs.audit_frame(spark, result).withColumn("failed_step", F.lit(result.failed_step).cast("string"))
+    return audit.select("rows_in", "cols_in", "rows_out", "cols_out", "steps", "failed_step", "validation_passed", "errors")
+
+
 def clean_customer_file(spark, folder):
     """The customer file read by suffix, cleaned, written and read back."""
     source = f"{folder.rstrip('/')}/customer_records.parquet"
@@ -425,7 +444,7 @@ def clean_customer_file(spark, folder):
 def refreshed_layers(spark, folder):
     """Bronze, silver and gold written as tables (resumable); the gold table."""
     target = work_path(spark, "layers")
-    paths = jobs.layered_refresh(spark, customers(spark, folder), target, "gold", signature=folder, as_of=AS_OF)
+    paths = jobs.layered_refresh(spark, customers(spark, folder), target, "gold", as_of=AS_OF)
     return spark.read.parquet(paths["gold"])
 
 
@@ -444,9 +463,10 @@ def custom_steps(spark, folder):
         ("add_missingness_flags", numeric.add_missingness_flags),
         ("normalise_country_code", text.normalise_country_code),
     ]
-    out, _, _ = jobs.clean_table(
+    out, result, _ = jobs.clean_table(
         customers(spark, folder), cleaning=cleaning, enrichment=enrichment, as_of=AS_OF, measure=False
     )
+    result.require_success()
     return out
 
 
@@ -512,7 +532,8 @@ def extended_gold(spark, folder):
     seg = orders.customer_segments(orders.rfm_metrics(raw, buys, AS_OF)).withColumnRenamed("customer_id", "__key")
     coh = features.cohort_features(raw, AS_OF).withColumnRenamed("customer_id", "__key")
     flags = [c for c in gold_table.columns if c.endswith("_was_missing")]
-    score = F.lit(1.0) - sum(F.col(c).cast("double") for c in flags) / F.lit(max(1, len(flags)))
+    data = [c for c in silver_table.columns if not c.startswith("_") and c not in flags]
+    score = F.lit(1.0) - sum((F.col(c).cast("double") for c in flags), F.lit(0.0)) / F.lit(max(1, len(data)))
     keys = [
         F.sha2(F.concat_ws("|", F.lit(d), F.upper(F.trim(F.col(d)))), 256).alias(f"{d}_key")
         for d in features.TEXT_DIMENSIONS

@@ -4,7 +4,9 @@ layered refresh and incremental upserts of landing batches."""
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,9 +41,10 @@ def clean_table(
     """Validate the raw table, then clean and enrich it.
 
     Returns (table or None, RunResult, validation report or None). A
-    validation error stops the run before any step: no table is returned.
+    validation error stops the run before any step, a failing step stops it
+    there: no table is returned, and the result tells what happened.
     ``cleaning`` and ``enrichment`` replace the default step lists with
-    caller-supplied (name, function) pairs; a failing step aborts the run.
+    caller-supplied (name, function) pairs.
     With ``measure`` the output shape is counted for the audit (one more pass)."""
     result = RunResult()
     result.cols_in = len(df.columns)
@@ -61,6 +64,8 @@ def clean_table(
     steps = list(cleaning_steps(as_of, raw_nulls, shared) if cleaning is None else cleaning)
     steps += list(enrichment_steps(as_of, shared) if enrichment is None else enrichment)
     out = run_steps(df, steps, result)
+    if out is None:
+        return None, result, report
     result.cols_out = len(out.columns)
     if measure:
         result.rows_out = out.count()
@@ -71,7 +76,8 @@ def default_clean_table(df: DataFrame, skip_validation: bool = False, as_of: dat
     """The default cleaning and enrichment of a raw customer table; an empty
     table (same schema as a successful run would not be known) when
     validation fails."""
-    out, _, _ = clean_table(df, skip_validation=skip_validation, as_of=as_of, measure=False)
+    out, result, _ = clean_table(df, skip_validation=skip_validation, as_of=as_of, measure=False)
+    result.require_success()
     if out is None:
         return df.sparkSession.createDataFrame([], "_validation_failed boolean")
     return out
@@ -97,14 +103,15 @@ def clean_file(
     """Read a landed file (reader chosen by suffix), clean it, write the result.
 
     The default target is ``clean_<input name>`` in ``output_dir``; Parquet
-    unless the target ends in .csv. Nothing is written after a failed
-    validation. Returns (written table read back or None, audit row)."""
+    unless the target ends in .csv. Every run adds its audit row to the table
+    ``<target>_audit``; nothing else is written after a failed validation or step. Returns (written table read back or None, audit row)."""
     if output_path is None:
         if output_dir is None:
             raise ValueError("give output_path or output_dir")
         output_path = os.path.join(output_dir, "clean_" + os.path.basename(input_path.rstrip("/")))
     raw = read_file(spark, input_path)
     out, result, _ = clean_table(raw, skip_validation=skip_validation, as_of=as_of)
+    audit_frame(spark, result).write.mode("append").parquet(output_path.rstrip("/") + "_audit")
     if out is None:
         return None, audit_frame(spark, result)
     write_file(out, output_path)
@@ -117,42 +124,58 @@ def clean_file(
 
 # --- layered refresh ---------------------------------------------------------
 
-MANIFEST_SCHEMA = "level string, signature string"
+MANIFEST_SCHEMA = "run long, level string, signature string, path string"
+
+
+def input_signature(source: DataFrame) -> str:
+    """Changes when the input does: names, sizes and times of the files it is read
+    from, or its content where it isn't a plain scan of files."""
+    try:
+        parts = source.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        parts.isEmpty()
+    except AnalysisException:
+        parts = source
+    row = F.xxhash64(*[F.col(quote(c)) for c in parts.columns])
+    return str(tuple(parts.agg(F.count("*"), F.bit_xor(row), F.sum(row % (1 << 31))).first()))
 
 
-def _manifest_matches(spark: SparkSession, target: str, level: str, signature: str) -> bool:
+def _last_runs(spark: SparkSession, target: str) -> dict[str, tuple]:
+    """{level: (run, signature, path)} of the newest complete table of each level."""
     try:
-        m = spark.read.parquet(f"{target}/_manifest/{level}")
+        rows = spark.read.parquet(f"{target}/_manifest").collect()
     except AnalysisException:
-        return False
-    return not m.where((F.col("level") == level) & (F.col("signature") == signature)).isEmpty()
+        return {}
+    return {r["level"]: (r["run"], r["signature"], r["path"]) for r in sorted(rows, key=lambda r: r["run"])}
 
 
-def layered_refresh(spark: SparkSession, source: DataFrame, target: str, level: str = "gold", signature: str = "", as_of: datetime = AS_OF) -> dict[str, str]:
-    """Write one table per layer up to ``level`` under ``target``.
+def layered_refresh(
+    spark: SparkSession, source: DataFrame, target: str, level: str = "gold", signature: str | None = None, as_of: datetime = AS_OF
+) -> dict[str, str]:
+    """Write one table per layer up to ``level`` under ``target``; returns their paths.
 
-    Each layer is built from the previous layer's written table. After a layer
-    is written, a manifest records it with the input ``signature``; a rerun
-    (say after a stop) skips layers whose manifest matches and rewrites the
-    rest, so it ends with exactly one complete table per level."""
+    Each layer is built from the previous layer's written table, in a folder of
+    its own, and entered in a manifest once it is complete. So a stopped run
+    leaves the tables before it as they were, and the next one goes on where it
+    stopped. A layer is built again only when the input changed, as told by ``signature``
+    (by default from the input's files)."""
     level = parse_level(level)
     wanted = ["bronze", "silver", "gold"][: ["bronze", "silver", "gold"].index(level) + 1]
+    signature = input_signature(source) if signature is None else signature
     sig = hashlib.sha256(f"{signature}|{as_of.isoformat()}".encode()).hexdigest()
     builders = {
         "bronze": lambda prev: bronze_layer(source),
         "silver": lambda prev: silver_steps(prev),
         "gold": lambda prev: gold_steps(prev, as_of),
     }
-    paths = {}
-    previous = None
+    paths, previous, last = {}, None, _last_runs(spark, target)
+    run = max((r for r, _, _ in last.values()), default=0)
     for name in wanted:
-        path = f"{target}/{name}"
+        _, known, path = last.get(name, (0, None, None))
+        if known != sig:
+            run, path = run + 1, f"{target}/{name}/{uuid.uuid4().hex}"
+            builders[name](previous).write.parquet(path)
+            spark.createDataFrame([(run, name, sig, path)], MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{target}/_manifest")
         paths[name] = path
-        if not _manifest_matches(spark, target, name, sig):
-            builders[name](previous).write.mode("overwrite").parquet(path)
-            spark.createDataFrame([(name, sig)], MANIFEST_SCHEMA).write.mode("overwrite").parquet(
-                f"{target}/_manifest/{name}"
-            )
         previous = spark.read.parquet(path)
     return paths
 
@@ -203,21 +226,20 @@ def merge_landing_batches(
     """Upsert landing batches, in increasing ``batch_col`` order, into a customer
     table keyed by customer_id (newest record in landing order wins).
 
-    Batches are merged ``batches_per_step`` at a time; each step is one commit.
-    Progress is the commit log: a restart resumes after the last committed
-    batch, and merging a batch again changes nothing."""
+    Batches are merged ``batches_per_step`` at a time; each step is one commit,
+    whose note tells how many rows each batch had. A restart merges what isn't
+    committed yet, and a batch of which more rows have landed since is merged
+    again, which changes nothing for the rows that were there."""
     table = VersionedTable(spark, target)
-    committed = table.committed()
-    done = max((int(note) for _, note in committed if note), default=None)
-    pending = landed.select(batch_col).distinct()
-    if done is not None:
-        pending = pending.where(F.col(batch_col) > F.lit(done))
-    batch_ids = [r[0] for r in pending.orderBy(batch_col).collect()]
+    merged: dict[str, int] = {}
+    for _, note in table.committed():
+        merged |= json.loads(note)
+    landed_rows = landed.groupBy(batch_col).count().orderBy(batch_col).collect()
+    pending = [(r[0], r["count"]) for r in landed_rows if merged.get(str(r[0])) != r["count"]]
     version = (table.latest_version() or 0) + 1
-    for start in range(0, len(batch_ids), batches_per_step):
-        chunk = batch_ids[start : start + batches_per_step]
-        lo, hi = chunk[0], chunk[-1]
-        rows = prepare_customer_rows(landed.where(F.col(batch_col).between(lo, hi)))
-        upsert_customers(table, latest_per_customer(rows), version, str(hi))
+    for start in range(0, len(pending), batches_per_step):
+        sizes = dict(pending[start : start + batches_per_step])
+        rows = prepare_customer_rows(landed.where(F.col(batch_col).isin(list(sizes))))
+        upsert_customers(table, latest_per_customer(rows), version, json.dumps(sizes))
         version += 1
     return table.read()

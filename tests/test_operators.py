@@ -249,17 +249,112 @@ def test_validation_report(spark):
     assert ("outliers", "revenue") in findings(validation_report(many))
 
 
-def test_bracketed_quantiles_are_exact(spark, monkeypatch):
+def test_quantiles_are_exact_with_ties_and_without(spark):
     import numpy as np
 
     from lustra.operators import stats
 
-    monkeypatch.setattr(stats, "EXACT_BUFFER_LIMIT", 10)
     rng = np.random.default_rng(7)
     values = [float(v) for v in rng.lognormal(3, 2, 5001)] + [None, float("nan"), 5.0, 5.0]
-    df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "x double, y bigint")
+    df = spark.createDataFrame([(v, i, i % 3, None) for i, v in enumerate(values)], "x double, y bigint, ties int, none double").repartition(6)
     qs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
-    got = stats.exact_quantiles(df, ["x", "y"], qs)
+    got = stats.exact_quantiles(df, df.columns, qs)
     clean = np.array([v for v in values if v is not None and v == v])
     assert np.allclose(got["x"], np.quantile(clean, qs), rtol=0, atol=1e-12)
     assert np.allclose(got["y"], np.quantile(np.arange(len(values)), qs))
+    assert got["ties"] == list(np.quantile(np.arange(len(values)) % 3, qs))
+    assert got["none"] == [None] * len(qs)
+
+
+def test_flatten_json_takes_only_whole_strict_objects(spark):
+    texts = ["{'a': 1}", '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}', '{"a": 3}', "{}", '{"a": 4', None]
+    out = casts.parse_nested_json_columns(spark.createDataFrame([(t,) for t in texts], "p string"), ["p"])
+    assert out.columns == ["p", "p_a"]
+    assert col(out, "p_a") == [None] * 4 + [3] + [None] * 3
+
+
+def test_flatten_json_null_scalar_and_object_at_one_path(spark):
+    texts = ['{"a": null}', '{"a": {"b": 1.5}}', '{"a": 7}', '{" K.x y": true}', '{"a": {"b": null}}']
+    out = casts.parse_nested_json_columns(spark.createDataFrame([(t,) for t in texts], "p string"), ["p"])
+    assert sorted(out.columns) == ["p", "p__k_x_y", "p_a", "p_a_b"]
+    assert col(out, "p_a") == [None, None, 7, None, None]
+    assert col(out, "p_a_b") == [None, 1.5, None, None, None]
+    assert col(out, "p__k_x_y") == [None, None, None, True, None]
+
+
+def test_flatten_json_has_no_limit_of_depth_or_paths(spark):
+    deep = '{"k": ' * 18 + "1" + "}" * 18
+    out = casts.parse_nested_json_columns(spark.createDataFrame([(deep,)], "p string"), ["p"])
+    assert out.columns == ["p", "p" + "_k" * 18] and out.first()[1] == 1
+    from lustra.operators import json_columns
+
+    rows = [("{" + ", ".join(f'"k{i}": {i}' for i in range(j * 500, j * 500 + 500)) + "}",) for j in range(10)]
+    assert len(json_columns.leaf_paths(spark.createDataFrame(rows, "p string"), "p")) == 5000
+
+
+def test_whole_numbers_and_money_keep_their_value(spark):
+    from lustra.functions.parse import parse_currency
+
+    df = spark.createDataFrame([("9007199254740993",), (" 12 ",), ("3.0",)], "n string")
+    assert col(casts.cast_column_types(df, {"n": "integer"}), "n") == [9007199254740993, 12, 3]
+    cases = {
+        "$1,234.50": 1234.5, "(1.5k)": -1500.0, "250k)": 250.0, "(250": 250.0, "1.2M": 1.2e6, "EUR 300": 300.0, "100 RUB": 100.0,
+        "1.234,56": 1.23456, "1e3": 13.0, "-": None, "": None, "n/a": None, " -5 ": -5.0, "2B": 2e9, "5 km": 5.0,
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "t string")
+    assert col(df.select(parse_currency("t").alias("v")), "v") == list(cases.values())
+
+
+def test_a_failing_step_ends_the_run_and_is_named(spark):
+    from lustra.plans import jobs
+
+    def broken(df):
+        raise ValueError("no luck")
+
+    df = spark.createDataFrame([(1, "a")], "x int, y string")
+    late = []
+    steps = [("first", lambda d: d), ("broken", broken), ("later", lambda d: late.append(1) or d)]
+    out, result, _ = jobs.clean_table(df, skip_validation=True, cleaning=steps, enrichment=[])
+    assert out is None and late == []
+    assert (result.steps, result.failed_step, result.errors, result.rows_out) == (["first"], "broken", ["broken: no luck"], 0)
+    with pytest.raises(RuntimeError, match="no luck"):
+        result.require_success()
+
+
+def test_refresh_notices_new_input_and_keeps_old_tables(spark):
+    from lustra.plans import jobs
+    from lustra.session import work_path
+
+    base, target = work_path(spark, "landed"), work_path(spark, "layers")
+    spark.createDataFrame([("C1", " a ")], "Id string, Name string").write.parquet(base)
+    first = jobs.layered_refresh(spark, spark.read.parquet(base), target, "bronze")
+    assert jobs.layered_refresh(spark, spark.read.parquet(base), target, "bronze") == first
+    spark.createDataFrame([("C2", "b")], "Id string, Name string").write.mode("append").parquet(base)
+    second = jobs.layered_refresh(spark, spark.read.parquet(base), target, "bronze")
+    assert spark.read.parquet(first["bronze"]).count() == 1
+    assert spark.read.parquet(second["bronze"]).count() == 2
+
+
+def test_a_batch_that_lands_in_two_parts_is_merged_whole(spark):
+    from lustra.plans import jobs
+    from lustra.session import work_path
+
+    schema = "customer_id string, email string, _batch_id bigint, _source_file string, _line bigint"
+    rows = [("C1", "old@x.com", 1, "a", 2), ("C2", "b@x.com", 2, "b", 2), ("C1", "new@x.com", 2, "b", 3)]
+    target = work_path(spark, "merged")
+    jobs.merge_landing_batches(spark, spark.createDataFrame(rows[:2], schema), target)
+    late = jobs.merge_landing_batches(spark, spark.createDataFrame(rows, schema), target)
+    whole = jobs.merge_landing_batches(spark, spark.createDataFrame(rows, schema), work_path(spark, "whole"))
+    assert sorted(late.collect()) == sorted(whole.collect())
+    assert {r.customer_id: r.email for r in late.collect()} == {"C1": "new@x.com", "C2": "b@x.com"}
+
+
+def test_source_file_is_the_file_read(spark):
+    from lustra.operators import lineage
+    from lustra.session import work_path
+
+    path = work_path(spark, "some")
+    spark.range(3).write.parquet(path)
+    out = lineage.add_ingestion_metadata(spark.read.parquet(path), order_by=["id"])
+    assert all(path.split("/")[-2] in r._source_file for r in out.collect())
+    assert [r._row_number for r in out.orderBy("id").collect()] == [1, 2, 3]
