@@ -270,7 +270,7 @@ def test_failed_validation_writes_nothing(spark):
     catalog.customers(spark, folder).drop("email").write.parquet(source)
     target = f"{base}/out"
     written, audit = jobs.clean_file(spark, source, output_dir=target)
-    assert written is None and not os.path.exists(target)
+    assert written is None and os.listdir(target) == ["clean_bad.parquet_audit"]
     row = audit.first()
     assert not row.validation_passed and row.steps == [] and row.rows_out == 0
 
