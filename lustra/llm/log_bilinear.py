@@ -13,6 +13,7 @@ two matrices, and a token's normalised probability is a look-up."""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -52,9 +53,15 @@ def endings(words: list[bytes]) -> np.ndarray:
     return np.fromiter((1 + WORDS + xxh3_64_intdigest(x[-3:]) % ENDINGS for x in words), np.int64, len(words))
 
 
-def _words(text: bytes) -> tuple[list[bytes], np.ndarray]:
-    words = text.lower().split()
-    return words, np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
+def _indexed(found: list[bytes]) -> tuple[list[bytes], list[np.ndarray]]:
+    """The distinct words of some texts, and each text as places among them."""
+    index: defaultdict[bytes, int] = defaultdict()
+    index.default_factory = index.__len__
+    places = []
+    for text in found:
+        words = text.lower().split()
+        places.append(np.fromiter(map(index.__getitem__, words), np.int64, len(words)))
+    return list(index), places
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,12 +94,13 @@ class Vocabulary:
         here = self.words[at] == keys
         return here, np.where(here, self.counts[at], 0), np.where(here, self.classes[at], 0)
 
-    def sequence(self, words: list[bytes], classes: np.ndarray) -> np.ndarray:
-        """Classes of a whole text, with the end behind it."""
+    def read(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Of each word its hash, whether it is here, its count, and its class."""
+        keys = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
+        here, counts, classes = self.find(keys)
         other = np.flatnonzero(classes == 0)
-        classes = np.append(classes, 0)
         classes[other] = endings([words[i] for i in other])
-        return classes
+        return keys, here, counts, classes
 
 
 def fresh(shares: np.ndarray, seed: int = 11) -> dict[str, np.ndarray]:
@@ -164,12 +172,13 @@ def _trained(train: DataFrame, vocabulary, shares: np.ndarray) -> dict:
         known = vocabulary.value
         for batch in texts.chunks(batches):
             found: list[list[np.ndarray]] = [[] for _ in range(ROUNDS)]
-            for i, text in enumerate(batch["text"].to_pylist()):
-                words, keys = _words(text)
-                sequence = np.concatenate([[0, 0], known.sequence(words, known.find(keys)[2])])
-                places = np.lib.stride_tricks.sliding_window_view(sequence, 3)
+            words, places_of = _indexed(batch["text"].to_pylist())
+            classes = known.read(words)[3]
+            for i, at in enumerate(places_of):
+                sequence = np.concatenate([[0, 0], classes[at], [0]])
+                windows = np.lib.stride_tricks.sliding_window_view(sequence, 3)
                 for turn, mine in enumerate(found):
-                    mine.append(places[(i * 5 + turn) % EVERY :: EVERY].astype(np.int16))
+                    mine.append(windows[(i * 5 + turn) % EVERY :: EVERY].astype(np.int16))
             rows = [np.concatenate(x).tobytes() for x in found]
             yield pa.record_batch({"turn": np.arange(ROUNDS), "contexts": pa.array(rows, pa.binary())})
 
@@ -265,15 +274,16 @@ def scored(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
         known = vocabulary.value
         for batch in texts.chunks(batches):
             rows, rare, times = [], [], []
-            for text in batch["text"].to_pylist():
-                words, keys = _words(text)
-                here, counted, classes = known.find(keys)
-                sequence = known.sequence(words, classes)
-                other = sequence > WORDS
-                logs = np.log10(counted + SMOOTH)
-                plain = logs[here].sum() + np.log10(ends + SMOOTH) - len(sequence) * whole
-                learned = log_chances(model.value, sequence).sum() / np.log(10) - within[sequence[other]].sum() + logs[here & other[:-1]].sum()
-                mine, n = np.unique(keys[~here], return_counts=True)
+            words, places = _indexed(batch["text"].to_pylist())
+            keys, known_here, counted, classes = known.read(words)
+            # What a word adds to either score; words that aren't here get their count's part later.
+            alone = np.where(known_here, np.log10(counted + SMOOTH), 0)
+            inside = np.where(classes > WORDS, alone - within[classes], 0)
+            for at in places:
+                sequence, here = np.append(classes[at], 0), known_here[at]
+                plain = alone[at].sum() + np.log10(ends + SMOOTH) - len(sequence) * whole
+                learned = log_chances(model.value, sequence).sum() / np.log(10) + inside[at].sum()
+                mine, n = np.unique(keys[at[~here]], return_counts=True)
                 rare.append(mine)
                 times.append(n)
                 rows.append((len(sequence), int(here.sum()) + (ends > 0), plain, learned))
