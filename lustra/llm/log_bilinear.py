@@ -36,7 +36,7 @@ SIZE = 24
 #: Noise words that a step of training compares its tokens with.
 NOISE = 256
 #: Tokens of a step.
-STEP = 256
+STEP = 512
 ROUNDS = 3
 #: One in so many tokens is trained on, in every text.
 EVERY = 12
@@ -48,32 +48,37 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     return scored(texts.documents(spark, folder))
 
 
-def endings(words: list[bytes]) -> np.ndarray:
-    """The class of each word that isn't frequent, by its last three bytes."""
-    return np.fromiter((1 + WORDS + xxh3_64_intdigest(x[-3:]) % ENDINGS for x in words), np.int64, len(words))
+def word_key(word: bytes) -> int:
+    """56 bits of a word's hash, then the number of its ending (the last three bytes)."""
+    return xxh3_64_intdigest(word) & ~(ENDINGS - 1) | xxh3_64_intdigest(word[-3:]) % ENDINGS
 
 
-def _indexed(found: list[bytes]) -> tuple[list[bytes], list[np.ndarray]]:
-    """The distinct words of some texts, and each text as places among them."""
-    index: defaultdict[bytes, int] = defaultdict()
-    index.default_factory = index.__len__
-    places = []
-    for text in found:
-        words = text.lower().split()
-        places.append(np.fromiter(map(index.__getitem__, words), np.int64, len(words)))
-    return list(index), places
+def ending(keys: np.ndarray) -> np.ndarray:
+    """The class of words that aren't frequent."""
+    return 1 + WORDS + (keys & (ENDINGS - 1))
 
 
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words with their counts; ``ending`` is the class that a word has unless it is frequent."""
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts as keys of their words, so that later steps needn't split them again."""
     for batch in texts.chunks(batches):
-        found: dict[bytes, int] = {}
+        index: defaultdict[bytes, int] = defaultdict()
+        index.default_factory = index.__len__
+        places = []
         for text in batch["text"].to_pylist():
-            for word in text.lower().split():
-                found[word] = found.get(word, 0) + 1
-        words = list(found)
-        keys = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
-        yield pa.record_batch({"word": keys, "ending": endings(words), "n": np.fromiter(found.values(), np.int64, len(words))})
+            words = text.lower().split()
+            places.append(np.fromiter(map(index.__getitem__, words), np.int64, len(words)))
+        keys = np.fromiter(map(word_key, index), np.uint64, len(index)).view(np.int64)
+        yield pa.record_batch({
+            "doc_id": batch["doc_id"],
+            "held_out": batch["held_out"],
+            "text": pa.array([keys[x].tobytes() for x in places], pa.binary()),
+        })
+
+
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in texts.chunks(batches):
+        words, n = np.unique(np.frombuffer(b"".join(batch["text"].to_pylist()), np.int64), return_counts=True)
+        yield pa.record_batch({"word": words, "n": n})
 
 
 class Vocabulary:
@@ -94,13 +99,21 @@ class Vocabulary:
         here = self.words[at] == keys
         return here, np.where(here, self.counts[at], 0), np.where(here, self.classes[at], 0)
 
-    def read(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Of each word its hash, whether it is here, its count, and its class."""
-        keys = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
-        here, counts, classes = self.find(keys)
-        other = np.flatnonzero(classes == 0)
-        classes[other] = endings([words[i] for i in other])
-        return keys, here, counts, classes
+
+class Stream:
+    """The classes of some texts in a row: each has two ends before it and one behind."""
+
+    def __init__(self, found: list[bytes], vocabulary: Vocabulary):
+        lengths = np.array([len(x) // 8 for x in found], np.int64)
+        self.keys = np.frombuffer(b"".join(found), np.int64)
+        self.known, self.counts, classes = vocabulary.find(self.keys)
+        self.classes = np.where(classes > 0, classes, ending(self.keys))
+        #: The text of each word, and of each token.
+        self.text, self.token_text = (np.repeat(np.arange(len(found)), n) for n in (lengths, lengths + 1))
+        self.sequence = np.zeros(len(self.keys) + 3 * len(found), np.int64)
+        self.sequence[np.arange(len(self.keys)) + 3 * self.text + 2] = self.classes
+        #: Where in the sequence the tokens are.
+        self.tokens = np.arange(len(self.token_text)) + 2 * self.token_text + 2
 
 
 def fresh(shares: np.ndarray, seed: int = 11) -> dict[str, np.ndarray]:
@@ -133,8 +146,9 @@ def improve(model: dict, contexts: np.ndarray, shares: np.ndarray, rate: float,
         before, last, now = some.T
         noise = np.minimum(np.searchsorted(edges, rng.random(NOISE)), CLASSES - 1)
         context = np.column_stack([first[before] + second[last], np.ones(len(some), np.float32)])
-        real = 1 / (1 + np.exp(np.clip((context * after[now]).sum(1) - log_noise[now], -30, 30)))
-        false = 1 / (1 + np.exp(-np.clip(context @ after[noise].T - log_noise[noise], -30, 30)))
+        # By tanh, as 1 / (1 + exp(-x)) = (1 + tanh(x / 2)) / 2.
+        real = (1 - np.tanh(((context * after[now]).sum(1) - log_noise[now]) / 2)) / 2
+        false = (1 + np.tanh((context @ after[noise].T - log_noise[noise]) / 2)) / 2
         for_context = (false @ after[noise] - real[:, None] * after[now])[:, :-1]
         _add(after, squares[2], np.concatenate([now, noise]), np.concatenate([-real[:, None] * context, false.T @ context]), rate)
         _add(first, squares[0], before, for_context, rate)
@@ -157,29 +171,21 @@ def packed(model: dict) -> bytes:
     return np.column_stack([model["first"], model["second"], model["next"], model["bias"]]).astype(np.float32).tobytes()
 
 
-def log_chances(model: bytes, sequence: np.ndarray) -> np.ndarray:
-    """The natural logarithm of each class's probability after the two before it; a text starts after ends."""
+def log_chances(model: bytes, sequence: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The natural logarithm of the probability of each class at ``tokens``, places in ``sequence``, after the two before it."""
     far, near, norm = _tables(model)
-    padded = np.concatenate([[0, 0], sequence])
-    before, last = padded[:-2], padded[1:-1]
-    return far[before, sequence].astype(np.float64) + near[last, sequence] - norm[before, last]
+    before, last, now = sequence[tokens - 2], sequence[tokens - 1], sequence[tokens]
+    return far[before, now].astype(np.float64) + near[last, now] - norm[before, last]
 
 
 def _trained(train: DataFrame, vocabulary, shares: np.ndarray) -> dict:
     """Rounds of training in all tasks, each round from the average of the last."""
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = vocabulary.value
         for batch in texts.chunks(batches):
-            found: list[list[np.ndarray]] = [[] for _ in range(ROUNDS)]
-            words, places_of = _indexed(batch["text"].to_pylist())
-            classes = known.read(words)[3]
-            for i, at in enumerate(places_of):
-                sequence = np.concatenate([[0, 0], classes[at], [0]])
-                windows = np.lib.stride_tricks.sliding_window_view(sequence, 3)
-                for turn, mine in enumerate(found):
-                    mine.append(windows[(i * 5 + turn) % EVERY :: EVERY].astype(np.int16))
-            rows = [np.concatenate(x).tobytes() for x in found]
+            stream = Stream(batch["text"].to_pylist(), vocabulary.value)
+            chosen = [stream.tokens[turn * EVERY // ROUNDS :: EVERY] for turn in range(ROUNDS)]
+            rows = [stream.sequence[np.add.outer(x, [-2, -1, 0])].astype(np.int16).tobytes() for x in chosen]
             yield pa.record_batch({"turn": np.arange(ROUNDS), "contexts": pa.array(rows, pa.binary())})
 
     samples = materialized(train.mapInArrow(sample, "turn long, contexts binary"))
@@ -243,23 +249,23 @@ def scored(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     base_score (log10 probability by smoothed counts alone) and score (by the model).
 
     A null or empty text is an end alone. Rows that repeat an id are scored one
-    by one, and a null id is learned from. Other columns are ignored. ``docs``
-    should be read from storage, so that a repeated task numbers rows alike."""
+    by one, and a null id is learned from. Other columns are ignored."""
     spark = docs.sparkSession
     read = texts.as_bytes(docs, id_col, text_col, texts.held_out(F.col(id_col), 10).alias("held_out"))
+    read = materialized(read.mapInArrow(_read, "doc_id long, held_out boolean, text binary"))
     train = read.where("not held_out").select("text")
-    counts = train.mapInArrow(_counts, "word long, ending long, n long").groupBy("word", "ending").agg(F.sum("n").alias("n"))
-    counts = materialized(counts)
+    counts = materialized(train.mapInArrow(_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    by_ending = F.expr(f"word & {ENDINGS - 1}") + 1 + WORDS
     common = _common(counts)
     vocabulary = Vocabulary(common)
     ends = train.count()
     # Words and tokens of each class, the frequent words aside.
     rest = np.zeros((CLASSES, 2))
-    for r in counts.groupBy("ending").agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect():
+    for r in counts.groupBy(by_ending.alias("ending")).agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect():
         rest[r.ending] = r.words, r.n
     tokens, distinct = int(rest[:, 1].sum()) + ends, int(rest[:, 0].sum()) + (ends > 0)
     top = spark.createDataFrame(common[:WORDS], "word long, n long").select("word")
-    for r in counts.join(F.broadcast(top), "word").groupBy("ending").agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect():
+    for r in counts.join(F.broadcast(top), "word").groupBy(by_ending.alias("ending")).agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect():
         rest[r.ending] -= r.words, r.n
     shares = rest[:, 1] + 1.0
     shares[0] = ends + 1.0
@@ -271,47 +277,33 @@ def scored(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     whole = float(np.log10(tokens + SMOOTH * (distinct + 1))) if tokens else 0.0
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = vocabulary.value
         for batch in texts.chunks(batches):
-            rows, rare, times = [], [], []
-            words, places = _indexed(batch["text"].to_pylist())
-            keys, known_here, counted, classes = known.read(words)
-            # What a word adds to either score; words that aren't here get their count's part later.
-            alone = np.where(known_here, np.log10(counted + SMOOTH), 0)
-            inside = np.where(classes > WORDS, alone - within[classes], 0)
-            for at in places:
-                sequence, here = np.append(classes[at], 0), known_here[at]
-                plain = alone[at].sum() + np.log10(ends + SMOOTH) - len(sequence) * whole
-                learned = log_chances(model.value, sequence).sum() / np.log(10) + inside[at].sum()
-                mine, n = np.unique(keys[at[~here]], return_counts=True)
-                rare.append(mine)
-                times.append(n)
-                rows.append((len(sequence), int(here.sum()) + (ends > 0), plain, learned))
-            columns = list(zip(*rows))
+            stream = Stream(batch["text"].to_pylist(), vocabulary.value)
+            total = lambda text, values=None: np.bincount(text, values, batch.num_rows)
+            # What a word adds to either score; words that aren't known here get their count's part later.
+            alone = np.where(stream.known, np.log10(stream.counts + SMOOTH), 0)
+            inside = np.where(stream.classes > WORDS, alone - within[stream.classes], 0)
+            chances = log_chances(model.value, stream.sequence, stream.tokens) / np.log(10)
+            n_tokens = total(stream.token_text)
+            rare = ~stream.known
+            ends_at = np.concatenate([[0], np.cumsum(total(stream.text[rare]))])
             yield pa.record_batch({
                 "doc_id": batch["doc_id"],
                 "held_out": batch["held_out"],
-                "n_tokens": pa.array(columns[0], pa.int64()),
-                "n_known": pa.array(columns[1], pa.int64()),
-                "base_score": pa.array(columns[2], pa.float64()),
-                "score": pa.array(columns[3], pa.float64()),
-                "rare": pa.array(rare, pa.list_(pa.int64())),
-                "times": pa.array(times, pa.list_(pa.int64())),
+                "n_tokens": n_tokens,
+                "n_known": total(stream.text[~rare]) + (ends > 0),
+                "base_score": total(stream.text, alone) + np.log10(ends + SMOOTH) - n_tokens * whole,
+                "score": total(stream.token_text, chances) + total(stream.text, inside),
+                "rare": pa.ListArray.from_arrays(pa.array(ends_at, pa.int32()), pa.array(stream.keys[rare])),
             })
 
-    parts = read.mapInArrow(
-        score, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, rare array<long>, times array<long>"
-    )
+    parts = read.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, rare array<long>")
     parts = materialized(parts.withColumn("row", F.monotonically_increasing_id()))
     rare = (
-        parts.select("row", F.explode(F.arrays_zip("rare", "times")).alias("x"))
-        .select("row", F.col("x.rare").alias("word"), F.col("x.times").alias("times"))
-        .join(counts.select("word", "n"), "word", "left")
+        parts.select("row", F.explode("rare").alias("word"))
+        .join(counts, "word", "left")
         .groupBy("row")
-        .agg(
-            F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + SMOOTH)).alias("more"),
-            F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("known"),
-        )
+        .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTH)).alias("more"), F.count("n").alias("known"))
     )
     more = F.coalesce("more", F.lit(0.0))
     return parts.join(rare, "row", "left").select(

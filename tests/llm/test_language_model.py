@@ -42,7 +42,7 @@ def test_probabilities_add_up_to_one():
     model = log_bilinear.fresh(shares)
     model["first"] *= 30
     packed = log_bilinear.packed(model)
-    chances = [math.exp(log_bilinear.log_chances(packed, np.array([5, 900, c]))[-1]) for c in range(log_bilinear.CLASSES)]
+    chances = [math.exp(log_bilinear.log_chances(packed, np.array([5, 900, c]), np.array([2]))[0]) for c in range(log_bilinear.CLASSES)]
     assert sum(chances) == pytest.approx(1, abs=1e-4)
 
 
