@@ -1,17 +1,13 @@
-"""The two steps Spark has no built-in expression for, as Arrow-batched pandas UDFs.
+"""Row fingerprints, and the two steps Spark has no built-in expression for, as Arrow-batched pandas UDFs.
 
 * NFKC normalisation (the JVM's java.text.Normalizer is not reachable from SQL).
-* The canonical-JSON row fingerprint, whose exact text format (code-point key
-  order, \\u00XX escapes, plain shortest doubles) has no JSON writer in Spark.
+* The shortest plain decimal text of a double, for row fingerprints.
 
 Both run per Arrow batch inside the executors; nothing is collected.
 """
 
 from __future__ import annotations
 
-import hashlib
-import math
-import re
 import sys
 import unicodedata
 
@@ -32,15 +28,6 @@ def nfkc(values: pd.Series) -> pd.Series:
     return values.map(lambda v: v if v is None else unicodedata.normalize("NFKC", v))
 
 
-_CONTROL = re.compile(r"[\x00-\x1f]")
-
-
-def _json_text(value: str) -> str:
-    escaped = value.replace("\\", "\\\\").replace('"', '\\"')
-    escaped = _CONTROL.sub(lambda m: "\\u%04x" % ord(m.group()), escaped)
-    return '"' + escaped + '"'
-
-
 def _json_double(value: float) -> str:
     """Shortest decimal that reads back to the same double, without exponent,
     with at least one digit after the point."""
@@ -63,80 +50,40 @@ def _json_double(value: float) -> str:
     return text
 
 
-def _json_value(value, kind: str) -> str:
-    if value is None:
-        return "null"
-    if kind == "double":
-        return "null" if math.isnan(value) else _json_double(value)
-    if isinstance(value, float) and math.isnan(value):
-        return "null"
-    if kind == "integer":
-        return str(value)
-    if kind == "boolean":
-        return "true" if value else "false"
-    return _json_text(str(value))
-
-
-def canonical_json(record: dict, kinds: dict) -> str:
-    """One JSON object with keys in code-point order and no white space."""
-    items = sorted(record.items(), key=lambda kv: kv[0])
-    return "{" + ",".join(_json_text(k) + ":" + _json_value(v, kinds[k]) for k, v in items) + "}"
-
-
-def _kind(data_type: T.DataType) -> str:
-    if isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        return "integer"
-    if isinstance(data_type, (T.DoubleType, T.FloatType)):
-        return "double"
-    if isinstance(data_type, T.BooleanType):
-        return "boolean"
-    return "text"
+@F.pandas_udf(T.StringType())
+def decimal_text(values: pd.Series) -> pd.Series:
+    """Each number as by ``_json_double``; null for null and NaN."""
+    return values.map(lambda v: None if v != v else _json_double(v)).astype(object)
 
 
-def _text_fragments(values: pd.Series) -> pd.Series:
-    escaped = values.str.replace("\\", "\\\\", regex=False).str.replace('"', '\\"', regex=False)
-    escaped = escaped.str.replace(_CONTROL, lambda m: "\\u%04x" % ord(m.group()), regex=True)
-    return ('"' + escaped + '"').where(values.notna(), "null")
+_SPECIAL = r'[\x00-\x1f"\\]'
 
 
-def _fragments(values: pd.Series, kind: str) -> pd.Series:
-    """Each value of one column as JSON text ('null' for missing)."""
-    if kind == "double":
-        numbers = pd.to_numeric(values, errors="coerce")
-        text = numbers.map(lambda v: "null" if v != v else _json_double(v))
-        return text.astype(object)
-    if kind == "boolean":
-        return values.map(lambda v: "null" if v is None or v != v else ("true" if v else "false")).astype(object)
-    if kind == "integer":
-        return values.where(values.notna(), "null").astype(object)
-    return _text_fragments(values.astype(object).where(values.notna(), None))
+def json_text(value: Column) -> Column:
+    """Text in JSON quotes. Only texts that hold a quote, a backslash or a control
+    character are taken apart to escape them."""
+    parts = F.regexp_extract_all(value, F.lit(_SPECIAL + r'|[^\x00-\x1f"\\]+'), F.lit(0))
+    escaped = F.transform(
+        parts,
+        lambda x: F.when(x.isin('"', "\\"), F.concat(F.lit("\\"), x))
+        .when(x < " ", F.concat(F.lit("\\u00"), F.lpad(F.lower(F.hex(F.ascii(x))), 2, "0")))
+        .otherwise(x),
+    )
+    return F.concat(F.lit('"'), F.when(value.rlike(_SPECIAL), F.array_join(escaped, "")).otherwise(value), F.lit('"'))
 
 
 def row_hash(schema: T.StructType, columns: list[str]) -> Column:
-    """Lower-case hex SHA-256 of the canonical JSON of the given columns.
-
-    Integers travel as their exact decimal text (pandas would turn an integer
-    column holding nulls into floats). Inside each Arrow batch the JSON text
-    is built column by column with vectorised string operations; only the
-    digest is taken per row."""
+    """Lower-case hex SHA-256 of the canonical JSON of the given columns: keys in
+    code-point order, no white space. Only doubles pass through Python."""
     from lustra.functions.text import quote
 
-    kinds = {c: _kind(schema[c].dataType) for c in columns}
-    ordered = sorted(columns)
-    fields = []
-    for c in ordered:
-        x = F.col(quote(c))
-        if kinds[c] in ("integer", "text") and not isinstance(schema[c].dataType, T.StringType):
-            x = x.cast("string")
-        fields.append(x.alias(c))
-    keys = {c: _json_text(c) + ":" for c in ordered}
-
-    @F.pandas_udf(T.StringType())
-    def sha256_of_rows(rows: pd.DataFrame) -> pd.Series:
-        payload = pd.Series("{", index=rows.index, dtype=object)
-        for i, c in enumerate(ordered):
-            payload = payload + ("," if i else "") + keys[c] + _fragments(rows[c], kinds[c])
-        payload = payload + "}"
-        return pd.Series([hashlib.sha256(p.encode("utf-8")).hexdigest() for p in payload], index=rows.index)
-
-    return sha256_of_rows(F.struct(*fields))
+    def as_json(name: str) -> Column:
+        kind, value = schema[name].dataType, F.col(quote(name))
+        if isinstance(kind, (T.FloatType, T.DoubleType)):
+            return decimal_text(value.cast("double"))
+        if isinstance(kind, (T.IntegralType, T.BooleanType)):
+            return value.cast("string")
+        return json_text(value.cast("string"))
+
+    cells = [F.concat(json_text(F.lit(c)), F.lit(":"), F.coalesce(as_json(c), F.lit("null"))) for c in sorted(columns)]
+    return F.sha2(F.concat(F.lit("{"), F.concat_ws(",", *cells), F.lit("}")), 256)

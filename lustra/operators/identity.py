@@ -1,12 +1,8 @@
 """Customer identity clusters: rows linked transitively through shared keys.
 
-Connected components over the bipartite graph rows <-> keys, computed with
-iterative minimum-label propagation entirely in DataFrames. Each round is two
-grouped ``min`` aggregates and two joins, then a shortcut: every row takes
-the label of its label (pointer jumping), so long chains collapse in a
-logarithmic number of rounds. Labels are written to the shared folder every
-round so lineage stays short. A key shared by a large share of the rows is
-reduced map-side by the aggregate, and the adaptive planner splits it in joins."""
+A row links its customer id with its email. Clusters are found among the
+distinct pairs of these keys alone, so neither rows nor their places take part
+in the rounds; afterwards every row looks up the cluster of one of its keys."""
 
 from __future__ import annotations
 
@@ -15,64 +11,30 @@ from pyspark.sql import functions as F
 
 from lustra import LANDING_ORDER
 from lustra.functions.text import is_valid_email, norm_customer_id, strip
-from lustra.session import checkpoint_dir, materialized
+from lustra.operators.components import connected_components
+from lustra.session import materialized
 
-MAX_ROUNDS = 100
 
-
-def identity_clusters(df: DataFrame, order_by=LANDING_ORDER, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def identity_clusters(df: DataFrame, order_by=LANDING_ORDER) -> DataFrame:
     """Per input row: _source_file, _line, customer_id and cluster_id, the
     '<_source_file>:<_line>' of the first row (in ``order_by`` order) of its
     connected group. Rows are linked by a normalised customer id (stripped,
-    upper-cased, non-empty) or a well-formed email (stripped, lower-cased)."""
-    checkpoint_dir(df.sparkSession)
-    node = F.struct(*[F.col(c) for c in order_by])
+    upper-cased, non-empty) or a well-formed email (stripped, lower-cased); a
+    row with neither is a cluster alone."""
     email = F.lower(strip("email"))
+    place = F.concat_ws(":", "_source_file", F.col("_line").cast("string"))
     rows = df.select(
-        node.alias("node"),
-        norm_customer_id("customer_id").alias("id_key"),
-        F.when(email.isNotNull() & is_valid_email(email), email).alias("email_key"),
-    )
-    edges = (
-        rows.select("node", F.concat(F.lit("i:"), "id_key").alias("key"))
-        .unionByName(rows.select("node", F.concat(F.lit("e:"), "email_key").alias("key")))
-        .where(F.col("key").isNotNull())
-        .distinct()
-    )
-    edges = materialized(edges)
-    labels = materialized(edges.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        key_labels = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
-        proposed = (
-            edges.join(key_labels, "key")
-            .groupBy("node")
-            .agg(F.min("klabel").alias("new_label"))
-        )
-        stepped = labels.join(proposed, "node", "left").select(
-            "node",
-            F.col("label").alias("old"),
-            F.least(F.col("label"), F.coalesce(F.col("new_label"), F.col("label"))).alias("label"),
-        )
-        # Shortcut: a row's label is a row of the same group, whose own label is
-        # at least as small.
-        hops = labels.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        updated = stepped.join(hops, "label", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"),
-            (F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))) < F.col("old")).alias("changed"),
-        )
-        updated = materialized(updated)
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.drop("changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
-    out = df.select(*order_by, "customer_id", node.alias("node")).join(labels, "node", "left")
-    label = F.coalesce(F.col("label"), F.col("node"))
-    return out.select(
-        "_source_file",
-        "_line",
+        *order_by,
         "customer_id",
-        F.concat_ws(":", label.getField("_source_file"), label.getField("_line").cast("string")).alias("cluster_id"),
+        F.concat(F.lit("i:"), norm_customer_id("customer_id")).alias("id_key"),
+        F.when(is_valid_email(email), F.concat(F.lit("e:"), email)).alias("email_key"),
+    )
+    links = rows.where("id_key is not null and email_key is not null").select(F.col("id_key").alias("a"), F.col("email_key").alias("b"))
+    groups = materialized(connected_components(links.distinct()))
+    keyed = rows.withColumn("key", F.coalesce("id_key", "email_key", F.concat(F.lit("r:"), place)))
+    grouped = materialized(
+        keyed.join(groups, F.col("key") == F.col("id"), "left").select(*order_by, "customer_id", F.coalesce("component", "key").alias("group"))
     )
+    # As a table of its own it lets the join split a cluster that very many rows have.
+    first = materialized(grouped.groupBy("group").agg(F.min_by(place, F.struct(*order_by)).alias("cluster_id")))
+    return grouped.join(first, "group").select("_source_file", "_line", "customer_id", "cluster_id")

@@ -83,17 +83,13 @@ def normalize_currency_values(df: DataFrame, columns=("annual_spend",)) -> DataF
     return _rewrite(df, rewrites)
 
 
-# Beyond this many label-map entries the map is applied with a join instead of
-# being inlined into the query as literals.
-MAX_INLINE_MAP_ENTRIES = 10_000
-
-
 def standardize_categorical_values(df: DataFrame, value_maps) -> DataFrame:
     """Replace labels with canonical ones from (column_name, raw_value, canonical_value).
 
     Cells match raw values stripped and lower-cased; unmatched cells, and cells
     whose match is null, keep their original text. Repeated map rows count
-    once; disagreeing rows resolve to the smallest non-null canonical value."""
+    once; disagreeing rows resolve to the smallest non-null canonical value.
+    Each mapped column is one join, which Spark broadcasts while the map is small."""
     if value_maps is None:
         return df
     targets = [c for c in string_columns(df)]
@@ -109,25 +105,10 @@ def standardize_categorical_values(df: DataFrame, value_maps) -> DataFrame:
         .groupBy("column_name", "key")
         .agg(F.min("canonical_value").alias("value"))
     )
-    size = resolved.count()
-    if size <= MAX_INLINE_MAP_ENTRIES:
-        entries: dict[str, dict] = {}
-        for r in resolved.collect():
-            entries.setdefault(r["column_name"], {})[r["key"]] = r["value"]
-        rewrites = {}
-        for c, m in entries.items():
-            lookup = F.create_map(*[F.lit(x) for kv in sorted(m.items()) for x in kv])
-            key = F.lower(strip(c))
-            rewrites[c] = F.coalesce(F.try_element_at(lookup, key), F.col(quote(c)))
-        return _rewrite(df, rewrites)
-    # Large maps: one equi-join per mapped column, planned by Spark (shuffle or broadcast).
+    mapped = {r[0] for r in resolved.select("column_name").distinct().collect()}
     out = df
-    for c in [r["column_name"] for r in resolved.select("column_name").distinct().collect()]:
-        m = resolved.where(F.col("column_name") == c).select(
-            F.col("key").alias("__key"), F.col("value").alias("__value")
-        )
-        out = out.join(m, F.lower(strip(c)) == F.col("__key"), "left")
-        out = _rewrite(out, {c: F.coalesce(F.col("__value"), F.col(quote(c)))}).drop(
-            "__key", "__value"
-        )
+    for c in filter(mapped.__contains__, targets):
+        labels = resolved.where(F.col("column_name") == c).select(F.col("key").alias("__key"), F.col("value").alias("__value"))
+        out = out.join(labels, F.lower(strip(c)) == F.col("__key"), "left")
+        out = _rewrite(out, {c: F.coalesce("__value", F.col(quote(c)))}).drop("__key", "__value")
     return out

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from lustra.functions.udfs import canonical_json
+from lustra.operators.lineage import add_row_hashes
 from lustra.plans import catalog
 from lustra.session import work_path
 from lustra.sources import files
@@ -55,8 +55,13 @@ def test_row_hashes_match_brute_force(spark):
         assert got == brute_hash(d)
 
 
-def test_canonical_json_escapes():
-    assert canonical_json({"b": "x\ny", "a": 1.5e-7}, {"a": "double", "b": "text"}) == '{"a":0.00000015,"b":"x\\u000ay"}'
+def test_row_hash_escapes(spark):
+    """Keys and texts with control characters, quotes, backslashes and wide characters."""
+    row = {"b": 'x\ny"\\\x00\x1f\t é😀 ', "a": 1.5e-7, 'q"': None, "t": True, "n": -3, "e": ""}
+    df = spark.createDataFrame([tuple(row.values())], 'b string, a double, `q"` string, t boolean, n int, e string')
+    escaped = 'x\\u000ay\\"\\\\\\u0000\\u001f\\u0009 é😀 '
+    text = '{"a":0.00000015,"b":"' + escaped + '","e":"","n":-3,"q\\"":null,"t":true}'
+    assert add_row_hashes(df).first()["_row_hash"] == hashlib.sha256(text.encode()).hexdigest()
 
 
 def test_ingestion_numbers_are_dense_and_ordered(spark):
@@ -237,6 +242,17 @@ def test_json_reader_layouts_agree(spark):
     assert rows_of(one) == rows_of(two) == [(1, "x", 1.5), (None, "y\n", 2.0)]
 
 
+def test_json_documents_of_one_folder_keep_all_rows(spark):
+    import os
+
+    base = local_dir()
+    os.makedirs(f"{base}/several")
+    for name, doc in (("1", [{"a": 1}, {"a": 2}]), ("2", {"a": {"0": 3, "1": 4}, "b": {"0": "x", "1": None}})):
+        with open(f"{base}/several/{name}.json", "w") as f:
+            json.dump(doc, f)
+    assert rows_of(files.read_json_table(spark, f"{base}/several")) == [(1, None), (2, None), (3, "x"), (4, None)]
+
+
 def test_layered_refresh_equals_gold_and_reruns(spark):
     from lustra.plans import jobs, layers
 
