@@ -41,6 +41,8 @@ ROUNDS = 3
 #: One in so many tokens is trained on, in every text.
 EVERY = 12
 SMOOTH = 0.1
+#: Bytes of word keys that a task turns into tables of numbers at a time.
+KEY_BYTES = 1_000_000
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +78,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in texts.chunks(batches):
+    for batch in texts.chunks(batches, KEY_BYTES):
         words, n = np.unique(np.frombuffer(b"".join(batch["text"].to_pylist()), np.int64), return_counts=True)
         yield pa.record_batch({"word": words, "n": n})
 
@@ -182,7 +184,7 @@ def _trained(train: DataFrame, vocabulary, shares: np.ndarray) -> dict:
     """Rounds of training in all tasks, each round from the average of the last."""
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in texts.chunks(batches):
+        for batch in texts.chunks(batches, KEY_BYTES):
             stream = Stream(batch["text"].to_pylist(), vocabulary.value)
             chosen = [stream.tokens[turn * EVERY // ROUNDS :: EVERY] for turn in range(ROUNDS)]
             rows = [stream.sequence[np.add.outer(x, [-2, -1, 0])].astype(np.int16).tobytes() for x in chosen]
@@ -277,7 +279,7 @@ def scored(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     whole = float(np.log10(tokens + SMOOTH * (distinct + 1))) if tokens else 0.0
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in texts.chunks(batches):
+        for batch in texts.chunks(batches, KEY_BYTES):
             stream = Stream(batch["text"].to_pylist(), vocabulary.value)
             total = lambda text, values=None: np.bincount(text, values, batch.num_rows)
             # What a word adds to either score; words that aren't known here get their count's part later.

@@ -46,14 +46,14 @@ def as_bytes(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> Data
     )
 
 
-def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, cut so that the texts of a piece have few MB (a longer text stands alone)."""
+def chunks(batches: Iterator[pa.RecordBatch], most: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows, cut so that the texts of a piece have ``most`` bytes (a longer text stands alone)."""
     for batch in batches:
         sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False))
         start = 0
         while start < batch.num_rows:
             before = sizes[start - 1] if start else 0
-            end = int(np.searchsorted(sizes, before + CHUNK_BYTES, side="right"))
+            end = int(np.searchsorted(sizes, before + most, side="right"))
             end = min(max(end, start + 1), start + CHUNK_ROWS)
             yield batch.slice(start, end - start)
             start = end
