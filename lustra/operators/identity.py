@@ -10,13 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lustra import LANDING_ORDER
-from lustra.functions.text import is_valid_email, norm_customer_id, strip
+from lustra.functions.text import is_missing, is_valid_email, norm_customer_id, strip
+from lustra.operators import casts, numeric, text
 from lustra.operators.components import connected_components
 from lustra.session import materialized
 
 
-def identity_clusters(df: DataFrame, order_by=LANDING_ORDER) -> DataFrame:
-    """Per input row: _source_file, _line, customer_id and cluster_id, the
+#: What a golden record tells of a person.
+RECORD = (
+    "customer_id", "email", "signup_date", "country", "age", "revenue", "is_active", "first_name", "last_name", "phone_number",
+    "annual_spend", "market_segment", "loyalty_tier", "purchase_count", "referral_count", "satisfaction_score",
+)
+
+
+def identity_clusters(df: DataFrame, order_by=LANDING_ORDER, keep=("customer_id",)) -> DataFrame:
+    """Per input row: _source_file, _line, the columns ``keep`` and cluster_id, the
     '<_source_file>:<_line>' of the first row (in ``order_by`` order) of its
     connected group. Rows are linked by a normalised customer id (stripped,
     upper-cased, non-empty) or a well-formed email (stripped, lower-cased); a
@@ -25,7 +33,7 @@ def identity_clusters(df: DataFrame, order_by=LANDING_ORDER) -> DataFrame:
     place = F.concat_ws(":", "_source_file", F.col("_line").cast("string"))
     rows = df.select(
         *order_by,
-        "customer_id",
+        *keep,
         F.concat(F.lit("i:"), norm_customer_id("customer_id")).alias("id_key"),
         F.when(is_valid_email(email), F.concat(F.lit("e:"), email)).alias("email_key"),
     )
@@ -33,8 +41,33 @@ def identity_clusters(df: DataFrame, order_by=LANDING_ORDER) -> DataFrame:
     groups = materialized(connected_components(links.distinct()))
     keyed = rows.withColumn("key", F.coalesce("id_key", "email_key", F.concat(F.lit("r:"), place)))
     grouped = materialized(
-        keyed.join(groups, F.col("key") == F.col("id"), "left").select(*order_by, "customer_id", F.coalesce("component", "key").alias("group"))
+        keyed.join(groups, F.col("key") == F.col("id"), "left").select(*order_by, *keep, F.coalesce("component", "key").alias("group"))
     )
     # As a table of its own it lets the join split a cluster that very many rows have.
     first = materialized(grouped.groupBy("group").agg(F.min_by(place, F.struct(*order_by)).alias("cluster_id")))
-    return grouped.join(first, "group").select("_source_file", "_line", "customer_id", "cluster_id")
+    return grouped.join(first, "group").select("_source_file", "_line", *keep, "cluster_id")
+
+
+def golden_records(df: DataFrame, value_maps: DataFrame, range_rules: DataFrame) -> DataFrame:
+    """One record per person (identity cluster), each field from the newest row
+    that has a usable value for it after cleaning; record_count is the number of
+    landed lines behind it, double loads counted once. Ages are whole years.
+
+    Fields are grouped maxima, combined before the shuffle, so a cluster of very
+    many rows is never gathered."""
+    rows = identity_clusters(df.withColumn("_batch", F.col("_batch_id")), keep=("_batch", *RECORD))
+    # In a struct the landing place isn't touched by steps that clean all text columns.
+    out = rows.select(*RECORD, F.struct("_batch", "_source_file", "_line").alias("place"), F.struct("cluster_id").alias("person"))
+    for step in (text.normalize_unicode_text, text.clean_control_characters, text.strip_string_columns, text.standardize_null_values, text.normalise_email):
+        out = step(out)
+    out = text.normalise_country_code(text.standardize_categorical_values(out, value_maps))
+    out = text.normalize_currency_values(text.normalize_phone_numbers(out))
+    out = casts.cast_column_types(numeric.validate_numeric_ranges(out, range_rules), as_double=set())
+    out = out.withColumn("customer_id", norm_customer_id("customer_id"))
+    newest = [
+        F.max_by(c, F.when(~is_missing(c, out.schema[c].dataType), F.col("place"))).alias(c)
+        for c in RECORD
+    ]
+    return out.groupBy(F.col("person.cluster_id").alias("cluster_id")).agg(
+        F.count_distinct("place._source_file", "place._line").alias("record_count"), *newest
+    )

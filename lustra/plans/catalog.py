@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lustra.functions.parse import parse_date
-from lustra.operators import casts, columns, features, identity, lineage, numeric, orders, quality, rows, text
+from lustra.operators import casts, columns, drift, features, history, identity, lineage, numeric, orders, personal_data, quality, rows, text
 from lustra.plans import jobs, layers
 from lustra.plans.steps import AS_OF, cast_with_statistics, checkpointed, cleaning_steps, filled_value_count
 from lustra.session import work_path
@@ -97,6 +97,16 @@ def quality_by_file(spark, folder):
     return quality.data_quality_by_file(customers(spark, folder))
 
 
+def monthly_drift(spark, folder):
+    """Per landing month and column: how far values moved since the month before."""
+    return drift.monthly_drift(customers(spark, folder))
+
+
+def personal_values(spark, folder):
+    """Per text column: cells holding personal identifiers, and whether removal by name drops them."""
+    return personal_data.scan(customers(spark, folder))
+
+
 # --- column steps ------------------------------------------------------------
 
 def redeliveries(spark, folder):
@@ -381,6 +391,22 @@ def identity_clusters(spark, folder):
     return identity.identity_clusters(customers(spark, folder))
 
 
+def golden_customers(spark, folder):
+    """One best record per person, each field from the newest row that fills it."""
+    return identity.golden_records(customers(spark, folder), table(spark, folder, "value_maps"), table(spark, folder, "range_rules"))
+
+
+def customer_history(spark, folder):
+    """Per customer: the versions of email, country and revenue, with the batches they held for."""
+    return history.change_history(customers(spark, folder), table(spark, folder, "value_maps"))
+
+
+def order_facts(spark, folder):
+    """Each order once, cleaned, with the customer version valid on its day."""
+    maps, ranges = table(spark, folder, "value_maps"), table(spark, folder, "range_rules")
+    return history.order_facts(purchases(spark, folder), customer_history(spark, folder), maps, ranges)
+
+
 # --- layers and jobs --------------------------------------------------------------
 
 def bronze(spark, folder):

@@ -349,3 +349,90 @@ SELECT p._source_file, min(p._batch_id) AS _batch_id, sum(p.n)::BIGINT AS row_co
 FROM per_file p JOIN firsts f ON {" AND ".join(f"p.{c} IS NOT DISTINCT FROM f.{c}" for c in _DATA_COLUMNS.split(", "))}
 GROUP BY p._source_file
 """
+
+CHANGE_HISTORY = f"""
+WITH names AS (
+  SELECT lower({_strip('raw_value')}) AS k, min(canonical_value) AS v FROM value_maps WHERE column_name = 'country' GROUP BY 1
+), landed AS (
+  SELECT nullif(upper({_strip('customer_id')}), '') AS customer_id, {_strip('lower(email)')} AS email,
+         {_strip('upper(coalesce(v, country))')} AS country, CASE WHEN NOT isnan(revenue) THEN revenue END AS revenue, _batch_id
+  FROM customer_records LEFT JOIN names ON lower({_strip('country')}) = k
+  QUALIFY row_number() OVER (PARTITION BY nullif(upper({_strip('customer_id')}), ''), _batch_id ORDER BY _source_file DESC, _line DESC) = 1
+), versions AS (
+  SELECT * FROM landed WHERE customer_id IS NOT NULL
+  WINDOW w AS (PARTITION BY customer_id ORDER BY _batch_id)
+  QUALIFY lag(_batch_id) OVER w IS NULL OR email IS DISTINCT FROM lag(email) OVER w
+       OR country IS DISTINCT FROM lag(country) OVER w OR revenue IS DISTINCT FROM lag(revenue) OVER w
+)
+SELECT customer_id, row_number() OVER w AS version, email, country, revenue, _batch_id AS valid_from,
+       lead(_batch_id) OVER w AS valid_to, lead(_batch_id) OVER w IS NULL AS is_current
+FROM versions WINDOW w AS (PARTITION BY customer_id ORDER BY _batch_id)
+"""
+
+ORDER_FACTS = f"""
+WITH history AS ({CHANGE_HISTORY}),
+events AS (SELECT * REPLACE (CASE WHEN NOT isnan(amount) THEN amount END AS amount) FROM purchases),
+latest AS (
+  SELECT * FROM events
+  QUALIFY row_number() OVER (
+    PARTITION BY order_id
+    ORDER BY loaded_at DESC, status DESC NULLS LAST, customer_id DESC NULLS LAST, order_ts DESC NULLS LAST,
+             amount DESC NULLS LAST, currency DESC NULLS LAST, quantity DESC NULLS LAST,
+             channel DESC NULLS LAST, coupon_code DESC NULLS LAST) = 1
+), channels AS (
+  SELECT lower({_strip('raw_value')}) AS k, min(canonical_value) AS v FROM value_maps WHERE column_name = 'channel' GROUP BY 1
+), amounts AS (SELECT * FROM range_rules WHERE column_name = 'amount'),
+quantities AS (SELECT * FROM range_rules WHERE column_name = 'quantity'),
+orders AS (
+  SELECT order_id, nullif(upper({_strip('customer_id')}), '') AS customer_id, order_ts,
+         CASE WHEN amount < (SELECT min_value FROM amounts) OR amount > (SELECT max_value FROM amounts) THEN NULL ELSE amount END AS amount,
+         upper({_strip('currency')}) AS currency,
+         CASE WHEN quantity < (SELECT min_value FROM quantities) OR quantity > (SELECT max_value FROM quantities) THEN NULL ELSE quantity END AS quantity,
+         coalesce(v, channel) AS channel, lower({_strip('status')}) AS status
+  FROM latest LEFT JOIN channels ON lower({_strip('channel')}) = k
+)
+SELECT o.*, h.version AS customer_version, h.country AS customer_country, h.revenue AS customer_revenue
+FROM orders o LEFT JOIN history h ON o.customer_id = h.customer_id
+ AND h.valid_from <= strftime(order_ts, '%Y%m%d')::BIGINT
+ AND (h.valid_to IS NULL OR strftime(order_ts, '%Y%m%d')::BIGINT < h.valid_to)
+"""
+
+_DRIFT_CELLS = " UNION ALL ".join(
+    [
+        f"SELECT _batch_id // 100 AS m, '{c}' AS column_name, lower({_strip(c)}) AS label, NULL::DOUBLE AS x FROM customer_records"
+        for c in ("country", "market_segment", "loyalty_tier", "is_active")
+    ]
+    + [
+        f"SELECT _batch_id // 100, '{c}', NULL, {_number(c)} FROM customer_records"
+        for c in ("age", "revenue", "purchase_count", "referral_count", "satisfaction_score")
+    ]
+)
+
+MONTHLY_DRIFT = f"""
+WITH cells AS ({_DRIFT_CELLS}),
+sizes AS (SELECT _batch_id // 100 AS m, count(*) AS n FROM customer_records GROUP BY 1),
+months AS (SELECT m, lag(m) OVER (ORDER BY m) AS p FROM sizes),
+shares AS (SELECT m, column_name, label, x, count(*) / any_value(n) AS share FROM cells JOIN sizes USING (m) GROUP BY ALL),
+gaps AS (
+  SELECT months.m, p, column_name, label, x, sum(CASE WHEN s.m = p THEN -share ELSE share END) AS d
+  FROM months JOIN shares s ON s.m = months.m OR s.m = p WHERE p IS NOT NULL GROUP BY ALL
+), running AS (SELECT *, sum(d) OVER (PARTITION BY m, column_name ORDER BY x NULLS FIRST) AS total FROM gaps)
+SELECT m AS load_month, p AS previous_month, column_name,
+       CASE WHEN column_name IN ('country', 'market_segment', 'loyalty_tier', 'is_active') THEN sum(abs(d)) / 2 ELSE max(abs(total)) END AS drift
+FROM running GROUP BY m, p, column_name
+"""
+
+_PERSONAL = {
+    "ssn": r"\d{9}|\d{3}-\d{2}-\d{4}",
+    "credit_card": r"(\d{12}|X{12}|\*{12})\d{4}|(\d{4}-\d{4}-\d{4}|X{4}-X{4}-X{4}|\*{4}-\*{4}-\*{4})-\d{4}"
+    r"|(\d{4} \d{4} \d{4}|X{4} X{4} X{4}|\*{4} \*{4} \*{4}) \d{4}",
+    "ip_address": r"((25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)",
+}
+
+PERSONAL_VALUES = f"""
+WITH cells AS (UNPIVOT (SELECT * EXCLUDE (revenue, purchase_count, referral_count, satisfaction_score, _batch_id, _line) FROM customer_records)
+               ON COLUMNS(*) INTO NAME column_name VALUE cell),
+found AS ({" UNION ALL ".join(f"SELECT column_name, '{k}' AS kind FROM cells WHERE regexp_matches(cell, '(^|[^A-Za-z0-9])({p})($|[^A-Za-z0-9])')" for k, p in _PERSONAL.items())})
+SELECT column_name, kind, count(*) AS cell_count, column_name IN ('ssn', 'credit_card', 'ip_address') AS removed_by_name
+FROM found GROUP BY ALL
+"""

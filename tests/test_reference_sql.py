@@ -40,6 +40,10 @@ CASES = {
     "quality_by_file": (catalog.quality_by_file, sql.QUALITY_BY_FILE),
     "late_arrivals": (catalog.late_arrivals, sql.LATE_ARRIVALS),
     "redeliveries": (catalog.redeliveries, sql.REDELIVERY_REPORT),
+    "change_history": (catalog.customer_history, sql.CHANGE_HISTORY),
+    "order_facts": (catalog.order_facts, sql.ORDER_FACTS),
+    "monthly_drift": (catalog.monthly_drift, sql.MONTHLY_DRIFT),
+    "personal_values": (catalog.personal_values, sql.PERSONAL_VALUES),
 }
 
 
