@@ -215,6 +215,8 @@ def _twins(sets: DataFrame) -> DataFrame:
     """doc_id and twin (the smallest id with an equal set) for sets that others have whole."""
     whole = sets.where(F.octet_length("shingles") == 8 * F.col("n_shingles")).select("doc_id", F.sha2("shingles", 256).alias("digest"))
     least = whole.groupBy("digest").agg(F.min("doc_id").alias("twin"), F.count("*").alias("n")).where("n > 1")
+    # As a table of its own it lets the join split a set that very many documents have.
+    least = materialized(least.select("digest", "twin"))
     return materialized(whole.join(least, "digest").select("doc_id", "twin"))
 
 
@@ -261,7 +263,7 @@ def _open_regions(regions: DataFrame, links: DataFrame) -> DataFrame:
     rest = regions.join(found, "doc_id", "left").select("pivot", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     rest = materialized(rest)
     several = rest.groupBy("pivot").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("doc_id").alias("first")).where("low < high")
-    return materialized(rest.join(several.select("pivot", "first"), "pivot"))
+    return materialized(rest.join(materialized(several.select("pivot", "first")), "pivot"))
 
 
 def _joined_regions(regions: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
