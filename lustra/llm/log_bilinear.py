@@ -37,9 +37,8 @@ SIZE = 24
 NOISE = 256
 #: Tokens of a step.
 STEP = 512
+#: Each round trains on its share of the tokens; together they take every token once.
 ROUNDS = 3
-#: One in so many tokens is trained on, in every text.
-EVERY = 12
 SMOOTH = 0.1
 #: Bytes of word keys that a task turns into tables of numbers at a time.
 KEY_BYTES = 1_000_000
@@ -126,11 +125,13 @@ def fresh(shares: np.ndarray, seed: int = 11) -> dict[str, np.ndarray]:
 
 def _add(total: np.ndarray, squares: np.ndarray, rows: np.ndarray, gradient: np.ndarray, rate: float) -> None:
     """A step along the summed gradient of each row, shorter the more it has moved (Adagrad by row)."""
-    order = np.argsort(rows, kind="stable")
-    starts = np.flatnonzero(np.diff(rows[order], prepend=-1))
-    places, summed = rows[order][starts], np.add.reduceat(gradient[order], starts)
-    squares[places] += (summed**2).mean(1)
-    total[places] -= rate / np.sqrt(squares[places])[:, None] * summed
+    order = np.argsort(rows.astype(np.int16), kind="stable")
+    ordered = rows[order]
+    starts = np.concatenate([[0], np.flatnonzero(ordered[1:] != ordered[:-1]) + 1])
+    places, summed = ordered[starts], np.add.reduceat(gradient[order], starts)
+    moved = squares[places] + np.einsum("ij,ij->i", summed, summed) / summed.shape[1]
+    squares[places] = moved
+    total[places] -= (rate / np.sqrt(moved))[:, None] * summed
 
 
 def improve(model: dict, contexts: np.ndarray, shares: np.ndarray, rate: float, seed: int) -> dict:
@@ -149,10 +150,16 @@ def improve(model: dict, contexts: np.ndarray, shares: np.ndarray, rate: float,
         noise = np.minimum(np.searchsorted(edges, rng.random(NOISE)), CLASSES - 1)
         context = np.column_stack([first[before] + second[last], np.ones(len(some), np.float32)])
         # By tanh, as 1 / (1 + exp(-x)) = (1 + tanh(x / 2)) / 2.
-        real = (1 - np.tanh(((context * after[now]).sum(1) - log_noise[now]) / 2)) / 2
-        false = (1 + np.tanh((context @ after[noise].T - log_noise[noise]) / 2)) / 2
-        for_context = (false @ after[noise] - real[:, None] * after[now])[:, :-1]
-        _add(after, squares[2], np.concatenate([now, noise]), np.concatenate([-real[:, None] * context, false.T @ context]), rate)
+        right, wrong = after[now], after[noise]
+        real = (1 - np.tanh((np.einsum("ij,ij->i", context, right) - log_noise[now]) / 2)) / 2
+        # The large matrix keeps the tanh; halves and ones are put into the small ones around it.
+        halves = wrong / 2
+        halves[:, -1] -= log_noise[noise] / 2
+        false = context @ halves.T
+        np.tanh(false, out=false)
+        for_context = ((false @ wrong + wrong.sum(0)) / 2 - real[:, None] * right)[:, :-1]
+        for_noise = (false.T @ context + context.sum(0)) / 2
+        _add(after, squares[2], np.concatenate([now, noise]), np.concatenate([-real[:, None] * context, for_noise]), rate)
         _add(first, squares[0], before, for_context, rate)
         _add(second, squares[1], last, for_context, rate)
     return {"first": first, "second": second, "next": after[:, :-1], "bias": after[:, -1]}
@@ -183,14 +190,15 @@ def log_chances(model: bytes, sequence: np.ndarray, tokens: np.ndarray) -> np.nd
 def _trained(train: DataFrame, vocabulary, shares: np.ndarray) -> dict:
     """Rounds of training in all tasks, each round from the average of the last."""
 
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts.chunks(batches, KEY_BYTES):
             stream = Stream(batch["text"].to_pylist(), vocabulary.value)
-            chosen = [stream.tokens[turn * EVERY // ROUNDS :: EVERY] for turn in range(ROUNDS)]
-            rows = [stream.sequence[np.add.outer(x, [-2, -1, 0])].astype(np.int16).tobytes() for x in chosen]
-            yield pa.record_batch({"turn": np.arange(ROUNDS), "contexts": pa.array(rows, pa.binary())})
+            # The two ends before a text are no tokens: -1.
+            classes = np.full(len(stream.sequence), -1, np.int16)
+            classes[stream.tokens] = stream.sequence[stream.tokens]
+            yield pa.record_batch({"classes": pa.array([classes.tobytes()], pa.binary())})
 
-    samples = materialized(train.mapInArrow(sample, "turn long, contexts binary"))
+    pieces = materialized(train.mapInArrow(read, "classes binary"))
     model = fresh(shares)
     for turn in range(ROUNDS):
         start = train.sparkSession.sparkContext.broadcast(model)
@@ -198,8 +206,10 @@ def _trained(train: DataFrame, vocabulary, shares: np.ndarray) -> dict:
         def learn(batches: Iterator[pa.RecordBatch], turn=turn, start=start) -> Iterator[pa.RecordBatch]:
             now, seen = start.value, 0
             for batch in batches:
-                for x in batch["contexts"].to_pylist():
-                    contexts = np.frombuffer(x, np.int16).reshape(-1, 3).astype(np.int64)
+                for x in batch["classes"].to_pylist():
+                    classes = np.frombuffer(x, np.int16)
+                    tokens = np.flatnonzero(classes >= 0)[turn::ROUNDS]
+                    contexts = np.maximum(classes[np.add.outer(tokens, [-2, -1, 0])], 0).astype(np.int64)
                     now = improve(now, contexts, shares, 0.1 / (1 + turn), turn)
                     seen += len(contexts)
             rows = np.frombuffer(packed(now), np.float32).reshape(CLASSES, -1)
@@ -210,8 +220,7 @@ def _trained(train: DataFrame, vocabulary, shares: np.ndarray) -> dict:
             })
 
         means = (
-            samples.where(F.col("turn") == turn)
-            .mapInArrow(learn, "class long, seen double, weights binary")
+            pieces.mapInArrow(learn, "class long, seen double, weights binary")
             .withColumn("part", F.col("class") % 32)
             .groupBy("part")
             .applyInArrow(_mean, "class long, weights binary")

@@ -53,3 +53,12 @@ def test_odd_rows(spark):
     assert got == plain(rows)
     assert all(r.score < 0 and math.isfinite(r.score) for r in scored)
     assert log_bilinear.scored(docs.limit(0)).count() == 0
+
+
+def test_every_token_is_learned_from(spark):
+    keys = np.array([log_bilinear.word_key(b"w%d" % i) for i in range(60)], np.uint64).view(np.int64)
+    train = spark.createDataFrame([(bytearray(keys[i : i + 3].tobytes()),) for i in range(0, 60, 3)], "text binary").coalesce(1)
+    vocabulary = spark.sparkContext.broadcast(log_bilinear.Vocabulary([(k, 1) for k in keys.tolist()]))
+    shares = np.full(log_bilinear.CLASSES, 1 / log_bilinear.CLASSES)
+    moved = log_bilinear._trained(train, vocabulary, shares)["second"] != log_bilinear.fresh(shares)["second"]
+    assert moved[:61].any(axis=1).all()
