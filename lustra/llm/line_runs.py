@@ -1,7 +1,8 @@
 """Deletes runs of lines that repeat earlier ones, found by winnowing.
 
 In every window of LINES lines the one with the least hash is a fingerprint, so
-two texts that share that many lines in a row are sure to share one. Only
+two texts that share that many lines in a row are sure to share one. A line of
+ENOUGH words is a window by itself. Only
 around fingerprints that several documents have are matches extended both ways, to every
 window that holds the fingerprint; equal windows then meet in a second join,
 and the lines that they cover are deleted from all but the first document."""
@@ -19,6 +20,8 @@ from lustra.llm import repeats, texts
 from lustra.session import materialized
 
 LINES = 2
+#: A line with so many words is a run by itself.
+ENOUGH = 20
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,46 +29,49 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return without_repeated_lines(texts.documents(spark, folder)).select("doc_id", "text", "n_lines", "n_removed", "first_ids")
 
 
-def lines(text: bytes) -> tuple[list[bytes], list[int]]:
-    """The lines that have words, each with its end and blank lines behind it, and a hash of each."""
-    pieces, hashes = [b""], []
+def lines(text: bytes) -> tuple[list[bytes], list[int], list[int]]:
+    """The lines that have words, each with its end and blank lines behind it, a hash of each, and its number of words."""
+    pieces, hashes, counts = [b""], [], []
     for line in io.BytesIO(text):
         if plain := line.strip():
             pieces.append(line)
             hashes.append(xxh3_64_intdigest(plain))
+            counts.append(len(plain.split()))
         else:
             pieces[-1] += line
     if hashes:
         pieces[1] = pieces[0] + pieces[1]
-    return pieces[1:], hashes
+    return pieces[1:], hashes, counts
 
 
-def _windows(hashes: list[int], length: int) -> dict[str, np.ndarray]:
+def _windows(hashes: list[int], words: list[int], length: int, enough: int) -> dict[str, np.ndarray]:
     """Each window's hash, and the fingerprint that it holds."""
-    runs = repeats.run_hashes(hashes, length)
-    least = np.lib.stride_tricks.sliding_window_view(np.array(hashes, np.uint64), length).min(axis=1) if len(runs) else np.empty(0, np.uint64)
+    parts = np.array(hashes, np.uint64)
+    found = [(parts[np.add.outer(starts, np.arange(n))].min(axis=1), runs) for n, starts, runs in repeats.runs_of(hashes, words, length, enough)]
+    least, runs = (np.concatenate(x) for x in zip(*found))
     return {"fingerprint": least.view(np.int64), "run": runs}
 
 
-def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LINES) -> DataFrame:
+def without_repeated_lines(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LINES, enough: int = ENOUGH
+) -> DataFrame:
     """The rows and columns of ``docs``, with repeated runs of at least ``length``
-    lines deleted from the text, and n_lines, n_removed, first_ids (the documents
+    lines, or of fewer with at least ``enough`` words, deleted from the text, and n_lines, n_removed, first_ids (the documents
     where the runs are first) behind them, which replace columns of the same name.
 
     Lines are equal without the white space around them; blank lines don't
-    count. Texts with fewer lines stay as they are, null texts null; a text may
-    be left empty. Rows that repeat an id are one document: they have no repeats
+    count. Null texts stay null; a text may be left empty. Rows that repeat an id are one document: they have no repeats
     of each other, only within themselves. A null id comes before all others."""
     windows = materialized(
         texts.as_bytes(docs, id_col, text_col).mapInArrow(
-            lambda batches: repeats.run_rows(batches, lines, lambda x: _windows(x, length)),
+            lambda batches: repeats.run_rows(batches, lines, lambda x, words: _windows(x, words, length, enough)),
             "fingerprint long, run long, doc_id long",
         )
     )
     shared = repeats.first_documents(windows, "fingerprint").select("fingerprint")
     runs = windows.join(shared, "fingerprint").select("run", "doc_id")
     kept = [c for c in docs.columns if c not in ("n_lines", "n_removed", "first_ids")]
-    found, rest = repeats.without_runs(docs.select(kept), runs, lines, length, id_col, text_col)
+    found, rest = repeats.without_runs(docs.select(kept), runs, lines, length, enough, id_col, text_col)
     return found.withColumn("_rest", rest).select(
         *(F.col("_rest.text").alias(c) if c == text_col else F.col(c) for c in kept),
         F.col("_rest.parts").alias("n_lines"),

@@ -1,8 +1,9 @@
 """Removes from texts what repeats an earlier document, or the same one.
 
-A text is a row of parts (sentences or lines), each with a hash. A run of
-``length`` parts that was there before goes, but for its first place: the
-document with the smallest id, and there the first run."""
+A text is a row of parts (sentences or lines), each with a hash and a number of
+words. A run of ``length`` parts, or a shorter one of at least ``enough`` words, that was
+there before goes, but for its first place: the document with the smallest id,
+and there the first run."""
 
 from __future__ import annotations
 
@@ -27,6 +28,17 @@ def run_hashes(parts: list[int], length: int) -> np.ndarray:
     return texts.mixed(hashes).view(np.int64)
 
 
+def runs_of(parts: list[int], words: list[int], length: int, enough: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """All runs that count, by their number of parts: that number, where they start, and their hashes."""
+    before = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
+    for n in range(1, length + 1):
+        hashes = run_hashes(parts, n)
+        starts = np.arange(len(hashes))
+        if n < length:
+            starts = starts[before[n:][: len(hashes)] - before[: len(hashes)] >= enough]
+        yield n, starts, hashes[starts]
+
+
 def first_documents(runs: DataFrame, key: str) -> DataFrame:
     """Of each hash that several documents have, the smallest id (``first``)."""
     ends = runs.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
@@ -34,7 +46,7 @@ def first_documents(runs: DataFrame, key: str) -> DataFrame:
 
 
 def without_runs(
-    docs: DataFrame, runs: DataFrame, split: Callable, length: int, id_col: str, text_col: str
+    docs: DataFrame, runs: DataFrame, split: Callable, length: int, enough: int, id_col: str, text_col: str
 ) -> tuple[DataFrame, Column]:
     """``docs`` with the hashes of runs that an earlier document has, and a column with
     fields text (what is left), parts, removed. ``runs``: run and doc_id of all texts."""
@@ -48,7 +60,7 @@ def without_runs(
     @arrow_udf("text string, parts long, removed long")
     def rest(text: pa.Array, seen: pa.Array) -> pa.Array:
         return pa.array(
-            [_rest(x, y or (), split, length) for x, y in zip(text.to_pylist(), seen.to_pylist())],
+            [_rest(x, y or (), split, length, enough) for x, y in zip(text.to_pylist(), seen.to_pylist())],
             pa.struct([("text", pa.string()), ("parts", pa.int64()), ("removed", pa.int64())]),
         )
 
@@ -56,15 +68,16 @@ def without_runs(
     return docs.join(earlier, key == F.col("_id"), "left"), rest(F.col(text_col), F.col("_earlier"))
 
 
-def _rest(text: str | None, earlier: list[int], split: Callable, length: int) -> dict:
+def _rest(text: str | None, earlier: list[int], split: Callable, length: int, enough: int) -> dict:
     if text is None:
         return {"text": None, "parts": 0, "removed": 0}
-    pieces, hashes = split(text.encode())
+    pieces, hashes, words = split(text.encode())
     seen, gone = set(earlier), np.zeros(len(hashes), bool)
-    for i, run in enumerate(run_hashes(hashes, length).tolist()):
-        if run in seen:
-            gone[i : i + length] = True
-        seen.add(run)
+    for n, starts, runs in runs_of(hashes, words, length, enough):
+        for i, run in zip(starts.tolist(), runs.tolist()):
+            if run in seen:
+                gone[i : i + n] = True
+            seen.add(run)
     if not gone.any():
         return {"text": text, "parts": len(hashes), "removed": 0}
     kept = b"".join(piece for piece, out in zip(pieces, gone) if not out)
@@ -72,8 +85,8 @@ def _rest(text: str | None, earlier: list[int], split: Callable, length: int) ->
 
 
 def run_rows(batches: Iterator[pa.RecordBatch], split: Callable, rows: Callable) -> Iterator[pa.RecordBatch]:
-    """For each text the columns that ``rows`` makes of its parts' hashes, with its doc_id."""
+    """For each text the columns that ``rows`` makes of its parts' hashes and numbers of words, with its doc_id."""
     for batch in texts.chunks(batches):
-        made = [rows(split(x)[1]) for x in batch["text"].to_pylist()]
+        made = [rows(*split(x)[1:]) for x in batch["text"].to_pylist()]
         doc = np.repeat(batch["doc_id"].to_numpy(), [len(next(iter(x.values()))) for x in made])
         yield pa.record_batch({name: np.concatenate([x[name] for x in made]) for name in made[0]} | {"doc_id": doc})

@@ -14,26 +14,29 @@ def plain_sentences(text):
     return [x for x in re.findall(r"(?:(?![.!?]+(?:\s|$)|\n).)*(?:[.!?]+(?:\s+|$)|\n\s*|$)", text, re.S | re.A) if x]
 
 
-def brute_force(rows, split, key, length):
+def brute_force(rows, split, key, length, enough):
     """{id: (text left, parts removed)}, documents by id."""
     seen, out = {}, {}
     for doc_id, text in sorted(rows, key=lambda x: (x[0] is not None, x[0])):
         pieces = [x for x in split(text or "") if x]
         keys = [(i, key(x)) for i, x in enumerate(pieces) if key(x)]
         gone = set()
-        for k in range(len(keys) - length + 1):
-            run = tuple(x for _, x in keys[k : k + length])
-            if run in seen:
-                gone |= {i for i, _ in keys[k : k + length]}
-            seen.setdefault(run, doc_id)
+        for n in range(1, length + 1):
+            for k in range(len(keys) - n + 1):
+                run = tuple(x for _, x in keys[k : k + n])
+                if n < length and sum(len(x if isinstance(x, tuple) else x.split()) for x in run) < enough:
+                    continue
+                if run in seen:
+                    gone |= {i for i, _ in keys[k : k + n]}
+                seen.setdefault(run, doc_id)
         left = [x.split() for i, x in enumerate(pieces) if i not in gone]
         out[doc_id] = ([w for x in left for w in x], len(gone))
     return out
 
 
 CASES = [
-    (sentence_spans.without_repeated_spans, plain_sentences, lambda x: tuple(re.sub(r"[.!?]+(\s+|$)", " ", x).encode().lower().split()), 3),
-    (line_runs.without_repeated_lines, lambda x: x.split("\n"), lambda x: x.encode().strip(), 2),
+    (sentence_spans.without_repeated_spans, plain_sentences, lambda x: tuple(re.sub(r"[.!?]+(\s+|$)", " ", x).encode().lower().split()), 3, 2**62),
+    (line_runs.without_repeated_lines, lambda x: x.split("\n"), lambda x: x.encode().strip(), 2, 20),
 ]
 
 
@@ -41,24 +44,24 @@ def left(df):
     return {r.doc_id: ((r.text or "").split(), r.n_removed) for r in df.collect()}
 
 
-@pytest.mark.parametrize("operator, split, key, length", CASES)
-def test_landed_documents(spark, operator, split, key, length):
+@pytest.mark.parametrize("operator, split, key, length, enough", CASES)
+def test_landed_documents(spark, operator, split, key, length, enough):
     docs = texts.documents(spark, data_dir("sf0.01"))
-    want = brute_force([(r.doc_id, r.text) for r in docs.collect()], split, key, length)
+    want = brute_force([(r.doc_id, r.text) for r in docs.collect()], split, key, length, enough)
     got = left(operator(docs))
     assert {k: v for k, v in got.items() if v != want[k]} == {}
     assert len(got) == len(want) and sum(n for _, n in got.values()) > 100
 
 
-@pytest.mark.parametrize("operator, split, key, length", CASES)
-def test_odd_rows(spark, operator, split, key, length):
+@pytest.mark.parametrize("operator, split, key, length, enough", CASES)
+def test_odd_rows(spark, operator, split, key, length, enough):
     rng = random.Random(6)
     part = lambda: f"{rng.choice('abcd')} {rng.choice('xy')}.\n"
     rows = [(i, "".join(part() for _ in range(rng.randint(0, 12)))) for i in range(80)]
     rows += [(80, None), (81, ""), (82, " \n\n "), (83, "x.\n" * 50_000), (84, "a\r\nb\r\nc\r\n\r\nd"), (85, "\n\na\n \nb\nc\n"), (None, "a x.\nb y.\na x.\n")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
     docs = docs.withColumns({c: F.lit(1) for c in ("run", "first", "n_removed")})
-    assert left(operator(docs)) == brute_force(rows, split, key, length)
+    assert left(operator(docs)) == brute_force(rows, split, key, length, enough)
     assert operator(docs.limit(0)).count() == 0
     twice = docs.where("doc_id = 85").unionByName(docs.where("doc_id = 85"))
     assert [r.n_removed for r in operator(twice).collect()] == [0, 0]
@@ -69,3 +72,10 @@ def test_first_places_are_named(spark):
     docs = spark.createDataFrame([(3, "Own text. " + passage), (1, passage), (2, "Other. ONE is here.\nTwo is there. Three is far. End.")], "doc_id long, text string")
     got = {r.doc_id: (r.text.strip(), r.first_ids) for r in sentence_spans.without_repeated_spans(docs).collect()}
     assert got == {1: (passage.strip(), []), 2: ("Other. End.", [1]), 3: ("Own text.", [1])}
+
+
+def test_long_lines_repeat_alone(spark):
+    long, short = " ".join(f"w{i}" for i in range(20)), "Read more"
+    rows = [(1, long), (2, long), (3, f"own\n{short}\n{long}\nother"), (4, f"new\n{short}\nlast")]
+    got = left(line_runs.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert got == {1: (long.split(), 0), 2: ([], 1), 3: (["own", "Read", "more", "other"], 1), 4: (["new", "Read", "more", "last"], 0)}
