@@ -1,7 +1,7 @@
 """Removes passages that repeat across documents, by sliding spans of sentences.
 
-Every run of SENTENCES consecutive sentences is hashed, and equal hashes meet in
-one join over all documents. A sentence goes if any span that covers it was
+Every run of SENTENCES consecutive sentences is hashed, and every shorter one that has
+ENOUGH words; equal hashes meet in one join over all documents. A sentence goes if any span that covers it was
 there before; the first place keeps its text. Only hashes and ids are
 shuffled to find the repeats, and a span that very many documents share is
 reduced to its first place before the shuffle."""
@@ -18,8 +18,8 @@ from xxhash import xxh3_64_intdigest
 from lustra.llm import repeats, texts
 
 SENTENCES = 3
-#: Fewer sentences are no passage, however many words they have.
-ENOUGH = 2**62
+#: One or two sentences with so many words are a passage, too.
+ENOUGH = 25
 _END = re.compile(rb"([.!?]+(?:\s+|\Z)|\n\s*)")
 
 

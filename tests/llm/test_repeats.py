@@ -35,7 +35,7 @@ def brute_force(rows, split, key, length, enough):
 
 
 CASES = [
-    (sentence_spans.without_repeated_spans, plain_sentences, lambda x: tuple(re.sub(r"[.!?]+(\s+|$)", " ", x).encode().lower().split()), 3, 2**62),
+    (sentence_spans.without_repeated_spans, plain_sentences, lambda x: tuple(re.sub(r"[.!?]+(\s+|$)", " ", x).encode().lower().split()), 3, 25),
     (line_runs.without_repeated_lines, lambda x: x.split("\n"), lambda x: x.encode().strip(), 2, 20),
 ]
 
@@ -79,3 +79,10 @@ def test_long_lines_repeat_alone(spark):
     rows = [(1, long), (2, long), (3, f"own\n{short}\n{long}\nother"), (4, f"new\n{short}\nlast")]
     got = left(line_runs.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
     assert got == {1: (long.split(), 0), 2: ([], 1), 3: (["own", "Read", "more", "other"], 1), 4: (["new", "Read", "more", "last"], 0)}
+
+
+def test_one_or_two_long_sentences_are_a_passage(spark):
+    one, two = " ".join(f"w{i}" for i in range(25)) + ".", "a " * 12 + "b. " + "c " * 12 + "d."
+    rows = [(1, one), (2, one), (3, f"Own. {one} Other."), (4, two), (5, f"First. {two} Last."), (6, "Own. New.")]
+    got = left(sentence_spans.without_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert got == {1: (one.split(), 0), 2: ([], 1), 3: (["Own.", "Other."], 1), 4: (two.split(), 0), 5: (["First.", "Last."], 2), 6: (["Own.", "New."], 0)}
