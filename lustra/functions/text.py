@@ -91,3 +91,16 @@ def norm_customer_id(c: str | Column = "customer_id") -> Column:
     """Customer ids are compared stripped and upper-cased; empty becomes null."""
     v = F.upper(strip(col_of(c)))
     return F.when(v != "", v)
+
+
+def row_digest(schema: T.StructType) -> Column:
+    """128 bits that tell rows apart as grouping does: nulls are equal, and so are NaNs and both zeros.
+
+    Nested cells count as their JSON text."""
+    nested = (T.ArrayType, T.MapType, T.StructType)
+    cells = [
+        F.to_json(F.struct(quote(f.name)), {"ignoreNullFields": "false"}) if isinstance(f.dataType, nested) else F.col(quote(f.name))
+        for f in schema.fields
+    ]
+    missing = F.array(*[F.col(quote(f.name)).isNull() for f in schema.fields])  # hashes skip nulls
+    return F.struct(*[F.xxhash64(F.lit(seed), missing, *cells).alias(name) for seed, name in ((1, "high"), (2, "low"))])

@@ -84,14 +84,14 @@ def add_age_bucket(df: DataFrame, column: str = "age") -> DataFrame:
     return df.withColumn("age_bucket", age_band(age))
 
 
-def flag_high_value_customers(df: DataFrame, revenue_col: str = "revenue", percentile: float = 0.9, value_count: int | None = None) -> DataFrame:
+def flag_high_value_customers(df: DataFrame, revenue_col: str = "revenue", percentile: float = 0.9, near: tuple | None = None) -> DataFrame:
     """is_high_value: revenue at or above its linearly interpolated quantile.
 
-    ``value_count`` (non-missing revenue values, when known) skips a pass."""
+    ``near`` (two values that the quantile most likely lies between) skips a pass."""
     if revenue_col not in df.columns:
         return df
-    counts = None if value_count is None else {revenue_col: value_count}
-    threshold = exact_quantiles(df, [revenue_col], [percentile], counts=counts)[revenue_col][0]
+    brackets = None if near is None else {revenue_col: [near]}
+    threshold = exact_quantiles(df, [revenue_col], [percentile], brackets)[revenue_col][0]
     x = F.col(quote(revenue_col)).cast("double")
     if threshold is None:
         flag = F.lit(False)

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
-from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lustra import LANDING_ORDER
@@ -27,20 +26,20 @@ def dense_row_numbers(df: DataFrame, order_by, name: str = "_row_number") -> Dat
 
     The rows are range-partitioned and sorted, the sorted table is checkpointed
     to the shared folder (so partitioning is fixed), each partition's size is
-    counted (one small row per partition), and each row gets its partition's
-    offset plus its position inside the partition."""
+    counted, and each row gets its position inside the partition plus the rows
+    before it, from a table with one row per partition."""
     checkpoint_dir(df.sparkSession)
     order = [F.col(quote(c)) for c in order_by]
     # Kept in memory while checkpointing, so the sort runs once, not twice.
     tagged = df.orderBy(*order).withColumn("__pid", F.spark_partition_id()).persist()
     ordered = tagged.checkpoint(eager=True)
     tagged.unpersist()
-    sizes = {r["__pid"]: r["count"] for r in ordered.groupBy("__pid").count().collect()}
-    before = list(accumulate((sizes.get(i, 0) for i in range(max(sizes, default=-1))), initial=0))
-    position = F.monotonically_increasing_id() - (F.col("__pid").cast("long") * F.lit(1 << 33))
-    offset = F.array(*map(F.lit, before)).getItem(F.col("__pid")).cast("long")
-    numbered = ordered.withColumn(name, offset + position + 1)
-    return numbered.drop("__pid")
+    until = F.sum("count").over(Window.orderBy("__pid")) - F.col("count")
+    offsets = ordered.groupBy("__pid").count().select("__pid", until.alias("__before"))
+    position = F.monotonically_increasing_id() - F.shiftleft(F.col("__pid").cast("long"), 33)
+    placed = ordered.withColumn("__position", position).join(F.broadcast(offsets), "__pid")
+    columns = [F.col(quote(c)) for c in df.columns if c != name]
+    return placed.select(*columns, (F.col("__before") + F.col("__position") + 1).alias(name))
 
 
 def add_ingestion_metadata(

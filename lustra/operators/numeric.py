@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from lustra.functions.parse import to_number
 from lustra.functions.text import is_missing, quote
-from lustra.operators.stats import exact_quantiles, moments
+from lustra.operators.stats import bracket, clean_values, exact_quantiles, moments, sketch
 from lustra.operators.text import _rewrite
 from lustra.session import run_concurrently
 
@@ -135,19 +135,20 @@ def add_missingness_flags(df: DataFrame, columns=None) -> DataFrame:
     return df.select(*[F.col(quote(c)) for c in df.columns], *flags)
 
 
-def _missing_counts(df: DataFrame, cols: list[str]) -> dict:
-    """Missing cells (null, NaN) per column and the row count (key None), in one pass."""
+def _missing_counts(df: DataFrame, cols: list[str], sketched=()) -> tuple[dict, dict]:
+    """In one pass: missing cells (null, NaN) per column with the row count (key None), and sketches of the columns ``sketched``."""
     types = {f.name: f.dataType for f in df.schema.fields}
     row = df.agg(
         *[F.count_if(is_missing(quote(c), types[c])).alias(f"n{i}") for i, c in enumerate(cols)],
+        *[sketch(clean_values(c, types[c])).alias(f"s{i}") for i, c in enumerate(sketched)],
         F.count(F.lit(1)).alias("rows"),
     ).first()
     out = {c: row[f"n{i}"] for i, c in enumerate(cols)}
     out[None] = row["rows"]
-    return out
+    return out, {c: row[f"s{i}"] for i, c in enumerate(sketched)}
 
 
-def numeric_fills(df: DataFrame, strategy: str = "median", fill_value=None, columns=None, counts: dict | None = None) -> dict:
+def numeric_fills(df: DataFrame, strategy: str = "median", fill_value=None, columns=None, counts: dict | None = None, sketches: dict | None = None) -> dict:
     """Fill value per numeric column holding a missing value (None: leave as is)."""
     if strategy not in IMPUTE_STRATEGIES:
         raise ValueError(f"unknown strategy {strategy!r}; use one of {IMPUTE_STRATEGIES}")
@@ -155,13 +156,13 @@ def numeric_fills(df: DataFrame, strategy: str = "median", fill_value=None, colu
     if not cols:
         return {}
     if counts is None or any(c not in counts for c in cols):
-        counts = _missing_counts(df, cols)
+        counts, sketches = _missing_counts(df, cols, cols if strategy == "median" else ())
     missing = [c for c in cols if counts[c] > 0]
     if not missing:
         return {}
     if strategy == "median":
-        present = {c: counts[None] - counts[c] for c in missing}
-        q = exact_quantiles(df, missing, [0.5], counts=present)
+        near = None if sketches is None else {c: [bracket(sketches[c], 0.5)] for c in missing}
+        q = exact_quantiles(df, missing, [0.5], near)
         return {c: q[c][0] for c in missing}
     if strategy == "mean":
         m = moments(df, missing)
@@ -184,7 +185,7 @@ def text_fills(df: DataFrame, fill_value: str | None = None, exclude=("customer_
     if not cols:
         return {}
     if counts is None or any(c not in counts for c in cols):
-        counts = _missing_counts(df, cols)
+        counts, _ = _missing_counts(df, cols)
     missing = [c for c in cols if counts[c] > 0]
     if not missing:
         return {}
@@ -207,14 +208,15 @@ def _apply_fills(df: DataFrame, numbers: dict, texts: dict) -> DataFrame:
     return _rewrite(df, rewrites)
 
 
-def impute_numeric(df: DataFrame, strategy: str = "median", fill_value=None, columns=None, counts: dict | None = None) -> DataFrame:
+def impute_numeric(df: DataFrame, strategy: str = "median", fill_value=None, columns=None, counts: dict | None = None, sketches: dict | None = None) -> DataFrame:
     """Fill nulls and NaN in numeric columns by median, mean, constant or mode.
 
-    ``counts`` ({column: missing cells, None: rows}) skips the counting pass.
+    ``counts`` ({column: missing cells, None: rows}) and ``sketches`` ({column:
+    ``stats.sketch``}) of an earlier pass are used instead of another one.
 
     Columns with nothing missing are untouched. A filled integer column comes
     back as double. A column with no values stays as is under median and mean."""
-    return _apply_fills(df, numeric_fills(df, strategy, fill_value, columns, counts), {})
+    return _apply_fills(df, numeric_fills(df, strategy, fill_value, columns, counts, sketches), {})
 
 
 def numeric_modes(df: DataFrame, columns: list[str]) -> dict:
@@ -260,15 +262,16 @@ def impute_categorical(df: DataFrame, fill_value: str | None = None, exclude=("c
     return _apply_fills(df, {}, text_fills(df, fill_value, exclude, columns, counts))
 
 
-def impute_missing(df: DataFrame, strategy: str = "median", fill_value=None, exclude=("customer_id", "email"), counts: dict | None = None) -> DataFrame:
+def impute_missing(df: DataFrame, strategy: str = "median", fill_value=None, exclude=("customer_id", "email"), counts: dict | None = None, sketches: dict | None = None) -> DataFrame:
     """Numeric then categorical imputation, as one step. Filling numbers does
     not touch text, so both statistics come from the same table: one pass for
     the missing counts, then the median and mode jobs side by side."""
-    cols = numeric_columns(df) + text_columns_to_fill(df, exclude)
+    numbers = numeric_columns(df)
+    cols = numbers + text_columns_to_fill(df, exclude)
     if counts is None or any(c not in counts for c in cols):
-        counts = _missing_counts(df, cols) if cols else {None: 0}
+        counts, sketches = _missing_counts(df, cols, numbers if strategy == "median" else ()) if cols else ({None: 0}, {})
     numbers, texts = run_concurrently(
-        lambda: numeric_fills(df, strategy, fill_value if strategy == "constant" else None, counts=counts),
+        lambda: numeric_fills(df, strategy, fill_value if strategy == "constant" else None, counts=counts, sketches=sketches),
         lambda: text_fills(df, fill_value, exclude, counts=counts),
     )
     return _apply_fills(df, numbers, texts)

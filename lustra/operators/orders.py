@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lustra.functions.text import norm_customer_id, strip
 from lustra.operators.features import as_of_literal, customer_signups, floor_days_between
 from lustra.operators.stats import exact_quantiles
+from lustra.session import materialized
 
 PERIOD_GRAINS = ("day", "week", "month", "quarter", "year")
 
@@ -96,7 +97,8 @@ def rfm_metrics(customers: DataFrame, purchases: DataFrame, as_of="2025-01-01T00
         floor_days_between(F.col("last_order").cast("timestamp_ntz"), ref).alias("recency_days"),
         F.col("frequency").cast("bigint"),
         F.col("monetary").cast("double"),
-    ).persist()
+    )
+    metrics = materialized(metrics)
     cuts = exact_quantiles(metrics, ["recency_days", "frequency", "monetary"], [0.2, 0.4, 0.6, 0.8])
     return metrics.select(
         "customer_id",

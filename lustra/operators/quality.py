@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lustra import LANDING_ORDER
-from lustra.functions.text import EMAIL_PATTERN, is_missing, quote
+from lustra.functions.text import EMAIL_PATTERN, is_missing, quote, row_digest
 from lustra.operators.columns import _null_counts
 from lustra.operators.numeric import numeric_columns, outlier_counts
-from lustra.operators.stats import exact_quantiles
+from lustra.operators.stats import bracket, exact_quantiles, sketch
 from lustra.session import run_concurrently
 
 REQUIRED_COLUMNS = ("customer_id", "email", "signup_date", "country")
@@ -37,10 +37,12 @@ def check_required_columns(df: DataFrame, required=REQUIRED_COLUMNS) -> list[str
 
 
 def duplicate_row_count(df: DataFrame) -> tuple[int, int]:
-    """(rows, rows repeating an earlier one) over all columns."""
-    row = df.agg(F.count(F.lit(1)).alias("n")).first()
-    distinct = df.distinct().count()
-    return row["n"], row["n"] - distinct
+    """(rows, rows repeating an earlier one) over all columns.
+
+    Rows meet as digests of a fixed width, and copies are counted before the shuffle."""
+    counted = df.groupBy(row_digest(df.schema).alias("digest")).agg(F.count(F.lit(1)).alias("n"))
+    rows, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    return rows, rows - distinct
 
 
 def check_duplicate_rows(df: DataFrame) -> DataFrame:
@@ -100,7 +102,7 @@ def validation_findings(df: DataFrame, required=REQUIRED_COLUMNS, missing_thresh
     column and the row count (key None), for later steps to reuse.
 
     Three passes whatever the column count: one aggregate for rows, nulls,
-    malformed emails and moments; a distinct count; an outlier count."""
+    malformed emails and moments; a count of repeated rows; an outlier count."""
     findings = []
     cols = len(df.columns)
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -118,7 +120,7 @@ def validation_findings(df: DataFrame, required=REQUIRED_COLUMNS, missing_thresh
     if not cols:
         findings.append(("not_empty", "error", None, 0, None))
         return findings, 0
-    stats, distinct = run_concurrently(lambda: df.agg(*exprs).first(), lambda: df.distinct().count())
+    stats, (_, dups) = run_concurrently(lambda: df.agg(*exprs).first(), lambda: duplicate_row_count(df))
     rows = stats["__rows"]
     if null_counts is not None:
         null_counts.update({c: stats[f"n{i}"] for i, c in enumerate(df.columns)})
@@ -129,7 +131,6 @@ def validation_findings(df: DataFrame, required=REQUIRED_COLUMNS, missing_thresh
     absent = check_required_columns(df, required)
     if absent:
         findings.append(("required_columns", "error", ", ".join(absent), len(absent), None))
-    dups = rows - distinct
     if dups:
         findings.append(("duplicate_rows", "warning", None, dups, dups / rows))
     for i, c in enumerate(df.columns):
@@ -205,11 +206,14 @@ def profile_table(df: DataFrame, approximate: bool = False, accuracy: int = 10_0
         ]
         if approximate:
             exprs.append(F.percentile_approx(x, F.lit([0.25, 0.5, 0.75]), accuracy).alias(f"q{i}"))
+        else:
+            exprs.append(sketch(x).alias(f"q{i}"))
     row = df.agg(*exprs).first()
     if approximate:
         quartiles = {c: row[f"q{i}"] or [None, None, None] for i, c in enumerate(numeric)}
     else:
-        quartiles = exact_quantiles(df, numeric, [0.25, 0.5, 0.75])
+        quarters = [0.25, 0.5, 0.75]
+        quartiles = exact_quantiles(df, numeric, quarters, {c: [bracket(row[f"q{i}"], q) for q in quarters] for i, c in enumerate(numeric)})
     out = []
     for i, c in enumerate(df.columns):
         base = (c, _type_name(types[c]), row["__rows"], row[f"nn{i}"])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lustra import LANDING_ORDER
-from lustra.functions.text import is_missing, normalized_key, quote
+from lustra.functions.text import is_missing, normalized_key, quote, row_digest
 
 REQUIRED_COLUMNS = ("customer_id", "email", "signup_date", "country")
 
@@ -23,13 +23,18 @@ def _order_columns(df: DataFrame, order_by) -> list[str]:
     return [c for c in order_by if c in df.columns]
 
 
-def _first_per_group(df: DataFrame, keys: list, rank: list) -> DataFrame:
+def _first_per_group(df: DataFrame, keys: list, blank, rank: list) -> DataFrame:
     """One row per distinct ``keys``: the one with the smallest ``rank`` tuple,
-    any of equal rank being taken. Keys are Column expressions named __k<i>."""
+    any of equal rank being taken. Rows where ``blank`` all stay.
+
+    For that, blank rows are grouped by their whole content instead, and each such group comes back as
+    often as it had rows. Its key holds the partition, too, so no group outgrows one."""
     cols = df.columns
     payload = F.struct(*[F.col(quote(c)).alias(f"c{i}") for i, c in enumerate(cols)])
-    rank = rank or [F.lit(0).alias("none")]
-    best = df.groupBy(*keys).agg(F.min_by(payload, F.struct(*rank)).alias("__best"))
+    own = F.when(blank, F.struct(row_digest(df.schema), F.spark_partition_id()))
+    best = df.groupBy(*keys, own.alias("__own")).agg(F.min_by(payload, F.struct(*rank)).alias("__best"), F.count(F.lit(1)).alias("__n"))
+    times = F.sequence(F.lit(1).cast("long"), F.when(F.col("__own").isNull(), 1).otherwise(F.col("__n")))
+    best = best.select("__best", F.explode(times))
     return best.select(*[F.col("__best").getField(f"c{i}").alias(c) for i, c in enumerate(cols)])
 
 
@@ -74,13 +79,11 @@ def resolve_fuzzy_duplicates(df: DataFrame, key_groups=(("customer_id",), ("emai
         for p in parts:
             blank = blank & (p == "")
         filled = sum((~is_missing(quote(c), types.get(c))).cast("int") for c in out.columns)
-        keyed = out.where(~blank)
-        bypass = out.where(blank)
         rank = [(-filled).alias("completeness")] + [
             F.col(quote(c)).alias(f"o{i}") for i, c in enumerate(order)
         ]
         keys = [p.alias(f"__k{i}") for i, p in enumerate(parts)]
-        out = _first_per_group(keyed, keys, rank).unionByName(bypass)
+        out = _first_per_group(out, keys, blank, rank)
     return out
 
 

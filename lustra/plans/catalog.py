@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lustra.functions.parse import parse_date
 from lustra.operators import casts, columns, drift, features, history, identity, lineage, numeric, orders, personal_data, quality, rows, text
 from lustra.plans import jobs, layers
-from lustra.plans.steps import AS_OF, cast_with_statistics, checkpointed, cleaning_steps, filled_value_count
+from lustra.plans.steps import AS_OF, cast_with_statistics, checkpointed, cleaning_steps, filled_bracket
 from lustra.session import work_path
 from lustra.sources import files
 from lustra.streaming import jobs as streams
@@ -329,10 +329,10 @@ def high_value_by_country_age(spark, folder):
     # One pass gathers the cast decision, clipping moments and missing counts.
     df, statistics = cast_with_statistics(df)
     df = numeric.clip_outliers(df, None, 3.0, stats=statistics["moments"])
-    df = numeric.impute_numeric(df, "median", counts=statistics["missing"])
+    df = numeric.impute_numeric(df, "median", counts=statistics["missing"], sketches=statistics["sketches"])
     df = text.normalise_country_code(df)
     df = features.add_age_bucket(df)
-    df = features.flag_high_value_customers(df, "revenue", 0.9, value_count=filled_value_count(statistics, "revenue"))
+    df = features.flag_high_value_customers(df, "revenue", 0.9, near=filled_bracket(statistics, "revenue", 0.9))
     return df.groupBy("country", "age_bucket").agg(
         F.count(F.lit(1)).cast("bigint").alias("customer_count"),
         F.count_if(F.col("is_high_value")).cast("bigint").alias("high_value_count"),

@@ -9,7 +9,7 @@ import os
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -104,17 +104,24 @@ def clean_file(
 
     The default target is ``clean_<input name>`` in ``output_dir``; Parquet
     unless the target ends in .csv. Every run adds its audit row to the table
-    ``<target>_audit``; nothing else is written after a failed validation or step. Returns (written table read back or None, audit row)."""
+    ``<target>_audit``; nothing else is written after a failed validation or step.
+    Rows are counted while they are written, so the result is computed once.
+    Returns (written table read back or None, audit row)."""
     if output_path is None:
         if output_dir is None:
             raise ValueError("give output_path or output_dir")
         output_path = os.path.join(output_dir, "clean_" + os.path.basename(input_path.rstrip("/")))
     raw = read_file(spark, input_path)
-    out, result, _ = clean_table(raw, skip_validation=skip_validation, as_of=as_of)
+    out, result, _ = clean_table(raw, skip_validation=skip_validation, as_of=as_of, measure=False)
+    if skip_validation:
+        result.rows_in = raw.count()
+    if out is not None:
+        written = Observation()
+        write_file(out.observe(written, F.count(F.lit(1)).alias("rows")), output_path)
+        result.rows_out = written.get["rows"]
     audit_frame(spark, result).write.mode("append").parquet(output_path.rstrip("/") + "_audit")
     if out is None:
         return None, audit_frame(spark, result)
-    write_file(out, output_path)
     if output_path.rstrip("/").lower().endswith(".csv"):
         written = read_csv_as(spark, output_path, out.schema)
     else:

@@ -34,7 +34,7 @@ def silver_steps(df: DataFrame) -> DataFrame:
     df = columns.remove_pii_columns(df)
     df, statistics = cast_with_statistics(df)
     df = numeric.clip_outliers(df, None, 3.0, stats=statistics["moments"])
-    return numeric.impute_missing(df, "median", counts=statistics["missing"])
+    return numeric.impute_missing(df, "median", counts=statistics["missing"], sketches=statistics["sketches"])
 
 
 def gold_steps(df: DataFrame, as_of: datetime = AS_OF) -> DataFrame:

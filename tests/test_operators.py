@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from lustra.operators import casts, columns, features, numeric, rows, text
+from lustra.operators import casts, columns, features, numeric, quality, rows, text
 from lustra.operators.quality import report_passed, validation_report
 
 
@@ -358,3 +358,46 @@ def test_source_file_is_the_file_read(spark):
     out = lineage.add_ingestion_metadata(spark.read.parquet(path), order_by=["id"])
     assert all(path.split("/")[-2] in r._source_file for r in out.collect())
     assert [r._row_number for r in out.orderBy("id").collect()] == [1, 2, 3]
+
+
+def test_quantiles_where_digits_hardly_help(spark, monkeypatch):
+    """Infinite and very large values, many ties, and brackets that miss."""
+    import numpy as np
+
+    from lustra.operators import stats
+
+    monkeypatch.setattr(stats, "DIGITS", 60)
+    wide = [float(f"{sign}1e{power}") for power in range(-300, 309, 19) for sign in ("", "-")] + [math.inf, math.inf, -math.inf, 0.0, -0.0]
+    values = wide + [7.0] * 60
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    qs = [0.0, 0.13, 0.5, 0.8, 0.97, 1.0]
+    ranks = [round(q * (len(values) - 1)) / (len(values) - 1) for q in qs]
+    want = [sorted(values)[round(q * (len(values) - 1))] for q in ranks]
+    assert stats.exact_quantiles(df, ["x"], ranks)["x"] == want
+    for near in ((0.0, 0.0), (-5.0, -4.0), (1e300, math.inf), (-math.inf, math.inf)):
+        assert stats.exact_quantiles(df, ["x"], ranks, {"x": [near] * len(qs)})["x"] == want
+    finite = df.where("abs(x) < 1e10")
+    assert np.allclose(stats.exact_quantiles(finite, ["x"], qs)["x"], np.quantile([v for v in values if abs(v) < 1e10], qs), rtol=1e-12, atol=0)
+
+
+def test_rows_repeat_when_grouping_says_so(spark):
+    """Digests tell apart what a plain distinct does, whatever is null or nested."""
+    nan = float("nan")
+    rows = [("a", None, 0.0, [1, None]), (None, "a", 0.0, [None, 1]), ("a", None, -0.0, [1, None]), ("a", None, nan, None), ("a", None, nan, None), (None, None, None, []), (None, None, None, None)]
+    df = spark.createDataFrame(rows, "x string, y string, z double, list array<int>")
+    assert quality.duplicate_row_count(df) == (7, 7 - df.distinct().count()) == (7, 2)
+    assert quality.duplicate_row_count(df.limit(0)) == (0, 0)
+
+
+def test_rows_without_a_key_all_stay(spark):
+    """In every key group, also where they are equal in all columns."""
+    data = [(None, None, 1)] * 3 + [(" ", "", 1), (None, "e", 2), (None, "E ", None), ("k", None, 3), ("K", None, 3), ("k", "x", 4)]
+    df = spark.createDataFrame(data, "customer_id string, email string, n int").repartition(3)
+    got = [tuple(r) for r in rows.resolve_fuzzy_duplicates(df).collect()]
+    assert sorted(got, key=str) == sorted([(None, None, 1)] * 3 + [(" ", "", 1), (None, "e", 2), ("k", "x", 4)], key=str)
+
+
+def test_plan_grows_by_one_grouping_per_key_group(spark):
+    df = spark.createDataFrame([("a", "b", "c")], "x string, y string, z string")
+    plans = [rows.resolve_fuzzy_duplicates(df, groups)._jdf.queryExecution().analyzed().toString() for groups in (["x"], ["x", "y"], ["x", "y", "z"])]
+    assert [plan.count("Aggregate") for plan in plans] == [1, 2, 3]
