@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from lustra import LANDING_ORDER
-from lustra.functions.text import norm_customer_id, quote
+from lustra.functions.text import norm_customer_id, quote, row_digest
 from lustra.operators import casts, text
 from lustra.operators.quality import validation_findings
 from lustra.plans.layers import bronze_layer, gold_steps, parse_level, silver_steps
@@ -234,19 +234,20 @@ def merge_landing_batches(
     table keyed by customer_id (newest record in landing order wins).
 
     Batches are merged ``batches_per_step`` at a time; each step is one commit,
-    whose note tells how many rows each batch had. A restart merges what isn't
-    committed yet, and a batch of which more rows have landed since is merged
+    whose note has a digest of each batch. A restart merges what isn't
+    committed yet, and a batch that has grown or was replaced since is merged
     again, which changes nothing for the rows that were there."""
     table = VersionedTable(spark, target)
-    merged: dict[str, int] = {}
+    merged: dict[str, str] = {}
     for _, note in table.committed():
         merged |= json.loads(note)
-    landed_rows = landed.groupBy(batch_col).count().orderBy(batch_col).collect()
-    pending = [(r[0], r["count"]) for r in landed_rows if merged.get(str(r[0])) != r["count"]]
+    digests = landed.select(F.col(quote(batch_col)).alias("batch"), row_digest(landed.schema).alias("row")).groupBy("batch")
+    digests = digests.agg(F.count("*"), F.bit_xor("row.high"), F.sum(F.col("row.low") % (1 << 31))).orderBy("batch").collect()
+    pending = [(batch, str(digest)) for batch, *digest in digests if merged.get(str(batch)) != str(digest)]
     version = (table.latest_version() or 0) + 1
     for start in range(0, len(pending), batches_per_step):
-        sizes = dict(pending[start : start + batches_per_step])
-        rows = prepare_customer_rows(landed.where(F.col(batch_col).isin(list(sizes))))
-        upsert_customers(table, latest_per_customer(rows), version, json.dumps(sizes))
+        batches = dict(pending[start : start + batches_per_step])
+        rows = prepare_customer_rows(landed.where(F.col(batch_col).isin(list(batches))))
+        upsert_customers(table, latest_per_customer(rows), version, json.dumps(batches))
         version += 1
     return table.read()

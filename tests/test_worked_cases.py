@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from lustra.plans import catalog
+from lustra.plans import catalog, jobs
 from lustra.sources import files
 from tests.conftest import local_dir
 
@@ -71,3 +71,23 @@ def test_parquet_nan_is_null(spark):
     path = f"{local_dir()}/t.parquet"
     spark.createDataFrame([(1, math.nan), (2, 1.5), (3, None)], "a long, b double").write.parquet(path)
     assert sorted(map(tuple, files.read_parquet(spark, path).collect())) == [(1, None), (2, 1.5), (3, None)]
+
+
+def test_csv_keeps_every_digit(spark):
+    """A column with a whole number that no bigint holds stays text."""
+    path = f"{local_dir()}/t.csv"
+    with open(path, "w") as file:
+        file.write("a,b,c\n1,99999999999999999999,2.5\n-7,007,9223372036854775807\n,,\n")
+    got = files.read_csv(spark, path)
+    assert got.dtypes == [("a", "bigint"), ("b", "string"), ("c", "double")]
+    assert [tuple(r)[:2] for r in got.collect()] == [(1, "99999999999999999999"), (-7, "007"), (None, None)]
+
+
+def test_a_replaced_batch_is_merged_again(spark):
+    """It has as many rows as the one before, but a newer email."""
+    columns = "customer_id string, email string, signup_date string, country string, age string, revenue double, is_active string, _batch_id long, _source_file string, _line long"
+    row = lambda email, line: ("C1", email, "2024-01-02", "US", "30", 1.0, "yes", 1, "f", line)
+    target = local_dir() + "/customers"
+    for email, line in (("old@x.example", 2), ("new@x.example", 3)):
+        merged = jobs.merge_landing_batches(spark, spark.createDataFrame([row(email, line)], columns), target)
+        assert [r.email for r in merged.collect()] == [email]
