@@ -39,6 +39,7 @@ NOISE = 256
 STEP = 512
 #: Each round trains on its share of the tokens; together they take every token once.
 ROUNDS = 3
+RATE = 0.05
 SMOOTH = 0.1
 #: Bytes of word keys that a task turns into tables of numbers at a time.
 KEY_BYTES = 1_000_000
@@ -134,14 +135,19 @@ def _add(total: np.ndarray, squares: np.ndarray, rows: np.ndarray, gradient: np.
     total[places] -= (rate / np.sqrt(moved))[:, None] * summed
 
 
-def improve(model: dict, contexts: np.ndarray, shares: np.ndarray, rate: float, seed: int) -> dict:
+def still() -> np.ndarray:
+    """How much each row of the three matrices has moved before training."""
+    return np.full((3, CLASSES), 1e-2, np.float32)
+
+
+def improve(model: dict, contexts: np.ndarray, shares: np.ndarray, rate: float, seed: int, squares: np.ndarray) -> dict:
     """Noise-contrastive steps over rows of two context classes and the next one.
+    ``squares`` (see ``still``) goes on from one call to the next, so that steps get shorter.
     The rows of a step share its noise, so that all scores are one matrix product."""
     rng = np.random.default_rng(seed)
     first, second, after = (model[k].copy() for k in ("first", "second", "next"))
     # The bias goes along as one more dimension, which is 1 in every context.
     after = np.column_stack([after, model["bias"]])
-    squares = np.full((3, CLASSES), 1e-2, np.float32)
     edges, log_noise = np.cumsum(shares), np.log(NOISE * shares).astype(np.float32)
     for some in np.array_split(contexts[rng.permutation(len(contexts))], len(contexts) // STEP + 1):
         if not len(some):
@@ -204,13 +210,13 @@ def _trained(train: DataFrame, vocabulary, shares: np.ndarray) -> dict:
         start = train.sparkSession.sparkContext.broadcast(model)
 
         def learn(batches: Iterator[pa.RecordBatch], turn=turn, start=start) -> Iterator[pa.RecordBatch]:
-            now, seen = start.value, 0
+            now, seen, squares = start.value, 0, still()
             for batch in batches:
                 for x in batch["classes"].to_pylist():
                     classes = np.frombuffer(x, np.int16)
                     tokens = np.flatnonzero(classes >= 0)[turn::ROUNDS]
                     contexts = np.maximum(classes[np.add.outer(tokens, [-2, -1, 0])], 0).astype(np.int64)
-                    now = improve(now, contexts, shares, 0.1 / (1 + turn), turn)
+                    now = improve(now, contexts, shares, RATE / (1 + turn), turn, squares)
                     seen += len(contexts)
             rows = np.frombuffer(packed(now), np.float32).reshape(CLASSES, -1)
             yield pa.record_batch({
@@ -219,12 +225,12 @@ def _trained(train: DataFrame, vocabulary, shares: np.ndarray) -> dict:
                 "weights": pa.array([x.tobytes() for x in rows], pa.binary()),
             })
 
-        means = (
-            pieces.mapInArrow(learn, "class long, seen double, weights binary")
-            .withColumn("part", F.col("class") % 32)
-            .groupBy("part")
-            .applyInArrow(_mean, "class long, weights binary")
-        )
+        means, kind = pieces, "class long, seen double, weights binary"
+        means = means.mapInArrow(learn, kind).withColumn("lot", F.floor(F.spark_partition_id() / 64))
+        # First of 64 tasks at a time, so that no group grows with their number.
+        part = (F.col("class") % 32).alias("part")
+        for keys in ([part, "lot"], [part]):
+            means = means.groupBy(*keys).applyInArrow(_mean, kind)
         rows = np.array([np.frombuffer(r.weights, np.float32) for r in sorted(means.collect(), key=lambda r: r["class"])])
         if len(rows):
             model = {"first": rows[:, :SIZE], "second": rows[:, SIZE : 2 * SIZE], "next": rows[:, 2 * SIZE : -1], "bias": rows[:, -1]}
@@ -251,7 +257,7 @@ def _mean(table: pa.Table) -> pa.Table:
     weights = np.array([np.frombuffer(x, np.float32) for x in table["weights"].to_pylist()])
     names = np.unique(classes)
     rows = [np.average(weights[classes == x], axis=0, weights=seen[classes == x]).astype(np.float32).tobytes() for x in names]
-    return pa.table({"class": names, "weights": pa.array(rows, pa.binary())})
+    return pa.table({"class": names, "seen": [seen[classes == x].sum() for x in names], "weights": pa.array(rows, pa.binary())})
 
 
 def scored(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -37,6 +37,13 @@ def test_landed_documents(spark, counted, monkeypatch):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
+def test_learning_beats_counts_where_one_task_has_all_texts(spark):
+    """By a fifth of a digit for each unseen token."""
+    unseen = [r for r in log_bilinear.scored(texts.documents(spark, data_dir("sf0.1")).coalesce(1)).collect() if r.held_out]
+    tokens = sum(r.n_tokens for r in unseen)
+    assert sum(r.score - r.base_score for r in unseen) / tokens > 0.2
+
+
 def test_probabilities_add_up_to_one():
     shares = np.full(log_bilinear.CLASSES, 1 / log_bilinear.CLASSES)
     model = log_bilinear.fresh(shares)
