@@ -26,16 +26,16 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return mixed(docs).select("doc_id", "size", "source_size", "target", "taken")
 
 
-def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 1) -> DataFrame:
+def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 1, also: tuple = ()) -> DataFrame:
     """One row per row of ``docs``: doc_id, source, size (words), source_size,
-    target (of its source) and taken (words, repeats counted).
+    target (of its source) and taken (words, repeats counted), then the columns ``also`` of ``docs``.
 
     Sources weigh WEIGHTS by turns, in the order of their code points; a null source
     is the last. Null and empty texts have no words, and nothing is taken of
     them. Rows may repeat ids, and each counts. Other columns are ignored. The same rows and seed
     give the same mix, whatever their order, but among rows equal in id and size."""
     words = F.coalesce(F.regexp_count(text_col, F.lit(texts.WORD)), F.lit(0))
-    draw = F.xxhash64(F.coalesce(F.col(id_col).cast("long"), F.lit(texts.NO_ID)), F.lit(seed))
+    draw = F.xxhash64(F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col)), F.lit(seed))
     sized = materialized(
         docs.select(
             F.col(id_col).alias("doc_id"),
@@ -43,6 +43,7 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
             words.cast("long").alias("size"),
             draw.alias("draw"),
             F.pmod(draw, F.lit(PARTS)).alias("part"),
+            *also,
         )
     )
     parts = sized.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
@@ -61,7 +62,7 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
     inside = joined.where(split).withColumn("more", F.least("size", F.greatest(F.lit(0), F.col("open") - (F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")))))
     outside = joined.where(~split).withColumn("more", F.when(F.col("open") > 0, F.col("size")).otherwise(0))
     return inside.unionByName(outside).select(
-        "doc_id", "source", "size", "source_size", "target", (F.col("times") * F.col("size") + F.col("more")).cast("long").alias("taken")
+        "doc_id", "source", "size", "source_size", "target", (F.col("times") * F.col("size") + F.col("more")).cast("long").alias("taken"), *also
     )
 
 
@@ -94,20 +95,16 @@ def _targets(sources: DataFrame) -> DataFrame:
 def repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 1) -> DataFrame:
     """The mix itself: the rows of ``docs`` as often as it takes them. Of a
     document that is taken in part, the last row has the first words. Documents
-    without words aren't in the mix. Where rows repeat an id, each is taken as
-    often as the longest of them."""
-    most = F.max(F.struct("size", "taken"))
-    mix = (
-        mixed(docs, id_col, text_col, source_col, seed)
-        .groupBy(F.col("doc_id").alias("_id"))
-        .agg(most["size"].alias("_size"), most["taken"].alias("_taken"))
-        .where("_taken > 0")
-    )
-    words = F.regexp_extract_all(text_col, F.lit(r"[\x20\x09-\x0D]*" + texts.WORD), F.lit(0))
-    left = F.col("_taken") - F.col("_turn") * F.col("_size")
+    without words aren't in the mix. Rows may repeat ids or have none, and columns may have any names."""
+    rows = texts.numbered(docs)
+    named = rows.select("row", F.col("doc")[id_col].alias("doc_id"), F.col("doc")[text_col].alias("text"), F.col("doc")[source_col].alias("source"))
+    mix = mixed(named, seed=seed, also=("row",)).where("taken > 0").select("row", "size", "taken")
+    text = F.col("doc")[text_col]
+    words = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + texts.WORD), F.lit(0))
+    left = F.col("taken") - F.col("turn") * F.col("size")
+    part = F.when(left < F.col("size"), F.array_join(F.slice(words, 1, left.cast("int")), "")).otherwise(text)
     return (
-        docs.join(mix, F.col(id_col).eqNullSafe(F.col("_id")))
-        .withColumn("_turn", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_taken") - 1) / F.col("_size")))))
-        .withColumn(text_col, F.when(left < F.col("_size"), F.array_join(F.slice(words, 1, left.cast("int")), "")).otherwise(F.col(text_col)))
-        .select(*docs.columns)
+        rows.join(mix, "row")
+        .withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("taken") - 1) / F.col("size")))))
+        .select(*(part.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns))
     )

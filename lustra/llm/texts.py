@@ -17,6 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from lustra.functions.text import quote
+from lustra.session import materialized
+
 WORD = r"[^\x20\x09-\x0D]+"
 #: Stands for a null id while ids are packed as whole numbers.
 NO_ID = -(2**63)
@@ -28,6 +31,12 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Each row as ``doc``, with a ``row`` number of its own, whatever ids and columns it has. It is
+    written as a table, so that all who read it see the same numbers."""
+    return materialized(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*map(quote, docs.columns)).alias("doc")))
+
+
 def lower_az(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from lustra.llm import source_mixing, texts
@@ -71,3 +72,13 @@ def test_rows_of_the_mix_hold_the_words_taken(spark):
         words[r.doc_id] += len(r.text.encode().split())
         assert whole[r.doc_id].startswith(r.text)
     assert dict(words) == taken
+
+
+def test_rows_without_ids_reach_their_targets(spark):
+    """Each row is taken for itself, though none has an id of its own."""
+    rows = [(None if i % 3 else 5, "w " * (1 + i % 40), "ab"[i % 4 == 0], i, i) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _size int, turn int")
+    got = source_mixing.repeated(docs)
+    assert got.columns == docs.columns
+    words = {r.source: r.n for r in got.groupBy("source").agg(F.sum(F.size(F.split(F.trim("text"), " "))).alias("n")).collect()}
+    assert words == {r.source: pytest.approx(r.target, abs=1) for r in source_mixing.mixed(docs).select("source", "target").distinct().collect()}

@@ -1,4 +1,4 @@
-"""The stages of the corpus pipeline, one after the other."""
+"""Raw documents through all stages, one after the other."""
 
 import corpus_pipeline
 from pyspark.sql import functions as F
@@ -33,3 +33,13 @@ def test_odd_rows_go_through_all_stages(spark):
     for _, stage in corpus_pipeline.STAGES:
         empty = materialized(stage(spark, empty, "")) if stage is not corpus_pipeline.STAGES[-1][1] else stage(spark, empty, "")
     assert empty.count() == 0
+
+
+def test_near_duplicates_are_told_by_row(spark):
+    """Rows that share an id, or have none, are documents of their own; columns may have any name."""
+    long = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen twenty"
+    rows = [(7, long), (3, long + " more"), (3, "quite another text than the one before it"), (None, "a text without an id"), (None, long), (9, None), (9, "")]
+    docs = spark.createDataFrame([(i, x, 0, 0) for i, x in rows], "doc_id long, text string, row int, `group` int").repartition(3)
+    left = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in left.collect()), key=str) == sorted([r for r in rows if r[1] is None or not r[1].startswith("one")] + [(3, long + " more")], key=str)
