@@ -6,8 +6,9 @@ attention says how much each counts, and the weighted sum of the encodings
 gives the document's score (attention-based multiple-instance learning).
 
 A passage is described by how characters of different kinds follow each
-other and by how much of it is new, so the model works in any language and on
-texts of any length. It is trained in numpy on a bounded sample."""
+other, by how much of it is new, and by how its words look: hashed runs of four
+characters are compared with those of good documents. So the model works in any language that
+labels cover, and on texts of any length. It is trained in numpy on a bounded sample."""
 
 from __future__ import annotations
 
@@ -23,6 +24,10 @@ from lustra.llm import texts
 PASSAGE = 512
 #: Labelled documents, about, from which the model is learned.
 SAMPLE = 6000
+#: Passages of a labelled document, evenly over its text, that are learned from.
+BAG = 128
+#: Hashed runs of four characters.
+RUNS = 1 << 17
 HIDDEN = 16
 GOOD_FROM = 0.3
 #: Kinds of bytes: white space, small, capital, digits, sentence marks, other marks, brackets and the like, other alphabets.
@@ -32,7 +37,10 @@ KINDS[97:123], KINDS[65:91], KINDS[48:58], KINDS[128:] = 1, 2, 3, 7
 KINDS[[ord(x) for x in ".,;:?'-\""]] = 4
 KINDS[[ord(x) for x in "#*$%&|<>{}[]()_=/\\"]] = 6
 N_KINDS = 8
-WIDTH = N_KINDS * N_KINDS + 2
+WIDTH = N_KINDS * N_KINDS + 4
+#: Small letters for capitals.
+LOWER = np.arange(256, dtype=np.uint32)
+LOWER[65:91] += 32
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,9 +50,16 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     return scored(docs, known).select("doc_id", texts.held_out(F.col("doc_id"), 5).alias("held_out"), "score", "predicted")
 
 
-def passages(text: bytes) -> np.ndarray:
+def runs(data: np.ndarray) -> np.ndarray:
+    """A number for each run of four characters, capitals aside."""
+    four = np.lib.stride_tricks.sliding_window_view(LOWER[data], 4) @ np.array([1, 1 << 8, 1 << 16, 1 << 24], np.uint32)
+    return (four * np.uint32(0x9E3779B1)) >> np.uint32(32 - 17)
+
+
+def passages(text: bytes, familiar: np.ndarray) -> np.ndarray:
     """One row per passage: how often each kind of character follows each (square
-    roots of shares), the share of new runs of eight characters, and how full the passage is."""
+    roots of shares), how familiar its runs of four characters are and how many aren't at
+    all, the share of new runs of eight characters, and how full the passage is."""
     data = np.frombuffer(text, np.uint8)
     n = max(-(-len(data) // PASSAGE), 1)
     rows = np.zeros((n, WIDTH), np.float32)
@@ -54,7 +69,11 @@ def passages(text: bytes) -> np.ndarray:
     at = np.arange(len(data) - 1) // PASSAGE
     pairs = at * N_KINDS**2 + kind[:-1] * np.int64(N_KINDS) + kind[1:]
     sizes = np.bincount(at, minlength=n)
-    rows[:, :-2] = np.sqrt(np.bincount(pairs, minlength=n * N_KINDS**2).reshape(n, -1) / np.maximum(sizes, 1)[:, None])
+    rows[:, :-4] = np.sqrt(np.bincount(pairs, minlength=n * N_KINDS**2).reshape(n, -1) / np.maximum(sizes, 1)[:, None])
+    known = familiar[runs(data)]
+    of = np.arange(len(known)) // PASSAGE
+    for column, values in ((-4, known), (-3, known == 0)):
+        rows[:, column] = np.bincount(of, values, n) / np.maximum(np.bincount(of, minlength=n), 1)
     eight = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, 8)).view(np.uint64).ravel()
     for i in range(n):
         here = np.sort(eight[i * PASSAGE : (i + 1) * PASSAGE])
@@ -116,10 +135,14 @@ class Model:
                     self.w[k] = self.w[k] - rate * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.999**step)) + 1e-8)
 
 
-def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts have each run."""
+    seen = np.zeros(RUNS, np.int64)
     for batch in texts.chunks(batches):
-        rows = [passages(x).astype(np.float16).tobytes() for x in batch["text"].to_pylist()]
-        yield pa.record_batch({"doc_id": batch["doc_id"], "quality": batch["quality"], "passages": pa.array(rows, pa.binary())})
+        for text in batch["text"].to_pylist():
+            if len(text) >= 8:
+                seen += np.bincount(runs(np.frombuffer(text, np.uint8)), minlength=RUNS) > 0
+    yield pa.record_batch({"run": np.flatnonzero(seen), "n": seen[seen > 0]})
 
 
 def scored(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -127,13 +150,26 @@ def scored(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     and predicted (1 from GOOD_FROM on).
 
     ``labels`` (doc_id, quality) says which documents to learn from. About SAMPLE of them, drawn by
-    their ids, are used; with none, every score is 0.5. A null or empty text
+    their ids, are used, and of very long ones BAG passages; with none, every score is 0.5. A null or empty text
     is one empty passage. Ids may be null or repeat; other columns are ignored."""
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003))
     part = int(1_000_003 * min(1.0, SAMPLE / max(labels.count(), 1))) + 1
     drawn = labels.where(draw < part).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("long").alias("quality"))
     read = texts.as_bytes(docs, id_col, text_col)
-    sample = read.join(F.broadcast(drawn), "doc_id").mapInArrow(_described, "doc_id long, quality long, passages binary").collect()
+    drawn = read.join(F.broadcast(drawn), "doc_id")
+    counted = drawn.where("quality = 1").select("text").mapInArrow(_runs, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).collect()
+    familiar = np.zeros(RUNS, np.float32)
+    # A run that only one document has tells nothing, least of all about that document.
+    for run, n in counted:
+        familiar[run] = np.log2(n) / 8
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in texts.chunks(batches):
+            bags = [passages(x, familiar) for x in batch["text"].to_pylist()]
+            some = [x[np.unique(np.linspace(0, len(x) - 1, BAG).astype(int))].astype(np.float16).tobytes() for x in bags]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "quality": batch["quality"], "passages": pa.array(some, pa.binary())})
+
+    sample = drawn.mapInArrow(describe, "doc_id long, quality long, passages binary").collect()
     sample.sort(key=lambda r: (r.doc_id, r.passages))
     model = Model()
     if sample:
@@ -143,7 +179,7 @@ def scored(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts.chunks(batches):
-            bags = [passages(x) for x in batch["text"].to_pylist()]
+            bags = [passages(x, familiar) for x in batch["text"].to_pylist()]
             starts = np.concatenate([[0], np.cumsum([len(x) for x in bags])[:-1]]).astype(np.int64)
             found = model.forward(np.concatenate(bags), starts)["score"].astype(np.float64)
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": found, "predicted": (found >= GOOD_FROM).astype(np.int32)})

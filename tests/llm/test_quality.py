@@ -69,6 +69,18 @@ def test_model_tells_quality_of_documents_it_has_not_seen(spark):
     assert found[1, 1] > 0.98 * (found[1, 1] + found[1, 0]) and found[0, 0] > 0.9 * (found[0, 1] + found[0, 0])
 
 
+def test_scrambled_letters_score_lower(spark):
+    """Good documents keep their shape when each small letter becomes another, but not their words."""
+    docs = texts.documents(spark, data_dir("sf0.1")).select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_dir('sf0.1')}/labels.parquet")
+    good = docs.join(labels.where((F.col("quality") == 1) & texts.held_out(F.col("doc_id"), 5)), "doc_id").select("doc_id", "text").collect()
+    rng = np.random.default_rng(4)
+    scrambled = [(-1 - r.doc_id, re.sub("[a-z]", lambda _: chr(rng.integers(97, 123)), r.text)) for r in good[:200]]
+    both = docs.unionByName(spark.createDataFrame(scrambled, docs.schema))
+    scores = {r.doc_id: r.score for r in quality_attention.scored(both, labels.where(~texts.held_out(F.col("doc_id"), 5))).collect()}
+    assert np.mean([scores[i] for i, _ in scrambled]) < np.mean([scores[-1 - i] for i, _ in scrambled]) - 0.3
+
+
 def test_gradients_are_those_of_the_loss():
     rng = np.random.default_rng(1)
     model = quality_attention.Model()
