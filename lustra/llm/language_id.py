@@ -19,8 +19,10 @@ from pyspark.sql.functions import arrow_udf
 from lustra.llm import texts
 
 FEATURES = 1 << 15
-#: Labelled documents, about, from which weights are learned.
-SAMPLE = 4000
+#: Different labelled texts of each language, about, from which weights are learned.
+SAMPLE = 1500
+#: Characters whose features a task looks up at a time.
+PIECE = 1_000_000
 UNKNOWN = "und"
 #: Lifts the features, which are shares of a text, to a range that trains well.
 SCALE = 20.0
@@ -98,13 +100,15 @@ def language(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang"
     either are left out. A text that is null or has no letter gets UNKNOWN with
     score 0, as do all where there is nothing to learn from."""
     train = labelled.where(F.col(text_col).rlike(r"\p{L}") & F.col(lang_col).isNotNull()).select(
-        F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.pmod(F.xxhash64(text_col), F.lit(1_000_003)).alias("draw")
+        F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("draw")
     )
     counted = train.select("text").mapInArrow(_document_frequencies, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n"))
     counted = {r.feature: r.n for r in counted.collect()}
     total = counted.pop(-1, 0)
     idf = 1 + np.log((total + 1) / (np.array([counted.get(i, 0) for i in range(FEATURES)]) + 1)).astype(np.float32)
-    drawn = train.where(F.col("draw") <= int(1_000_003 * min(1.0, SAMPLE / max(total, 1))))
+    # Copies of a text count once, and a rare language is learned from as many texts as it has.
+    each = train.select("lang", "draw").distinct().groupBy("lang").agg((SAMPLE / F.count("*")).alias("share"))
+    drawn = train.join(each, "lang").where(F.pmod("draw", F.lit(1_000_003)) <= F.col("share") * 1_000_003).dropDuplicates(["lang", "draw"])
     sample = drawn.select("draw", "text", "lang").mapInArrow(_sparse, "draw long, lang string, features binary, shares binary").collect()
     sample.sort(key=lambda r: (r.draw, r.features))
     names = sorted({r.lang for r in sample})
@@ -116,7 +120,11 @@ def language(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang"
     model = labelled.sparkSession.sparkContext.broadcast((model * idf[:, None] * SCALE / heat).astype(np.float32))
 
     def predict(text: str) -> tuple[str, float]:
-        scores = np.mean(model.value[grams(text)], axis=0, dtype=np.float64)
+        scores, n = 0.0, 0
+        for start in range(0, len(text), PIECE):
+            found = grams(text[start : start + PIECE])
+            scores, n = scores + np.sum(model.value[found], axis=0, dtype=np.float64), n + len(found)
+        scores = scores / n
         e = np.exp(scores - scores.max())
         return names[int(np.argmax(e))], float(e.max() / e.sum())
 

@@ -24,3 +24,13 @@ def test_odd_rows(spark):
     assert got == sorted([(1, "und"), (2, "und"), (3, "und"), (4, "x"), (4, "x"), (None, "y")], key=str)
     assert {r.lang_pred for r in language_id.identified(asked, docs.limit(0)).collect()} == {"und"}
     assert language_id.identified(asked.limit(0), docs).count() == 0
+
+
+def test_a_rare_language_is_learned(spark):
+    """Three German texts among many copies of English ones."""
+    english = [(f"the {x} was in the {y} and there it will stay", "en") for x in ("house", "child", "water", "night") for y in ("garden", "street")] * 400
+    german = [(f"das {x} war nicht in der stadt und ich weiß es auch", "de") for x in ("haus", "kind", "wasser")]
+    labelled = spark.createDataFrame(english + german, "text string, lang string")
+    asked = spark.createDataFrame([(1, "ich war auch nicht in der stadt"), (2, "there was the child in the house"), (3, "das kind " * 300_000)], "doc_id long, text string")
+    got = {r.doc_id: r.lang_pred for r in language_id.identified(asked, labelled).collect()}
+    assert got == {1: "de", 2: "en", 3: "de"}
