@@ -61,11 +61,8 @@ def _recipes(read: DataFrame) -> DataFrame:
     chunks = read.select("row", "doc_id", "text_sha256", F.posexplode_outer("chunks").alias("at", "chunk")).select(
         "row", "doc_id", "text_sha256", "at", "chunk.quick", "chunk.proof"
     )
-    clashes = (
-        chunks.groupBy("quick")
-        .agg(F.sort_array(F.collect_set("proof")).alias("proofs"))
-        .where(F.size("proofs") > 1)
-    )
+    clashes = chunks.groupBy("quick").agg(F.sort_array(F.collect_set("proof")).alias("proofs")).where(F.size("proofs") > 1)
+    clashes = materialized(clashes)  # so that the join can split a chunk that very many texts have
     place = F.coalesce(F.array_position("proofs", F.col("proof")), F.lit(0).cast("long"))
     return (
         chunks.join(clashes, "quick", "left")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from lustra.functions.text import quote
 from lustra.llm import vectors
+from lustra.operators.lineage import dense_row_numbers
 from lustra.session import materialized
 
 BEST, SCALE, EVERY = 5, 256, 50
@@ -64,8 +65,8 @@ def largest_products(
     index = padded.mapInArrow(_filed(pivots, longest), "row long, vec_id long, asks boolean, x array<int>, pivot int, away double")
     index = materialized(index.repartitionByRange("pivot", "away", "row").sortWithinPartitions("pivot", "away"))
     asked = index.mapInArrow(_reach(pivots, longest, k), "row long, vec_id long, x array<int>, pivot int, away double, least double, reach double, pivots array<double>")
-    place = F.floor(F.monotonically_increasing_id() / BLOCK)
-    asked = materialized(asked.repartitionByRange("pivot", "away", "row").sortWithinPartitions("pivot", "away").withColumn("block", place))
+    asked = dense_row_numbers(asked, ["pivot", "away", "row"], "place")
+    asked = materialized(asked.withColumn("block", F.floor((F.col("place") - 1) / BLOCK)))
 
     to_pivot = asked.select("block", "reach", F.posexplode("pivots").alias("pivot", "far")).groupBy("block", "pivot")
     rings = to_pivot.agg(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from lustra.llm import texts
+from lustra.session import materialized
 
 
 def run_hashes(parts: list[int], length: int) -> np.ndarray:
@@ -50,8 +51,10 @@ def without_runs(
 ) -> tuple[DataFrame, Column]:
     """``docs`` with the hashes of runs that an earlier document has, and a column with
     fields text (what is left), parts, removed. ``runs``: run and doc_id of all texts."""
+    # As a table of its own it lets the join split a run that very many documents have.
+    first = materialized(first_documents(runs, "run"))
     earlier = (
-        runs.join(first_documents(runs, "run"), "run")
+        runs.join(first, "run")
         .where("doc_id > first")
         .groupBy(F.col("doc_id").alias("_id"))
         .agg(F.collect_set("run").alias("_earlier"), F.array_remove(F.array_sort(F.collect_set("first")), texts.NO_ID).alias("_first_ids"))
@@ -59,20 +62,25 @@ def without_runs(
 
     @arrow_udf("text string, parts long, removed long")
     def rest(text: pa.Array, seen: pa.Array) -> pa.Array:
-        return pa.array(
-            [_rest(x, y or (), split, length, enough) for x, y in zip(text.to_pylist(), seen.to_pylist())],
-            pa.struct([("text", pa.string()), ("parts", pa.int64()), ("removed", pa.int64())]),
-        )
+        return remains(text, [x or () for x in seen.to_pylist()], [()] * len(text), split, length, enough)
 
     key = F.coalesce(F.col(id_col).cast("long"), F.lit(texts.NO_ID))
     return docs.join(earlier, key == F.col("_id"), "left"), rest(F.col(text_col), F.col("_earlier"))
 
 
-def _rest(text: str | None, earlier: list[int], split: Callable, length: int, enough: int) -> dict:
+def remains(text: pa.Array, earlier: list, places: list, split: Callable, length: int, enough: int) -> pa.Array:
+    """What is left of each text without the runs whose hashes are in ``earlier``, those at ``places`` (start and number of parts), and its own repeats."""
+    left = [_rest(*x, split, length, enough) for x in zip(text.to_pylist(), earlier, places)]
+    return pa.array(left, pa.struct([("text", pa.string()), ("parts", pa.int64()), ("removed", pa.int64())]))
+
+
+def _rest(text: str | None, earlier: list[int], places: list[tuple[int, int]], split: Callable, length: int, enough: int) -> dict:
     if text is None:
         return {"text": None, "parts": 0, "removed": 0}
     pieces, hashes, words = split(text.encode())
     seen, gone = set(earlier), np.zeros(len(hashes), bool)
+    for start, n in places:
+        gone[start : start + n] = True
     for n, starts, runs in runs_of(hashes, words, length, enough):
         for i, run in zip(starts.tolist(), runs.tolist()):
             if run in seen:

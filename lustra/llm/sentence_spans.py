@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from lustra.llm import repeats, texts
+from lustra.session import materialized
 
 SENTENCES = 3
 #: One or two sentences with so many words are a passage, too.
@@ -59,9 +60,11 @@ def without_repeated_spans(
     together. Null texts stay null; a text may be left empty.
     Rows that repeat an id are one document: they have no
     repeats of each other, only within themselves. A null id comes before all others. Other columns are ignored."""
-    spans = texts.as_bytes(docs, id_col, text_col).mapInArrow(
-        lambda batches: repeats.run_rows(batches, sentences, lambda x, words: _spans(x, words, length, enough)),
-        "run long, doc_id long",
+    spans = materialized(
+        texts.as_bytes(docs, id_col, text_col).mapInArrow(
+            lambda batches: repeats.run_rows(batches, sentences, lambda x, words: _spans(x, words, length, enough)),
+            "run long, doc_id long",
+        )
     )
     found, rest = repeats.without_runs(docs.select(id_col, text_col), spans, sentences, length, enough, id_col, text_col)
     return found.select(F.col(id_col).alias("doc_id"), "_first_ids", rest.alias("rest")).select(

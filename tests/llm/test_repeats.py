@@ -34,7 +34,9 @@ def brute_force(rows, split, key, length, enough):
     return out
 
 
+#: Runs of three lines, too, where no shorter one counts.
 CASES = [
+    (lambda docs: line_runs.without_repeated_lines(docs, length=3, enough=10**9), lambda x: x.split("\n"), lambda x: x.encode().strip(), 3, 10**9),
     (sentence_spans.without_repeated_spans, plain_sentences, lambda x: tuple(re.sub(r"[.!?]+(\s+|$)", " ", x).encode().lower().split()), 3, 25),
     (line_runs.without_repeated_lines, lambda x: x.split("\n"), lambda x: x.encode().strip(), 2, 20),
 ]
@@ -60,7 +62,7 @@ def test_odd_rows(spark, operator, split, key, length, enough):
     rows = [(i, "".join(part() for _ in range(rng.randint(0, 12)))) for i in range(80)]
     rows += [(80, None), (81, ""), (82, " \n\n "), (83, "x.\n" * 50_000), (84, "a\r\nb\r\nc\r\n\r\nd"), (85, "\n\na\n \nb\nc\n"), (None, "a x.\nb y.\na x.\n")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
-    docs = docs.withColumns({c: F.lit(1) for c in ("run", "first", "n_removed")})
+    docs = docs.withColumns({c: F.lit(1) for c in ("run", "first", "n_removed", "_id", "version", "doc", "rest")})
     assert left(operator(docs)) == brute_force(rows, split, key, length, enough)
     assert operator(docs.limit(0)).count() == 0
     twice = docs.where("doc_id = 85").unionByName(docs.where("doc_id = 85"))
