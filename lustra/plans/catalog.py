@@ -17,6 +17,7 @@ from lustra.functions.parse import parse_date
 from lustra.operators import casts, columns, drift, features, history, identity, lineage, numeric, orders, personal_data, quality, rows, text
 from lustra.plans import jobs, layers
 from lustra.plans.steps import AS_OF, cast_with_statistics, checkpointed, cleaning_steps, filled_bracket
+from lustra.plans.versions import PartedTable
 from lustra.session import work_path
 from lustra.sources import files
 from lustra.streaming import jobs as streams
@@ -611,9 +612,7 @@ def stream_upsert(spark, folder):
     """Customer table kept current by a stream of landed rows."""
     target, checkpoint = work_path(spark, "customers"), work_path(spark, "checkpoint")
     streams.stream_customer_upsert(_stream_of(spark, folder, "customer_records"), target, checkpoint)
-    from lustra.plans.versions import VersionedTable
-
-    return VersionedTable(spark, target).read()
+    return PartedTable(spark, target).read()
 
 
 def stream_daily(spark, folder):

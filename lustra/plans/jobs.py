@@ -26,7 +26,8 @@ from lustra.plans.steps import (
     enrichment_steps,
     run_steps,
 )
-from lustra.plans.versions import VersionedTable
+from lustra.plans.versions import PartedTable, bucket, bucket_count, names_in
+from lustra.session import materialized
 from lustra.sources.files import read_csv_as, read_file, write_file
 
 
@@ -214,13 +215,24 @@ def latest_per_customer(df: DataFrame, order=LANDING_ORDER) -> DataFrame:
     return best.select("customer_id", *[F.col("r").getField(c).alias(c) for c in cols])
 
 
-def upsert_customers(table: VersionedTable, rows: DataFrame, version: int, note: str) -> DataFrame:
-    """Merge cleaned rows into the latest committed version before ``version``
-    and commit the result as ``version``. Re-running the same version gives
-    the same table, so a repeated or resumed merge is harmless."""
-    base = table.read(table.latest_version(before=version))
-    merged = rows if base is None else base.unionByName(rows)
-    return table.commit(version, latest_per_customer(merged), note)
+#: Parts of a customer table. A part should have some hundred megabytes at most.
+BUCKETS = 32
+
+
+def upsert_customers(table: PartedTable, rows: DataFrame, version: int, note: str, buckets: int = BUCKETS) -> None:
+    """Merge cleaned rows (one per customer) into the table as it was before
+    ``version``, and commit the result as ``version``.
+
+    Customers lie in buckets by a hash of their id, and only the buckets that
+    ``rows`` fall into are read and written. Re-running a version gives the same
+    table, so a repeated or resumed merge is harmless."""
+    rows = materialized(rows)
+    part = bucket(F.col("customer_id"), bucket_count(table, buckets))
+    touched = names_in(rows, part)
+    base = table.read(touched, before=version)
+    if base is not None:
+        rows = latest_per_customer(base.unionByName(rows))
+    table.commit(version, rows.repartition(max(1, len(touched)), part), part, touched, note)
 
 
 def merge_landing_batches(
@@ -229,6 +241,7 @@ def merge_landing_batches(
     target: str,
     batch_col: str = "_batch_id",
     batches_per_step: int = 128,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Upsert landing batches, in increasing ``batch_col`` order, into a customer
     table keyed by customer_id (newest record in landing order wins).
@@ -236,18 +249,21 @@ def merge_landing_batches(
     Batches are merged ``batches_per_step`` at a time; each step is one commit,
     whose note has a digest of each batch. A restart merges what isn't
     committed yet, and a batch that has grown or was replaced since is merged
-    again, which changes nothing for the rows that were there."""
-    table = VersionedTable(spark, target)
+    again, which changes nothing for the rows that were there. A new table is laid
+    out in ``buckets`` parts; an old one keeps those it has."""
+    table = PartedTable(spark, target)
     merged: dict[str, str] = {}
-    for _, note in table.committed():
-        merged |= json.loads(note)
+    log = table.log()
+    for entry in log:
+        merged |= json.loads(entry["note"])
     digests = landed.select(F.col(quote(batch_col)).alias("batch"), row_digest(landed.schema).alias("row")).groupBy("batch")
     digests = digests.agg(F.count("*"), F.bit_xor("row.high"), F.sum(F.col("row.low") % (1 << 31))).orderBy("batch").collect()
     pending = [(batch, str(digest)) for batch, *digest in digests if merged.get(str(batch)) != str(digest)]
-    version = (table.latest_version() or 0) + 1
+    version = log[-1]["version"] + 1 if log else 1
     for start in range(0, len(pending), batches_per_step):
         batches = dict(pending[start : start + batches_per_step])
         rows = prepare_customer_rows(landed.where(F.col(batch_col).isin(list(batches))))
-        upsert_customers(table, latest_per_customer(rows), version, json.dumps(batches))
+        upsert_customers(table, latest_per_customer(rows), version, json.dumps(batches), buckets)
         version += 1
-    return table.read()
+    merged_table = table.read()
+    return prepare_customer_rows(landed.limit(0)) if merged_table is None else merged_table

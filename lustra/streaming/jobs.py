@@ -12,7 +12,7 @@ loses nor repeats rows:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +21,8 @@ from lustra.functions.text import norm_customer_id, strip
 from lustra.operators.rows import with_quarantine_reason
 from lustra.plans.jobs import latest_per_customer, prepare_customer_rows, upsert_customers
 from lustra.plans.layers import bronze_layer
-from lustra.plans.versions import VersionedTable
+from lustra.plans.versions import PartedTable, names_in
+from lustra.session import materialized
 
 
 def landed_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
@@ -81,7 +82,7 @@ def stream_quarantine(stream: DataFrame, clean_target: str, rejects_target: str,
 
 def stream_customer_upsert(stream: DataFrame, target: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Keep a customer table current: newest record per customer_id wins."""
-    table = VersionedTable(stream.sparkSession, target)
+    table = PartedTable(stream.sparkSession, target)
 
     def merge(batch: DataFrame, epoch: int) -> None:
         rows = latest_per_customer(prepare_customer_rows(batch))
@@ -104,8 +105,7 @@ def _latest_events(df: DataFrame) -> DataFrame:
 def daily_from_orders(orders: DataFrame) -> DataFrame:
     """Daily revenue, orders and customers over current order states."""
     live = orders.where(
-        F.col("order_id").isNotNull()
-        & F.col("order_ts").isNotNull()
+        F.col("order_ts").isNotNull()
         & F.coalesce(F.lower(strip("status")) != "cancelled", F.lit(True))
     )
     return live.groupBy(F.date_trunc("day", F.col("order_ts")).cast("timestamp_ntz").alias("period_start")).agg(
@@ -115,99 +115,44 @@ def daily_from_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-class DayVersionedState:
-    """Order states keyed by order day, written as deltas.
-
-    Version ``k`` holds only the days micro-batch ``k`` touched, as one folder
-    ``<path>/data/version=k`` with a ``day`` column; the current state of a day
-    is its newest committed version. Every touched day gets a marker row (null
-    order_id), so a day whose last order moved away is still rewritten, as
-    empty. Versions are few files each, so listing stays cheap.
-
-    Every so often a micro-batch writes a full snapshot instead of a delta;
-    readers start from the newest snapshot, so the versions read stay few."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.log = VersionedTable(spark, self.path + "/log")
-
-    def view(self, before: int) -> DataFrame | None:
-        committed = [(v, note) for v, note in self.log.committed() if v < before]
-        if not committed:
-            return None
-        snapshots = [v for v, note in committed if note == "full"]
-        start = max(snapshots) if snapshots else 0
-        versions = [v for v, _ in committed if v >= start]
-        data = self.spark.read.parquet(*[f"{self.path}/data/version={v}" for v in versions])
-        data = data.withColumn("version", F.regexp_extract(F.input_file_name(), r"version=(\d+)", 1).cast("bigint"))
-        newest = data.groupBy("day").agg(F.max("version").alias("version"))
-        return data.join(newest, ["day", "version"]).drop("version")
-
-    def commit(self, version: int, rows: DataFrame, touched: DataFrame | None = None, full: bool = False) -> None:
-        """Write ``rows`` (the new state of the ``touched`` days) as ``version``;
-        with ``full``, the untouched days of the current state are written too."""
-        if full:
-            current = self.view(before=version)
-            if current is not None:
-                rows = current.join(touched, "day", "left_anti").select(*rows.columns).unionByName(rows)
-        rows.write.mode("overwrite").parquet(f"{self.path}/data/version={version}")
-        self.log.commit(version, self.spark.createDataFrame([(version,)], "v bigint"), "full" if full else "")
-
-
-# A micro-batch writes a full snapshot of the state once in this many.
-SNAPSHOT_EVERY = 16
-
-
 def stream_daily_revenue(stream: DataFrame, target: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Maintain daily revenue, orders and customers under late, repeated and
     updated order events.
 
-    State is the latest event per order, partitioned by order day. Each
-    micro-batch finds the days it touches (days of its events and of the
-    states they replace), rebuilds only those days' order states and daily
-    rows, and commits them as a new delta version. Replaying a micro-batch
-    rebuilds the same days from the same committed state."""
+    State is the latest event per order, in one part per order month. A
+    micro-batch touches the months of its events and of the states that they
+    replace; only these are read whole, rewritten and summed up again. To find
+    replaced states, it reads ids and times of known orders within the batch's
+    range of ids, which skips old files where ids grow with time. Replaying a
+    micro-batch starts from the same committed state. Events without an order
+    id count as one order, as they do in ``period_aggregates``."""
     spark = stream.sparkSession
-    orders = DayVersionedState(spark, f"{target}/orders")
-    daily = DayVersionedState(spark, f"{target}/daily")
-    # Day partition names are prefixed so partition discovery keeps them as text.
-    day_of = F.concat(F.lit("d"), F.coalesce(F.date_format("order_ts", "yyyyMMdd"), F.lit("none")))
+    orders, daily = PartedTable(spark, f"{target}/orders"), PartedTable(spark, f"{target}/daily")
+
+    def month(time: str) -> Column:
+        return F.coalesce(F.date_format(time, "yyyyMM"), F.lit("none"))
 
     def merge(batch: DataFrame, epoch: int) -> None:
         version = epoch + 1
-        incoming = _latest_events(batch.select(*ORDER_STATE_COLUMNS)).withColumn("day", day_of).persist()
-        base = orders.view(before=version)
-        if base is None:
-            replaced = incoming.limit(0)
-            base = incoming.limit(0)
-        else:
-            base = base.where(F.col("order_id").isNotNull())
-            replaced = base.join(incoming.select("order_id"), "order_id", "left_semi")
-        merged = _latest_events(replaced.select(*ORDER_STATE_COLUMNS).unionByName(incoming.select(*ORDER_STATE_COLUMNS)))
-        merged = merged.withColumn("day", day_of)
-        touched = incoming.select("day").unionByName(replaced.select("day")).distinct().persist()
-        kept = base.join(touched, "day", "left_semi").join(merged.select("order_id"), "order_id", "left_anti")
-        markers = touched.select(
-            *[F.lit(None).cast(batch.schema[c].dataType).alias(c) for c in ORDER_STATE_COLUMNS], "day"
-        )
-        state = kept.select(*ORDER_STATE_COLUMNS, "day").unionByName(merged).unionByName(markers)
-        snapshot = epoch % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1
-        orders.commit(version, state, touched, full=snapshot)
-        fresh = orders.view(before=version + 1).join(touched, "day", "left_semi")
-        per_day = daily_from_orders(fresh).withColumn(
-            "day", F.concat(F.lit("d"), F.date_format("period_start", "yyyyMMdd"))
-        )
-        day_markers = touched.select(
-            F.lit(None).cast("timestamp_ntz").alias("period_start"),
-            F.lit(None).cast("double").alias("revenue"),
-            F.lit(0).cast("bigint").alias("order_count"),
-            F.lit(0).cast("bigint").alias("customer_count"),
-            "day",
-        )
-        daily.commit(version, per_day.unionByName(day_markers), touched, full=snapshot)
-        incoming.unpersist()
-        touched.unpersist()
+        events = materialized(_latest_events(batch.select(*ORDER_STATE_COLUMNS)))
+        months = set(names_in(events, month("order_ts")))
+        if not months:
+            return
+        known = orders.read(before=version)
+        if known is not None:
+            low, high = events.agg(F.min("order_id"), F.max("order_id")).first()
+            near = known.where(F.col("order_id").isNull() | F.col("order_id").between(low, high))
+            ids = events.select(F.col("order_id").alias("id"))
+            replaced = near.join(ids, F.col("order_id").eqNullSafe(F.col("id")), "left_semi")
+            months |= set(names_in(replaced, month("order_ts")))
+            events = _latest_events(orders.read(months, before=version).unionByName(events))
+        orders.commit(version, events.repartition(month("order_ts")), month("order_ts"), months)
+        days = daily_from_orders(orders.read(months, before=version + 1))
+        before = daily.read(before=version)
+        if before is not None:
+            days = days.unionByName(before.where(~month("period_start").isin(sorted(months))))
+        # One row a day, so the whole table is a single small part.
+        daily.commit(version, days.coalesce(1), F.lit("days"), ["days"])
 
     w = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if once else w
@@ -216,7 +161,7 @@ def stream_daily_revenue(stream: DataFrame, target: str, checkpoint: str, once:
 
 def daily_revenue_table(spark: SparkSession, target: str) -> DataFrame:
     """The current daily rows kept by ``stream_daily_revenue``."""
-    view = DayVersionedState(spark, f"{target}/daily").view(before=1 << 62)
-    if view is None:
+    days = PartedTable(spark, f"{target}/daily").read()
+    if days is None:
         return spark.createDataFrame([], "period_start timestamp_ntz, revenue double, order_count bigint, customer_count bigint")
-    return view.where(F.col("period_start").isNotNull()).select("period_start", "revenue", "order_count", "customer_count")
+    return days

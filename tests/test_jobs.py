@@ -156,6 +156,32 @@ def test_merge_is_idempotent_and_resumes(spark):
     assert rows_of(resumed) == rows_of(once) == rows_of(again)
 
 
+def test_a_changed_customer_rewrites_one_bucket(spark):
+    from lustra.plans.jobs import merge_landing_batches
+    from lustra.plans.versions import PartedTable
+
+    schema = "customer_id string, email string, _batch_id bigint, _source_file string, _line bigint"
+    rows = [(f"C{i}", f"c{i}@x.com", 1, "a", i) for i in range(200)]
+    target = work_path(spark, "merge")
+    merge_landing_batches(spark, spark.createDataFrame(rows, schema), target, buckets=8)
+    changed = [("C7", "new@x.com", 2, "b", 1)]
+    merged = merge_landing_batches(spark, spark.createDataFrame(rows + changed, schema), target)
+    table = PartedTable(spark, target)
+    first, second = table.log()
+    assert len(first.parts) == 8 and len(second.parts) == 1
+    want = {r[0]: r[1] for r in rows + changed}
+    assert {r.customer_id: r.email for r in merged.collect()} == want
+    assert {r.customer_id: r.email for r in table.read(before=2).collect()} == want | {"C7": "c7@x.com"}
+
+
+def test_merging_no_rows_gives_an_empty_table(spark):
+    from lustra.plans.jobs import merge_landing_batches
+
+    raw = catalog.customers(spark, data_dir(SF))
+    merged = merge_landing_batches(spark, raw.limit(0), work_path(spark, "merge"))
+    assert merged.columns[0] == "customer_id" and merged.count() == 0
+
+
 def test_stream_daily_revenue_equals_day_aggregates(spark):
     from lustra.operators.orders import period_aggregates
 
@@ -166,14 +192,12 @@ def test_stream_daily_revenue_equals_day_aggregates(spark):
     assert len(got) == len(want) and all(close(g, w) for g, w in zip(got, want))
 
 
-@pytest.mark.parametrize("snapshot_every", [16, 2])
-def test_stream_daily_revenue_handles_late_and_moved_orders(spark, monkeypatch, snapshot_every):
+def test_stream_daily_revenue_handles_late_and_moved_orders(spark):
     from datetime import datetime as dt
 
     from lustra.operators.orders import period_aggregates
     from lustra.streaming import jobs as streams
 
-    monkeypatch.setattr(streams, "SNAPSHOT_EVERY", snapshot_every)
     schema = "order_id bigint, customer_id string, order_ts timestamp_ntz, loaded_at timestamp_ntz, amount double, status string"
     folder = work_path(spark, "events")
     batches = [
@@ -181,6 +205,8 @@ def test_stream_daily_revenue_handles_late_and_moved_orders(spark, monkeypatch,
         [(1, "C1", dt(2024, 1, 1, 10), dt(2024, 2, 1), 12.0, "completed"), (2, "C2", dt(2024, 1, 2, 9), dt(2024, 2, 2), 5.0, "completed")],
         [(3, None, dt(2024, 1, 3, 9), dt(2024, 1, 3, 9), 7.0, "completed"), (3, None, dt(2024, 1, 3, 9), dt(2024, 1, 3, 9), 7.0, "completed")],
         [(1, "C1", dt(2024, 1, 1, 10), dt(2024, 3, 1), 12.0, "cancelled")],
+        [(2, "C2", dt(2024, 2, 5, 9), dt(2024, 3, 2), 5.0, "completed"), (None, "C3", dt(2024, 2, 5), dt(2024, 3, 2), 1.0, "completed")],
+        [(4, "C4", None, dt(2024, 3, 3), 8.0, "completed"), (3, "C1", dt(2024, 2, 5, 10), dt(2024, 3, 3), 7.0, "completed")],
     ]
     for i, b in enumerate(batches):
         spark.createDataFrame(b, schema).coalesce(1).write.parquet(f"{folder}/part={i}")
@@ -381,7 +407,7 @@ def test_streams_resume_after_stop(spark):
 
     from lustra.plans import layers
     from lustra.plans.jobs import merge_landing_batches
-    from lustra.plans.versions import VersionedTable
+    from lustra.plans.versions import PartedTable
     from lustra.streaming import jobs as streams
 
     raw = catalog.customers(spark, data_dir(SF))
@@ -407,7 +433,7 @@ def test_streams_resume_after_stop(spark):
     streams.stream_customer_upsert(stream(), customers_table, ck_upsert)
 
     assert_same_rows(rows_of(spark.read.parquet(bronze).select(*raw.columns)), rows_of(layers.bronze_layer(raw)))
-    got = VersionedTable(spark, customers_table).read()
+    got = PartedTable(spark, customers_table).read()
     want = merge_landing_batches(spark, raw, work_path(spark, "merge"))
     assert_same_rows(rows_of(got.select(*want.columns)), rows_of(want))
 
