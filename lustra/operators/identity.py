@@ -51,23 +51,27 @@ def identity_clusters(df: DataFrame, order_by=LANDING_ORDER, keep=("customer_id"
 def golden_records(df: DataFrame, value_maps: DataFrame, range_rules: DataFrame) -> DataFrame:
     """One record per person (identity cluster), each field from the newest row
     that has a usable value for it after cleaning; record_count is the number of
-    landed lines behind it, double loads counted once. Ages are whole years.
+    landed lines behind it, double loads counted once. Ages are whole years."""
+    rows = identity_clusters(df.withColumn("_batch", F.col("_batch_id")), keep=("_batch", *RECORD))
+    return best_values(rows, value_maps, range_rules, RECORD)
+
+
+def best_values(rows: DataFrame, value_maps: DataFrame, range_rules: DataFrame, fields) -> DataFrame:
+    """Per cluster_id of ``rows`` (clustered rows with their batch as _batch):
+    record_count and the newest usable value of each of ``fields``.
 
     Fields are grouped maxima, combined before the shuffle, so a cluster of very
     many rows is never gathered."""
-    rows = identity_clusters(df.withColumn("_batch", F.col("_batch_id")), keep=("_batch", *RECORD))
     # In a struct the landing place isn't touched by steps that clean all text columns.
-    out = rows.select(*RECORD, F.struct("_batch", "_source_file", "_line").alias("place"), F.struct("cluster_id").alias("person"))
+    out = rows.select(*fields, F.struct("_batch", "_source_file", "_line").alias("place"), F.struct("cluster_id").alias("person"))
     for step in (text.normalize_unicode_text, text.clean_control_characters, text.strip_string_columns, text.standardize_null_values, text.normalise_email):
         out = step(out)
     out = text.normalise_country_code(text.standardize_categorical_values(out, value_maps))
     out = text.normalize_currency_values(text.normalize_phone_numbers(out))
     out = casts.cast_column_types(numeric.validate_numeric_ranges(out, range_rules), as_double=set())
-    out = out.withColumn("customer_id", norm_customer_id("customer_id"))
-    newest = [
-        F.max_by(c, F.when(~is_missing(c, out.schema[c].dataType), F.col("place"))).alias(c)
-        for c in RECORD
-    ]
+    if "customer_id" in fields:
+        out = out.withColumn("customer_id", norm_customer_id("customer_id"))
+    newest = [F.max_by(c, F.when(~is_missing(c, out.schema[c].dataType), F.col("place"))).alias(c) for c in fields]
     return out.groupBy(F.col("person.cluster_id").alias("cluster_id")).agg(
         F.count_distinct("place._source_file", "place._line").alias("record_count"), *newest
     )

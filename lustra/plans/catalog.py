@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lustra.functions.parse import parse_date
-from lustra.operators import casts, columns, drift, features, history, identity, lineage, numeric, orders, personal_data, quality, rows, text
+from lustra.operators import casts, columns, drift, features, history, identity, lineage, numeric, orders, personal_data, privacy, quality, rows, text
 from lustra.plans import jobs, layers
 from lustra.plans.steps import AS_OF, cast_with_statistics, checkpointed, cleaning_steps, filled_bracket
 from lustra.plans.versions import PartedTable
-from lustra.session import work_path
+from lustra.session import materialized, work_path
 from lustra.sources import files
 from lustra.streaming import jobs as streams
 
@@ -397,6 +397,22 @@ def golden_customers(spark, folder):
     return identity.golden_records(customers(spark, folder), table(spark, folder, "value_maps"), table(spark, folder, "range_rules"))
 
 
+def anonymous_customers(spark, folder):
+    """Persons for analysis, each sharing their visible traits with at least four others."""
+    return privacy.anonymous_extract(materialized(golden_customers(spark, folder)))
+
+
+def without_inactive_persons(spark, folder):
+    """Customer rows without persons whose account is inactive; orders, with
+    these persons unlinked, are written beside them."""
+    maps, ranges = table(spark, folder, "value_maps"), table(spark, folder, "range_rules")
+    remaining, unlinked = privacy.erase_inactive(customers(spark, folder), purchases(spark, folder), maps, ranges)
+    target = work_path(spark, "erased")
+    unlinked.write.parquet(f"{target}/purchases")
+    remaining.write.parquet(f"{target}/customer_records")
+    return spark.read.parquet(f"{target}/customer_records")
+
+
 def customer_history(spark, folder):
     """Per customer: the versions of email, country and revenue, with the batches they held for."""
     return history.change_history(customers(spark, folder), table(spark, folder, "value_maps"))
