@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lustra.functions.parse import parse_date
-from lustra.operators import casts, columns, drift, features, history, identity, lineage, numeric, orders, personal_data, privacy, quality, rows, text
+from lustra.operators import casts, columns, drift, features, forecast, history, identity, lineage, numeric, orders, personal_data, privacy, quality, rows, text
 from lustra.plans import jobs, layers
 from lustra.plans.steps import AS_OF, cast_with_statistics, checkpointed, cleaning_steps, filled_bracket
 from lustra.plans.versions import PartedTable
@@ -424,6 +424,11 @@ def order_facts(spark, folder):
     return history.order_facts(purchases(spark, folder), customer_history(spark, folder), maps, ranges)
 
 
+def next_quarter_orders(spark, folder):
+    """Per customer: orders expected in the last quarter of 2024, and those that came."""
+    return forecast.order_forecast(customers(spark, folder), purchases(spark, folder), datetime(2024, 10, 1))
+
+
 # --- layers and jobs --------------------------------------------------------------
 
 def bronze(spark, folder):

@@ -401,3 +401,27 @@ def test_plan_grows_by_one_grouping_per_key_group(spark):
     df = spark.createDataFrame([("a", "b", "c")], "x string, y string, z string")
     plans = [rows.resolve_fuzzy_duplicates(df, groups)._jdf.queryExecution().analyzed().toString() for groups in (["x"], ["x", "y"], ["x", "y", "z"])]
     assert [plan.count("Aggregate") for plan in plans] == [1, 2, 3]
+
+
+def test_files_with_changed_headers_are_one_table(spark):
+    import os
+
+    from lustra.sources.files import read_csv_layouts
+    from tests.conftest import local_dir
+
+    # Made-up landed files.
+    folder = local_dir()
+    os.makedirs(f"{folder}/new month=2")
+    with open(f"{folder}/a.csv", "w", encoding="utf-8") as f:
+        f.write('id,first_name,spend,fax\n1,"Ann, ""A""\nB",1.5,7\n1,"Ann, ""A""\nB",1.5,7\n2, b ,NA,\n')
+    with open(f"{folder}/b.csv", "w", encoding="utf-8") as f:
+        f.write("id,first_name,spend,fax\n3,c,x,8\n")
+    with open(f"{folder}/new month=2/c.csv", "w", encoding="utf-8") as f:
+        f.write('"CONSENT","SPEND","GIVEN NAME","First-Name","ID"\n"yes","2","","d","4"\n')
+    open(f"{folder}/empty.csv", "w").close()
+    got = read_csv_layouts(spark, folder, "id long, given_name string, spend double, consent string, age int", {"first_name": "given_name"})
+    assert got.dtypes == [("id", "bigint"), ("given_name", "string"), ("spend", "double"), ("consent", "string"), ("age", "int")]
+    assert sorted(map(tuple, got.collect())) == [
+        (1, 'Ann, "A"\nB', 1.5, None, None), (1, 'Ann, "A"\nB', 1.5, None, None), (2, " b ", None, None, None),
+        (3, "c", None, None, None), (4, "d", 2.0, "yes", None),
+    ]
