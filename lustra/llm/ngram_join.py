@@ -75,10 +75,11 @@ def jaccard_components(
         .groupBy("batch")
         .applyInArrow(lambda table: _shared_sets(table, percent), _SETS)
     )
-    linkable = sets.where("pivots is not null").select("doc_id", "n_shingles", "shingles", "pivots")
+    linkable = sets.where("pivots is not null").withColumn("digest", F.sha2("shingles", 256))
     twins = _twins(linkable)
-    single = linkable.join(twins.where("doc_id != twin").select("doc_id"), "doc_id", "left_anti")
-    single = materialized(single)
+    # An id may have other texts besides the one that equals another document's.
+    single = linkable.join(twins.where("doc_id != twin"), ["doc_id", "n_shingles", "digest"], "left_anti")
+    single = materialized(single.select("doc_id", "n_shingles", "shingles", "pivots"))
     edges = _region_edges(single, percent).unionByName(twins.select(F.col("doc_id").alias("a"), F.col("twin").alias("b")))
     found = connected_components(edges)
     sizes = sets.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
@@ -212,12 +213,12 @@ def _shared_sets(table: pa.Table, percent: int) -> pa.Table:
 
 
 def _twins(sets: DataFrame) -> DataFrame:
-    """doc_id and twin (the smallest id with an equal set) for sets that others have whole."""
-    whole = sets.where(F.octet_length("shingles") == 8 * F.col("n_shingles")).select("doc_id", F.sha2("shingles", 256).alias("digest"))
+    """doc_id, n_shingles, digest and twin (the smallest id with an equal set) for sets that others have whole."""
+    whole = sets.where(F.octet_length("shingles") == 8 * F.col("n_shingles")).select("doc_id", "n_shingles", "digest")
     least = whole.groupBy("digest").agg(F.min("doc_id").alias("twin"), F.count("*").alias("n")).where("n > 1")
     # As a table of its own it lets the join split a set that very many documents have.
     least = materialized(least.select("digest", "twin"))
-    return materialized(whole.join(least, "digest").select("doc_id", "twin"))
+    return materialized(whole.join(least, "digest").select("doc_id", "n_shingles", "digest", "twin"))
 
 
 # 2.-4. Regions

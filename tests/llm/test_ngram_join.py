@@ -79,3 +79,17 @@ def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(0, 60)] + [(100, x) for x in range(101, 150)] + [(7, 7), (200, 200)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(61)}, **{i: 100 for i in range(100, 150)}, 200: 200}
+
+
+@pytest.mark.parametrize("block", [3000, 2])
+def test_an_id_with_several_texts_keeps_the_links_of_all(spark, block, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK", block)
+    first, second, third = ([f"{name}{i}" for i in range(60)] for name in "abc")
+    text = " ".join
+    rows = [
+        (1, text(first)), (5, text(first)), (5, text(second)), (7, text(second[:-2])), (7, text(second[:-2])),
+        # Equal to one text of 5, and with a near copy of its own.
+        (9, text(second)), (9, text(third)), (11, text(third[3:])), (12, text(third[:30])),
+    ]
+    got = found(jaccard_components(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {x: c for x, (_, c) in got.items()} == {1: 1, 5: 1, 7: 1, 9: 1, 11: 1, 12: 12}
