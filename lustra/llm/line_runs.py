@@ -26,6 +26,8 @@ from lustra.session import materialized
 LINES = 2
 #: A line with so many words is a run by itself.
 ENOUGH = 20
+#: Bytes of text whose lines a task takes apart at a time.
+PIECE_BYTES = 2_000_000
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +52,7 @@ def lines(text: bytes) -> tuple[list[bytes], list[int], list[int]]:
 
 def _fingerprints(batches: Iterator[pa.RecordBatch], length: int, enough: int) -> Iterator[pa.RecordBatch]:
     """Each fingerprint with its place among the ``lines`` of its text, and the lines before and behind it."""
-    for batch in texts.chunks(batches):
+    for batch in texts.chunks(batches, PIECE_BYTES):
         found = []
         for text in batch["text"].to_pylist():
             _, hashes, words = lines(text)

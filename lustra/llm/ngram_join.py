@@ -39,6 +39,8 @@ WORDS = 5
 PERCENT = 75
 #: Documents of a region that are joined in one task.
 BLOCK = 3000
+#: Bytes of text whose shingles a task holds at a time; they take some ten times as much.
+PIECE_BYTES = 2_000_000
 
 _ROW = np.uint64(16)
 _ROWS = np.uint64(0xFFFF)
@@ -145,7 +147,7 @@ def _ask(batches: Iterator[pa.RecordBatch], words: int, slots: int) -> Iterator[
     """Each shingle of a batch goes once, with its count, to the slot of its
     hash. What several documents of the batch have stays with the batch."""
     first_name = TaskContext.get().partitionId() << 32
-    for name, batch in enumerate(texts.chunks(batches), first_name):
+    for name, batch in enumerate(texts.chunks(batches, PIECE_BYTES), first_name):
         ids = batch["doc_id"].to_numpy()
         postings = _shingles([texts.hashed_words(x) for x in batch["text"].to_pylist()], words)
         sizes = np.bincount((postings & _ROWS).astype(np.int64), minlength=len(ids))

@@ -1,7 +1,10 @@
 """The shingle join against all pairs, compared one by one."""
 
 import random
+import tracemalloc
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,3 +96,15 @@ def test_an_id_with_several_texts_keeps_the_links_of_all(spark, block, monkeypat
     ]
     got = found(jaccard_components(spark.createDataFrame(rows, "doc_id long, text string")))
     assert {x: c for x, (_, c) in got.items()} == {1: 1, 5: 1, 7: 1, 9: 1, 11: 1, 12: 12}
+
+
+def test_a_task_holds_the_shingles_of_few_texts_at_a_time(monkeypatch):
+    monkeypatch.setattr(ngram_join, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    text = " ".join(str(i) for i in range(3000)).encode()
+    batch = pa.record_batch({"doc_id": list(range(600)), "text": [text] * 600})
+    tracemalloc.start()
+    for _ in ngram_join._ask(iter([batch]), 5, 8):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 6 * batch.nbytes, peak / batch.nbytes
