@@ -74,7 +74,7 @@ def extended_bronze(df: DataFrame, aliases, source_system: str = "crm", as_of: d
     df = text.normalize_unicode_text(df)
     df = text.clean_control_characters(df)
     df = text.strip_string_columns(df)
-    df = text.standardize_null_values(df)
+    df = checkpointed(text.standardize_null_values(df))  # numbering rows reads them twice
     return lineage.add_ingestion_metadata(df, source_system=source_system, as_of=as_of)
 
 
@@ -86,13 +86,14 @@ def extended_silver(df: DataFrame, value_maps, range_rules, json_columns=("profi
     df = casts.parse_nested_json_columns(df, list(json_columns))
     df = text.normalize_currency_values(df, list(spend_columns))
     df = text.normalize_phone_numbers(df, list(phone_columns))
-    df = text.standardize_categorical_values(df, value_maps)
+    df = checkpointed(text.standardize_categorical_values(df, value_maps))
     counts = columns.null_counts(df)
     df = columns.drop_empty_columns(df, counts=counts)
     df = columns.drop_high_missing_columns(df, 0.5, counts=counts)
     df = checkpointed(rows.drop_duplicates(df))
     df = text.normalise_email(df)
-    df = rows.resolve_fuzzy_duplicates(df)
+    # The casts and the flags each look at all rows before they know their columns.
+    df = checkpointed(rows.resolve_fuzzy_duplicates(df))
     extra = [*json_columns, *[f"{c}_ssn" for c in json_columns]]
     df = columns.remove_pii_columns(df, extra)
     df = casts.cast_column_types(df)

@@ -3,7 +3,10 @@
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
+from lustra.operators import rows as row_steps
+from lustra.operators import text as text_steps
 from lustra.plans import catalog
 from tests.conftest import local_dir
 
@@ -97,3 +100,20 @@ def test_default_steps_on_orders(spark, folder):
         4: ("C1", 30.0, "USD", 5.0, "app", "completed"),
     }
     assert got.count() == 4
+
+
+@pytest.mark.parametrize("steps, name", [(text_steps, "standardize_categorical_values"), (row_steps, "resolve_fuzzy_duplicates")])
+def test_what_comes_before_a_step_with_statistics_runs_once(spark, folder, monkeypatch, steps, name):
+    seen, plain = spark.sparkContext.accumulator(0), getattr(steps, name)
+
+    def counted(df, *more):
+        @F.udf("string")
+        def passed(value):
+            seen.add(1)
+            return value
+
+        return plain(df.withColumn("email", passed.asNondeterministic()("email")), *more)
+
+    monkeypatch.setattr(steps, name, counted)
+    assert catalog.extended_silver(spark, folder).count() == 3
+    assert seen.value == 5
