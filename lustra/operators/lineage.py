@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lustra import LANDING_ORDER
 from lustra.functions.text import quote
 from lustra.functions.udfs import row_hash
-from lustra.session import checkpoint_dir
+from lustra.session import materialized
 
 LINEAGE_COLUMNS = ("_source_file", "_source_system", "_ingested_at", "_row_number")
 
@@ -24,20 +24,15 @@ def add_row_hashes(df: DataFrame, name: str = "_row_hash", exclude=LINEAGE_COLUM
 def dense_row_numbers(df: DataFrame, order_by, name: str = "_row_number") -> DataFrame:
     """Number rows 1..N without gaps in ``order_by`` order, without a global window.
 
-    The rows are range-partitioned and sorted, the sorted table is checkpointed
-    to the shared folder (so partitioning is fixed), each partition's size is
-    counted, and each row gets its position inside the partition plus the rows
-    before it, from a table with one row per partition."""
-    checkpoint_dir(df.sparkSession)
-    order = [F.col(quote(c)) for c in order_by]
-    # Kept in memory while checkpointing, so the sort runs once, not twice.
-    tagged = df.orderBy(*order).withColumn("__pid", F.spark_partition_id()).persist()
-    ordered = tagged.checkpoint(eager=True)
-    tagged.unpersist()
+    The rows are range-partitioned, sorted and written once to the shared folder,
+    each with its partition and its position there. The sizes of the partitions
+    then tell how many rows are before each, in a table with one row per partition."""
+    position = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    ordered = df.orderBy(*[F.col(quote(c)) for c in order_by]).withColumns({"__pid": F.spark_partition_id(), "__position": position})
+    ordered = materialized(ordered)
     until = F.sum("count").over(Window.orderBy("__pid")) - F.col("count")
     offsets = ordered.groupBy("__pid").count().select("__pid", until.alias("__before"))
-    position = F.monotonically_increasing_id() - F.shiftleft(F.col("__pid").cast("long"), 33)
-    placed = ordered.withColumn("__position", position).join(F.broadcast(offsets), "__pid")
+    placed = ordered.join(F.broadcast(offsets), "__pid")
     columns = [F.col(quote(c)) for c in df.columns if c != name]
     return placed.select(*columns, (F.col("__before") + F.col("__position") + 1).alias(name))
 

@@ -425,3 +425,13 @@ def test_files_with_changed_headers_are_one_table(spark):
         (1, 'Ann, "A"\nB', 1.5, None, None), (1, 'Ann, "A"\nB', 1.5, None, None), (2, " b ", None, None, None),
         (3, "c", None, None, None), (4, "d", 2.0, "yes", None),
     ]
+
+
+def test_only_texts_beyond_ascii_go_to_python_for_their_normal_form(spark, monkeypatch):
+    from lustra.operators import text as steps
+
+    sent = []
+    monkeypatch.setattr(steps, "nfkc", lambda x: sent.append(x) or x)
+    df = spark.createDataFrame([("abc",), ("Ｌi",), (None,)], "a string")
+    steps.normalize_unicode_text(df)
+    assert [r[0] for r in df.select(sent[0]).collect()] == [None, "Ｌi", None]
