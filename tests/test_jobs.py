@@ -268,6 +268,15 @@ def test_json_reader_layouts_agree(spark):
     assert rows_of(one) == rows_of(two) == [(1, "x", 1.5), (None, "y\n", 2.0)]
 
 
+def test_json_records_are_written_out_whole(spark, monkeypatch):
+    base, written = local_dir(), []
+    with open(f"{base}/t.json", "w") as f:
+        json.dump([{"a": i, "b": "x", "c": None} for i in range(4)], f)
+    monkeypatch.setattr(files, "materialized", lambda df: written.append(df.count()) or df)
+    assert rows_of(files.read_json_table(spark, base)) == [(i, "x", None) for i in range(4)]
+    assert written == [4]
+
+
 def test_json_documents_of_one_folder_keep_all_rows(spark):
     import os
 
