@@ -251,6 +251,29 @@ def test_csv_reader_types_and_tokens(spark):
     assert [r.age for r in got] == [None, 34, None]
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_one_csv_file_is_read_by_many_tasks(spark, end):
+    """Blocks of 4 KB begin anywhere: in quoted line breaks, commas and doubled quotes too."""
+    # Made-up notes.
+    notes = ["plain", 'a\n"b",\n\n', "x" * 150 + "\n,\n" + "y" * 150, '"', None, ' 5" pipe', "\n" * 120 + "z"]
+    rows = [(i, notes[i % len(notes)]) for i in range(400)]
+    quoted = lambda v: "" if v is None else v if v.startswith(" ") else '"' + v.replace('"', '""') + '"'
+    path = f"{local_dir()}/t.csv"
+    with open(path, "w", newline="") as f:
+        f.write("".join(f"{i},{quoted(v)}\n" for i, v in [("id", "note"), *rows]).replace("\n", end))
+    settings = {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = files.read_csv(spark, path).select("id", "note", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert [tuple(r)[:2] for r in got] == rows
+    assert len({r[2] for r in got}) > 1
+
+
 def test_json_reader_layouts_agree(spark):
     import os
 
